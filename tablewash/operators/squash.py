@@ -166,7 +166,7 @@ def squash_originals(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame
 
     A left-semi join on the keys; AQE splits a skewed (hot) key on the row side."""
     dup = group_sizes(df, keys, order_by).where(F.col("n_rows") > 1).select(*keys)
-    return df.join(dup, list(keys), "left_semi")
+    return df.join(dup, list(keys), "left_semi").select(*df.columns)
 
 
 def differing_columns(df: DataFrame, keys, columns, order_by: str = "row_id") -> DataFrame:
