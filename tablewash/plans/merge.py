@@ -173,3 +173,17 @@ def union_squash_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
         "first_source", F.col("first_id").cast("bigint").alias("first_id"), F.col("e").alias("email"),
         "n_rows", "name", "phone", "city",
     )
+
+
+DECISION_COLUMNS = ["name", "phone", "amount", "city", "company", "status", "tags"]
+
+
+def squash_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duplicate email groups merged under the reviewers' latest decisions."""
+    from tablewash.operators.decisions import squash_with_decisions
+    from tablewash.sources.tables import read_table
+
+    df = contacts(spark, base_dir).select("row_id", "email", *DECISION_COLUMNS)
+    decisions = read_table(spark, base_dir, "merge_decisions")
+    out = squash_with_decisions(df, decisions, "email", DECISION_COLUMNS, extra_columns=["region"])
+    return out.select("row_id", "origin", F.col("seq").cast("int").alias("seq"), "email", *DECISION_COLUMNS, "region")
