@@ -8,7 +8,8 @@ decision is accepted; of several decisions for one key the latest counts.
 
 Plan: the small per-group table (sizes, numbers, decisions) is joined to the
 rows once; untouched, skipped and merged rows are three filters of that one
-annotated table, and merged rows come from one ``squash`` aggregation.
+annotated table, and merged rows come from one ``squash`` aggregation. An
+unknown action merges, as accept does.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import strip_ws
-from tablewash.operators.squash import duplicate_groups, squash
+from tablewash.operators.squash import group_sizes, squash
 
 DECISIONS = ("accept", "edit", "add", "skip", "remove", "stop")
 
@@ -58,22 +59,18 @@ def squash_with_decisions(
     value_columns = list(value_columns)
     extra = list(extra_columns)
     out_cols = [key] + value_columns + extra
-    groups = duplicate_groups(df, [key], order_by)
+    groups = group_sizes(df, [key], order_by).where(F.col("n_rows") > 1)
     dec = latest_decisions(decisions, key)
     g = groups.join(dec, key, "left").withColumn("action", F.coalesce(F.col("action"), F.lit("accept")))
-    stop_at = g.where(F.col("action") == "stop").agg(F.min("group_num").alias("_stop"))
-    g = (
-        g.withColumn("_one", F.lit(1))
-        .join(F.broadcast(stop_at.withColumn("_one", F.lit(1))), "_one", "left")
-        .drop("_one")
-        .withColumn(
-            "effective",
-            F.when(F.col("_stop").isNotNull() & (F.col("group_num") >= F.col("_stop")), F.lit("skip"))
-            .when(F.col("action").isin("skip", "remove"), F.col("action"))
-            .otherwise(F.col("action")),
-        )
+    # Group numbers follow first rows, so "this group and every later one" is
+    # first_row_id >= that of the first stopping group: no global numbering needed.
+    stop_first = g.where(F.col("action") == "stop").agg(F.min("first_row_id")).scalar()
+    effective = (
+        F.when(stop_first.isNotNull() & (F.col("first_row_id") >= stop_first), F.lit("skip"))
+        .when(F.col("action").isin("skip", "remove"), F.col("action"))
+        .otherwise(F.lit("merge"))
     )
-    info = g.select(key, "group_num", "effective", "overrides", "new_rows")
+    info = g.select(key, effective.alias("effective"), "action", "overrides", "new_rows")
     annotated = df.join(info.select(key, "effective"), key, "left")
 
     def plain(origin: str, rows: DataFrame) -> DataFrame:
@@ -84,18 +81,18 @@ def squash_with_decisions(
 
     untouched = plain("untouched", annotated.where(F.col("effective").isNull()))
     skipped = plain("skipped", annotated.where(F.col("effective") == "skip"))
-    to_merge = annotated.where(F.col("effective").isNotNull() & ~F.col("effective").isin("skip", "remove"))
+    to_merge = annotated.where(F.col("effective") == "merge")
     merged = squash(to_merge.drop("effective"), [key], {c: "majority" for c in value_columns}, order_by)
     merged = merged.join(info, key)
     base = {c: F.col(c) for c in [key] + value_columns}
     base.update({c: F.lit("") for c in extra})
-    editing = F.col("effective").isin("edit", "add")
+    editing = F.col("action").isin("edit", "add")
     overridden = _apply_pairs(F.when(editing, F.col("overrides")), out_cols, base)
     merged_rows = merged.select(
         F.col(order_by), F.lit("merged").alias("origin"), F.lit(0).alias("seq"),
-        *[overridden[c].alias(c) for c in out_cols], "effective", "new_rows",
+        *[overridden[c].alias(c) for c in out_cols], "action", "new_rows",
     )
-    adds = merged_rows.where(F.col("effective") == "add").select(
+    adds = merged_rows.where(F.col("action") == "add").select(
         order_by, *out_cols, F.posexplode(F.coalesce(F.col("new_rows"), F.array())).alias("_p", "_row")
     )
     added_values = _apply_pairs(F.col("_row"), out_cols, {c: F.col(c) for c in out_cols})
@@ -103,5 +100,5 @@ def squash_with_decisions(
         F.col(order_by), F.lit("added").alias("origin"), (F.col("_p") + 1).cast("int").alias("seq"),
         *[added_values[c].alias(c) for c in out_cols],
     )
-    merged_out = merged_rows.drop("effective", "new_rows")
+    merged_out = merged_rows.drop("action", "new_rows")
     return untouched.unionByName(skipped).unionByName(merged_out).unionByName(added)
