@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 import time
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,21 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def step_partitions(df: DataFrame) -> int:
+    """Enough partitions for every core, and about 256 MB each for large tables
+    (from the optimizer's size estimate, no job)."""
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    return max(cores, -(-size // TARGET_PARTITION_BYTES))
+
+
 def slug(label: str) -> str:
     """Lower-cased with spaces as '_' (the naming rule for folders and steps)."""
     return label.strip().lower().replace(" ", "_")
@@ -95,8 +111,21 @@ class StepStore:
 
     # -- creation and reopening -------------------------------------------------
     @classmethod
-    def create(cls, df: DataFrame, parent: str, session_name: str, original_path: str, original_name: str | None = None) -> "StepStore":
-        """Start a session: step 1 is a copy of ``df`` named ``01_original_<name>``."""
+    def create(
+        cls,
+        df: DataFrame,
+        parent: str,
+        session_name: str,
+        original_path: str,
+        original_name: str | None = None,
+        order_by: str | None = "row_id",
+        partitions: int | None = None,
+    ) -> "StepStore":
+        """Start a session: step 1 is a copy of ``df`` named ``01_original_<name>``.
+
+        With ``order_by``, step 1 is written range-partitioned and sorted by the
+        order key: the row order is persisted physically, later steps read in
+        parallel, and filters on the key skip whole files."""
         spark = df.sparkSession
         stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
         folder = f"{parent.rstrip('/')}/{slug(session_name)}_{stamp}"
@@ -116,6 +145,9 @@ class StepStore:
         }
         store = cls(spark, folder, manifest)
         store._fs.mkdirs(folder)
+        if order_by and order_by in df.columns:
+            n = partitions or step_partitions(df)
+            df = df.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
         df.write.mode("errorifexists").parquet(store.path(first))
         store._written.add(first)
         store._write_manifest()
@@ -209,14 +241,18 @@ class StepStore:
         self._fs.write_text(self.path(MANIFEST), json.dumps(self.manifest, indent=2))
 
     def log(self, action: str, details: dict, metrics: dict | None = None) -> None:
-        row = (
-            datetime.now(timezone.utc).replace(tzinfo=None),
-            self.step,
-            action,
-            {str(k): str(v) for k, v in details.items()},
-            {str(k): int(v) for k, v in (metrics or {}).items() if v is not None},
-        )
-        self.spark.createDataFrame([row], AUDIT_SCHEMA).write.mode("append").parquet(self.path(AUDIT))
+        """Append one audit entry: a small JSON file of its own (no Spark job)."""
+        now = datetime.now(timezone.utc).replace(tzinfo=None)
+        entry = {
+            "ts": now.strftime("%Y-%m-%dT%H:%M:%S.%f"),
+            "step": self.step,
+            "action": action,
+            "details": {str(k): str(v) for k, v in details.items()},
+            "metrics": {str(k): int(v) for k, v in (metrics or {}).items() if v is not None},
+        }
+        name = f"{now.strftime('%Y%m%d%H%M%S%f')}_{self.step:04d}_{uuid.uuid4().hex[:8]}.json"
+        self._fs.write_text(f"{self.path(AUDIT)}/{name}", json.dumps(entry) + "\n")
 
     def audit(self) -> DataFrame:
-        return self.spark.read.parquet(self.path(AUDIT))
+        """The audit table: ts, step, action, details, metrics."""
+        return self.spark.read.schema(AUDIT_SCHEMA).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(self.path(AUDIT))
