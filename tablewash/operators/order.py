@@ -38,13 +38,18 @@ def _position_by_numeric_key(df: DataFrame, key: str, name: str) -> DataFrame:
         row = df.select(F.percentile_approx(F.col(key), probs, 10000).alias("b")).first()
         bounds = sorted(set(x for x in (row["b"] or []) if x is not None))
     if bounds:
-        arr = F.array(*[F.lit(b) for b in bounds])
-        bucket = F.when(F.col(key).isNull(), F.lit(len(bounds) + 1)).otherwise(
-            F.size(F.filter(arr, lambda b: b < F.col(key)))
-        )
+        # Binary search over the bounds (JVM-side), not one comparison per bound.
+        from pyspark.ml.feature import Bucketizer
+
+        splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+        splits = sorted(set(splits))
+        keyed = df.withColumn("_key_d", F.col(key).cast("double"))
+        bucketizer = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_b", handleInvalid="keep")
+        tagged = bucketizer.transform(keyed).withColumn(
+            "_bucket", F.when(F.col(key).isNull(), F.lit(len(splits))).otherwise(F.col("_b").cast("int"))
+        ).drop("_key_d", "_b")
     else:
-        bucket = F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
+        tagged = df.withColumn("_bucket", F.lit(0))
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # The size table has at most len(bounds) + 2 rows: one task is fine here.
     offsets = sizes.select(
@@ -115,13 +120,9 @@ def preview(df: DataFrame, order_by, n: int = 5, name: str = "pos") -> DataFrame
     whether more rows exist. The first rows come from a top-k (no full sort)."""
     cols = _sort_columns(order_by)
     head = df.sort(*cols).limit(n)
-    total = df.agg(F.count(F.lit(1)).alias("total_rows"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     w = Window.orderBy(*cols)
     # ``head`` holds at most n rows, so an unpartitioned window over it is bounded.
-    return (
-        head.withColumn(name, F.row_number().over(w))
-        .withColumn("_one", F.lit(1))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-        .drop("_one")
-        .withColumn("more", F.col("total_rows") > F.lit(n))
+    return head.withColumn(name, F.row_number().over(w)).withColumn("total_rows", total).withColumn(
+        "more", F.col("total_rows") > F.lit(n)
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,19 +23,17 @@ def frequent_values(df: DataFrame, columns, min_share: float = 0.015, support: f
     if support > min_share:
         raise ValueError("support must not exceed min_share")
     cand_row = df.select(*columns).freqItems(list(columns), support).first()
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    parts = []
-    for i, c in enumerate(columns):
-        cands = [v for v in (cand_row[f"{c}_freqItems"] or []) if v is not None]
-        if not cands:
-            continue
-        hits = df.where(F.col(c).isin(cands)).groupBy(F.col(c).alias("cell_value")).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(hits.select(F.lit(c).alias("col_name"), F.col("cell_value").cast("string").alias("cell_value"), "_n"))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "col_name string, cell_value string, est_share double")
-    counts = reduce(DataFrame.unionByName, parts)
-    k = F.lit(1)
-    joined = counts.withColumn("_k", k).join(F.broadcast(total.withColumn("_k", k)), "_k")
-    return joined.select("col_name", "cell_value", (F.col("_n") / F.col("_total")).alias("est_share")).where(
+    candidates = {c: [v for v in (cand_row[f"{c}_freqItems"] or []) if v is not None] for c in columns}
+    total = df.agg(F.count(F.lit(1))).scalar()
+    # One scan: each row contributes its candidate values only.
+    entries = F.filter(
+        F.array(*[
+            F.when(F.col(c).isin(candidates[c]), F.struct(F.lit(c).alias("col_name"), F.col(c).cast("string").alias("cell_value")))
+            for c in columns if candidates[c]
+        ] or [F.lit(None).cast("struct<col_name:string,cell_value:string>")]),
+        lambda x: x.isNotNull(),
+    )
+    counts = df.select(F.explode(entries).alias("_e")).groupBy("_e.col_name", "_e.cell_value").agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select("col_name", "cell_value", (F.col("_n") / total).alias("est_share")).where(
         F.col("est_share") >= min_share
     )

@@ -51,15 +51,10 @@ def edit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     table, edits = _inputs(spark, base_dir)
     classified = classify_edits(table, edits)
     report = edit_report(table, edits)
-    edited = report.where(F.col("action") == "save").select("edit_id").distinct().agg(F.count(F.lit(1)).alias("edited"))
+    edited = report.where(F.col("action") == "save").agg(F.count_distinct("edit_id")).scalar()
     counts = classified.agg(
         F.count_if(F.col("reason").isNull() & (F.col("act") == "insert")).alias("added"),
         F.count_if(F.col("reason").isNull() & (F.col("act") == "remove")).alias("removed"),
         F.count_if(F.col("reason").isNotNull()).alias("rejected"),
     )
-    return _one_row(edited, counts)
-
-
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    k = F.lit(1)
-    return a.withColumn("_k", k).join(b.withColumn("_k", k), "_k").select("edited", "added", "removed", "rejected")
+    return counts.select(edited.alias("edited"), "added", "removed", "rejected")

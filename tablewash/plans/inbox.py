@@ -53,9 +53,12 @@ def ingest_files(files: DataFrame, out_dir: str | None = None) -> Ingest:
     not parsed to ``skipped`` (with the reason). With ``out_dir`` the three tables
     are written there (cells first, as the first step table, with ``row_no`` as the
     persisted order key) and read back."""
-    recs = csv_text.parse_records(files, keep=("file_id",))
-    cells = csv_text.record_cells(recs, keep=("file_id",))
-    quarantine = recs.where(F.col("is_long")).select("file_id", "row_no", "columns", "values")
+    parsed = csv_text.parsed_files(files, keep=("file_id",))
+    cells = csv_text.record_cells(csv_text.kept_records(parsed), keep=("file_id",))
+    quarantine = (
+        parsed.select("file_id", "columns", F.explode(F.filter("records", lambda x: x["is_long"])).alias("_r"))
+        .select("file_id", "_r.row_no", "columns", "_r.values")
+    )
     skipped = files.select("file_id", "folder", "file_name", csv_text.file_status(files).alias("reason")).where(
         F.col("reason") != "ok"
     )
@@ -138,14 +141,12 @@ def union_folder_files(spark: SparkSession, base_dir: str) -> DataFrame:
     files = inbox(spark, base_dir)
     order = _file_order(files)
     cols = folder_columns(files)
-    recs = csv_text.parse_records(files, keep=("file_id",))
-    kept = recs.where(~F.col("is_long"))
-    counts = kept.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_kept"))
+    parsed = csv_text.parsed_files(files, keep=("file_id",))
+    counts = parsed.select("file_id", F.size(F.filter("records", lambda x: ~x["is_long"])).alias("n_kept"))
     per_file = order.join(counts, "file_id", "left").fillna(0, ["n_kept"])
     w = Window.partitionBy("folder").orderBy("file_rank").rowsBetween(Window.unboundedPreceding, -1)
     per_file = per_file.withColumn("offset", F.coalesce(F.sum("n_kept").over(w), F.lit(0)))
-    w2 = Window.partitionBy("file_id").orderBy("row_no")
-    numbered = kept.withColumn("_k", F.row_number().over(w2))
+    numbered = csv_text.kept_records(parsed).withColumn("_k", F.col("kept_no"))
     folder_list = cols.groupBy("folder").agg(F.array_sort(F.collect_list(F.struct("col_pos", "col_name"))).alias("fcols"))
     meta = per_file.join(folder_list, "folder")
     joined = numbered.join(meta, "file_id")

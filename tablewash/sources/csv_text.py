@@ -100,31 +100,45 @@ def headers(files: DataFrame, keep=("file_id",), content: str = "content", name:
     return ok.select(*keep, fix_header(fields(F.regexp_extract(text, HEADER_RE, 1))).alias("columns"))
 
 
-def parse_records(files: DataFrame, keep=("file_id",), content: str = "content", name: str = "file_name") -> DataFrame:
-    """One row per data record of every parsable file:
-    ``keep…, columns (fixed header), row_no, values (array), is_long``."""
+def parsed_files(files: DataFrame, keep=("file_id",), content: str = "content", name: str = "file_name") -> DataFrame:
+    """One row per parsable file: ``keep…, columns`` (fixed header) and ``records``,
+    an array of ``struct(row_no, values, is_long)`` in file order."""
     text = strip_bom(F.col(content))
     ok = files.where(file_status(files, content, name) == "ok")
     recs = ok.select(*keep, records(text).alias("_recs"))
-    with_header = recs.select(
-        *keep,
-        fix_header(fields(F.get(F.col("_recs"), 0))).alias("columns"),
-        F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_data"),
-    )
-    rows = with_header.select(*keep, "columns", F.posexplode("_data").alias("_i", "_rec"))
-    vals = fields(F.col("_rec"))
-    return rows.select(
-        *keep,
-        "columns",
-        (F.col("_i") + 1).cast("bigint").alias("row_no"),
-        vals.alias("values"),
-        (F.size(vals) > F.size("columns")).alias("is_long"),
+    header = fix_header(fields(F.get(F.col("_recs"), 0)))
+    data = F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0)))
+    with_header = recs.select(*keep, header.alias("columns"), data.alias("_data"))
+    rows = F.transform(
+        "_data",
+        lambda r, i: F.struct((i + 1).cast("bigint").alias("row_no"), fields(r).alias("values")),
     )
+    flagged = F.transform(rows, lambda x: F.struct(x["row_no"].alias("row_no"), x["values"].alias("values"), (F.size(x["values"]) > F.size("columns")).alias("is_long")))
+    return with_header.select(*keep, "columns", flagged.alias("records"))
+
+
+def parse_records(files: DataFrame, keep=("file_id",), content: str = "content", name: str = "file_name") -> DataFrame:
+    """One row per data record of every parsable file:
+    ``keep…, columns (fixed header), row_no, values (array), is_long``."""
+    p = parsed_files(files, keep, content, name)
+    rows = p.select(*keep, "columns", F.explode("records").alias("_r"))
+    return rows.select(*keep, "columns", "_r.row_no", "_r.values", "_r.is_long")
+
+
+def kept_records(parsed: DataFrame, keep=("file_id",)) -> DataFrame:
+    """Records that are not long, with ``kept_no``: their 1-based index among the
+    file's kept records (computed inside the file's row, no shuffle)."""
+    kept = F.filter("records", lambda x: ~x["is_long"])
+    rows = parsed.select(*keep, "columns", F.posexplode(kept).alias("_k", "_r"))
+    return rows.select(*keep, "columns", (F.col("_k") + 1).cast("bigint").alias("kept_no"), "_r.row_no", "_r.values")
 
 
 def record_cells(recs: DataFrame, keep=("file_id",)) -> DataFrame:
-    """Long cell table from kept (not long) records: one row per record and header column."""
-    kept = recs.where(~F.col("is_long"))
+    """Long cell table from kept (not long) records: one row per record and header column.
+
+    ``recs`` holds records with ``columns`` and ``values`` (and ``is_long`` when
+    long records are present)."""
+    kept = recs.where(~F.col("is_long")) if "is_long" in recs.columns else recs
     pairs = F.arrays_zip(F.col("columns").alias("n"), F.transform("columns", lambda x, i: F.get(F.col("values"), i)).alias("v"))
     cells = kept.select(*keep, "row_no", F.posexplode(pairs).alias("_p", "_c"))
     return cells.select(
