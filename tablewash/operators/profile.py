@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct(df: DataFrame, columns, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column: one pass of HyperLogLog++
-    sketches (relative standard error ``rsd``), merged map-side."""
-    one = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
+def approx_distinct(df: DataFrame, columns, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null values per column: one pass of HLL sketches
+    (2^lg_k buckets, relative standard error about 1.04 / 2^(lg_k/2): 0.8% at 14),
+    merged map-side; each sketch is one compact object per task.
+
+    Values are prefixed with one fixed character so that '' counts as a value
+    (the sketch ignores empty input) without merging any two values."""
+    one = df.agg(*[
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col(c).cast("string")), lg_k)).alias(f"_d{i}")
+        for i, c in enumerate(columns)
+    ])
     pairs = F.array(*[F.struct(F.lit(c).alias("col_name"), F.col(f"_d{i}").cast("double").alias("estimate")) for i, c in enumerate(columns)])
     return one.select(F.explode(pairs).alias("_p")).select("_p.*")
 

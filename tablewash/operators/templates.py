@@ -34,17 +34,25 @@ def split_join(df: DataFrame, headers, common: dict | None = None, templates=Non
     for h in list(common) + [h for t in templates for h in t.mapping]:
         if h not in headers:
             raise ValueError(f"unknown output header {h!r}")
+    # Conditions and source texts are computed in a projection first (where
+    # repeated subexpressions are shared), then exploded from plain columns.
+    sources = sorted({s for s in list(common.values()) + [s for t in templates for s in t.mapping.values()]})
+    staged = df.select(
+        *keep,
+        *[F.coalesce(F.col(s).cast("string"), F.lit("")).alias(f"_src{i}") for i, s in enumerate(sources)],
+        *[(compile_condition(all_of(t.conditions), df) if t.conditions else F.lit(True)).alias(f"_cond{k}")
+          for k, t in enumerate(templates)],
+    )
+    src_col = {s: F.col(f"_src{i}") for i, s in enumerate(sources)}
     items = []
-    for k, t in enumerate(templates, start=1):
-        fields = [F.lit(k).alias("_t")]
+    for k, t in enumerate(templates):
+        fields = [F.lit(k + 1).alias("_t")]
         for h in headers:
             src = common.get(h, t.mapping.get(h))
-            val = F.coalesce(F.col(src).cast("string"), F.lit("")) if src else F.lit("")
-            fields.append(val.alias(h))
-        cond = compile_condition(all_of(t.conditions), df) if t.conditions else F.lit(True)
-        items.append(F.when(cond, F.struct(*fields)))
+            fields.append((src_col[src] if src else F.lit("")).alias(h))
+        items.append(F.when(F.col(f"_cond{k}"), F.struct(*fields)))
     arr = F.filter(F.array(*items), lambda x: x.isNotNull())
-    exploded = df.select(*keep, F.explode(arr).alias("_r"))
+    exploded = staged.select(*keep, F.explode(arr).alias("_r"))
     out = [F.col(c) for c in keep]
     if template_col:
         out.append(F.col("_r._t").cast("int").alias(template_col))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.currency import parses
-from tablewash.functions.phones import normalize_phone
+from tablewash.functions.phones import normalize_phone, phone_digits
 from tablewash.functions.text import strip_ws
 from tablewash.operators.dedup import duplicate_flags
 from tablewash.operators.link import component_sizes, link_components
@@ -43,13 +43,14 @@ def approx_frequent_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entities of rows sharing a normalised email or valid phone digits, transitively."""
     df = contacts(spark, base_dir)
-    e = F.lower(strip_ws("email"))
-    r = normalize_phone("phone", "digits_only")
-    d = F.when(~r["error"] & r["value"].rlike(r"\A\p{Nd}+\z"), r["value"])
+    # Keys are computed in a projection first: an explode does not share
+    # repeated subexpressions, a projection does.
+    staged = df.select("row_id", F.lower(strip_ws("email")).alias("_e"), phone_digits("phone").alias("_d"))
+    e, d = F.col("_e"), F.col("_d")
     keys = F.array(
         F.when(e.isNotNull() & (e != ""), F.concat(F.lit("e:"), e)),
         F.when(d.isNotNull(), F.concat(F.lit("d:"), d)),
     )
-    memberships = df.select("row_id", F.explode(keys).alias("key"))
+    memberships = staged.select("row_id", F.explode(keys).alias("key"))
     comps = link_components(df.select("row_id"), memberships, "row_id", "key")
     return component_sizes(comps).select("row_id", F.col("component").alias("entity_id"), F.col("size").alias("entity_size"))
