@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import strip_ws
 from tablewash.operators.squash import group_sizes, squash
+from tablewash.workspace import checkpoint_root
 
 DECISIONS = ("accept", "edit", "add", "skip", "remove", "stop")
 
@@ -70,17 +71,19 @@ def squash_with_decisions(
         .when(F.col("action").isin("skip", "remove"), F.col("action"))
         .otherwise(F.lit("merge"))
     )
-    info = g.select(key, effective.alias("effective"), "action", "overrides", "new_rows")
+    # The per-group table is small (one row per duplicate group) and feeds every
+    # branch: materialise it once in the checkpoint folder.
+    checkpoint_root(df.sparkSession)
+    info = g.select(key, effective.alias("effective"), "action", "overrides", "new_rows").checkpoint()
     annotated = df.join(info.select(key, "effective"), key, "left")
 
-    def plain(origin: str, rows: DataFrame) -> DataFrame:
-        return rows.select(
-            F.col(order_by), F.lit(origin).alias("origin"), F.lit(0).alias("seq"),
-            *[F.col(c) for c in [key] + value_columns], *[F.lit("").alias(c) for c in extra],
-        )
-
-    untouched = plain("untouched", annotated.where(F.col("effective").isNull()))
-    skipped = plain("skipped", annotated.where(F.col("effective") == "skip"))
+    passthrough = annotated.where(F.col("effective").isNull() | (F.col("effective") == "skip")).select(
+        F.col(order_by),
+        F.when(F.col("effective").isNull(), F.lit("untouched")).otherwise(F.lit("skipped")).alias("origin"),
+        F.lit(0).alias("seq"),
+        *[F.col(c) for c in [key] + value_columns],
+        *[F.lit("").alias(c) for c in extra],
+    )
     to_merge = annotated.where(F.col("effective") == "merge")
     merged = squash(to_merge.drop("effective"), [key], {c: "majority" for c in value_columns}, order_by)
     merged = merged.join(info, key)
@@ -88,17 +91,22 @@ def squash_with_decisions(
     base.update({c: F.lit("") for c in extra})
     editing = F.col("action").isin("edit", "add")
     overridden = _apply_pairs(F.when(editing, F.col("overrides")), out_cols, base)
-    merged_rows = merged.select(
-        F.col(order_by), F.lit("merged").alias("origin"), F.lit(0).alias("seq"),
-        *[overridden[c].alias(c) for c in out_cols], "action", "new_rows",
+    staged = merged.select(
+        F.col(order_by), *[overridden[c].alias(c) for c in out_cols],
+        F.when(F.col("action") == "add", F.coalesce(F.col("new_rows"), F.array())).otherwise(F.array()).alias("_extra"),
     )
-    adds = merged_rows.where(F.col("action") == "add").select(
-        order_by, *out_cols, F.posexplode(F.coalesce(F.col("new_rows"), F.array())).alias("_p", "_row")
+    # Each merged group gives its merged row (seq 0) and one row per added row (seq 1..).
+    variants = F.concat(
+        F.array(F.struct(F.lit(0).alias("seq"), F.lit(None).cast("array<struct<field:string,new_value:string>>").alias("pairs"))),
+        F.transform("_extra", lambda x, i: F.struct((i + 1).alias("seq"), x.alias("pairs"))),
     )
-    added_values = _apply_pairs(F.col("_row"), out_cols, {c: F.col(c) for c in out_cols})
-    added = adds.select(
-        F.col(order_by), F.lit("added").alias("origin"), (F.col("_p") + 1).cast("int").alias("seq"),
-        *[added_values[c].alias(c) for c in out_cols],
+    rows_out = staged.select(F.col(order_by), *out_cols, F.explode(variants).alias("_v"))
+    values = _apply_pairs(F.col("_v.pairs"), out_cols, {c: F.col(c) for c in out_cols})
+    merged_out = rows_out.select(
+        F.col(order_by),
+        F.when(F.col("_v.seq") == 0, F.lit("merged")).otherwise(F.lit("added")).alias("origin"),
+        F.col("_v.seq").cast("int").alias("seq"),
+        *[values[c].alias(c) for c in out_cols],
     )
-    merged_out = merged_rows.drop("action", "new_rows")
-    return untouched.unionByName(skipped).unionByName(merged_out).unionByName(added)
+    return passthrough.unionByName(merged_out)
+
