@@ -14,6 +14,7 @@ from tablewash.functions.text import normalize_text_expr, strip_ws
 from tablewash.operators.normalize import changed_counts, split_column as split_column_op
 from tablewash.plans._sql import strip
 from tablewash.sources.tables import contacts, partners
+from tablewash.workspace import spread
 
 TAG_SEPARATORS = [" - ", "--", ";", "|", ","]
 
@@ -237,7 +238,7 @@ def replace_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     rules = rules_df.orderBy("rule_set", "rule_order", "rule_id").limit(MAX_RULES + 1).collect()
     if len(rules) > MAX_RULES:
         raise ValueError(f"more than {MAX_RULES} replace rules")
-    df = contacts(spark, base_dir)
+    df = spread(contacts(spark, base_dir))
     exprs = {}
     for rule_set, column in RULE_SET_COLUMNS.items():
         terms = [

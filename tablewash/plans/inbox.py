@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tablewash.sources import csv_text
 from tablewash.sources.tables import read_table
-from tablewash.workspace import work_dir
+from tablewash.workspace import spread, work_dir
 
 FILE_KEYS = ("file_id", "folder", "file_name")
 
 
 def inbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "csv_files")
+    """The inbox listing, spread over all cores for parsing (one row per file)."""
+    return spread(read_table(spark, base_dir, "csv_files"))
 
 
 def check_files(files: DataFrame) -> DataFrame:

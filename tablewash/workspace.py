@@ -50,3 +50,13 @@ def local_path(path: str) -> str:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def spread(df):
+    """Use every core for CPU-heavy per-row work when the scan yields fewer splits
+    than the session has cores (a small table in one file and row group).
+    Large inputs already have more splits than cores and pass through unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
