@@ -187,3 +187,34 @@ def squash_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
     decisions = read_table(spark, base_dir, "merge_decisions")
     out = squash_with_decisions(df, decisions, "email", DECISION_COLUMNS, extra_columns=["region"])
     return out.select("row_id", "origin", F.col("seq").cast("int").alias("seq"), "email", *DECISION_COLUMNS, "region")
+
+
+def squash_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What merging contact rows by email does: rows before and after, groups
+    merged and the rows they held (one aggregation over the group sizes)."""
+    from tablewash.operators.squash import group_sizes
+
+    df = contacts(spark, base_dir)
+    sizes = group_sizes(df, KEY)
+    nulls = df.where(F.col("email").isNull()).agg(F.count(F.lit(1))).scalar()
+    out = sizes.agg(
+        F.sum("n_rows").alias("_keyed"),
+        F.count(F.lit(1)).alias("_groups"),
+        F.count_if(F.col("n_rows") > 1).alias("groups_merged"),
+        F.coalesce(F.sum(F.when(F.col("n_rows") > 1, F.col("n_rows"))), F.lit(0)).alias("rows_merged"),
+    )
+    return out.select(
+        (F.coalesce(F.col("_keyed"), F.lit(0)) + nulls).alias("rows_before"),
+        (F.col("_groups") + nulls).alias("rows_after"),
+        "groups_merged",
+        F.col("rows_merged").cast("bigint").alias("rows_merged"),
+    )
+
+
+SQUASH_STATS_SQL = """
+with g as (select email, count(*) as n from contact_rows where email is not null group by email),
+z as (select count(*) as n from contact_rows where email is null)
+select (select coalesce(sum(n), 0) from g) + z.n as rows_before, (select count(*) from g) + z.n as rows_after,
+  (select count(*) from g where n > 1) as groups_merged, (select coalesce(sum(n), 0) from g where n > 1)::bigint as rows_merged
+from z
+"""
