@@ -54,3 +54,138 @@ def read_csv(spark: SparkSession, path: str, columns=None, na_tokens=None, multi
     df = reader.csv(path)
     tokens = NA_TOKENS if na_tokens is None else na_tokens
     return df.select(*[F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
+
+
+def _header_names(spark: SparkSession, path: str) -> list[str]:
+    """The fixed header of one CSV file: quotes removed, empty names as
+    'Unnamed: i', repeated names with '.1', '.2' (read from the first line only)."""
+    from tablewash.sources.csv_text import HEADER_RE, fields, fix_header, strip_bom
+
+    first = spark.read.option("wholetext", "false").text(path).limit(1)
+    row = first.select(fix_header(fields(F.regexp_extract(strip_bom(F.col("value")), HEADER_RE, 1))).alias("h")).first()
+    return list(row["h"]) if row else []
+
+
+def read_csv_table(spark: SparkSession, path: str, na_tokens=None, multiline: bool = True, row_id: str | None = "_row_id") -> DataFrame:
+    """Read one CSV file (or a folder of files sharing a header) as all-text columns
+    under the fixed header names, NA tokens as null.
+
+    Line endings are detected from the first record (LF or CRLF per file); a
+    file mixing both is read by ``csv_text`` parsing instead. With ``row_id`` an
+    order key ``struct(file path, split start, position)`` is
+    attached once at read time: it follows the file order of the rows and should be
+    persisted with the table (later filters then push down again)."""
+    names = _header_names(spark, path)
+    if not names:
+        raise ValueError(f"{path}: no header line")
+    reader = (
+        spark.read.options(**READ_OPTIONS)
+        .option("multiLine", str(multiline).lower())
+        .option("enforceSchema", "true")
+        .schema(", ".join(f"`{n}` string" for n in names))
+    )
+    df = reader.csv(path)
+    tokens = NA_TOKENS if na_tokens is None else na_tokens
+    cols = [F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in names]
+    if row_id:
+        key = F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("pos"),
+        )
+        return df.select(key.alias(row_id), *cols)
+    return df.select(*cols)
+
+
+def check_csv_path(spark: SparkSession, path: str) -> None:
+    """Refuse a path that does not exist, is not named '*.csv' (any case), or is empty."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    if not path.lower().endswith(".csv"):
+        raise ValueError(f"{path}: not a .csv file")
+    if fs.getFileStatus(p).getLen() == 0:
+        raise ValueError(f"{path}: empty file")
+
+
+def read_csv_checked(spark: SparkSession, path: str, **options) -> DataFrame:
+    """``read_csv_table`` after the checks of ``check_csv_path``; a file with a
+    header and no rows is refused as empty too."""
+    check_csv_path(spark, path)
+    df = read_csv_table(spark, path, **options)
+    if df.isEmpty():
+        raise ValueError(f"{path}: no data rows")
+    return df
+
+
+def read_csv_dir(spark: SparkSession, folder: str, exclude=(), **options) -> list[tuple[str, DataFrame]]:
+    """Every '*.csv' file (any case) of a folder but ``exclude``, in lower-cased name
+    order, each as its own table (headers may differ; stack them with
+    ``union_tables``). Empty or unreadable files are skipped with a warning."""
+    import warnings
+
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(base) if st.isFile()),
+        key=lambda n: (n.lower(), n),
+    )
+    skip = {e.rsplit("/", 1)[-1] for e in exclude}
+    out = []
+    for name in names:
+        if not name.lower().endswith(".csv") or name in skip:
+            continue
+        path = f"{folder.rstrip('/')}/{name}"
+        try:
+            out.append((name, read_csv_checked(spark, path, **options)))
+        except (ValueError, FileNotFoundError) as e:
+            warnings.warn(f"skipped {name}: {e}")
+        except Exception as e:
+            warnings.warn(f"skipped unreadable {name}: {e}")
+    return out
+
+
+INT_RE = r"\A[+-]?[0-9]+\z"
+DOUBLE_RE = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+BOOL_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
+
+
+def infer_types(df: DataFrame, columns=None) -> tuple[DataFrame, dict]:
+    """Type each text column as 'bigint', 'double', 'boolean' or 'string' — the
+    narrowest the whole column allows (no trimming; a column of nulls is
+    'double') — in one aggregation pass, then cast. Returns (typed table, types)."""
+    cols = [c for c in (columns or df.columns) if dict(df.dtypes)[c] == "string"]
+    aggs = []
+    for i, c in enumerate(cols):
+        v = F.col(f"`{c}`")
+        aggs += [
+            F.count(v).alias(f"n{i}"),
+            F.count_if(v.isNotNull() & ~v.rlike(INT_RE)).alias(f"i{i}"),
+            F.count_if(v.isNotNull() & ~v.rlike(DOUBLE_RE)).alias(f"d{i}"),
+            F.count_if(v.isNotNull() & ~v.isin(BOOL_TEXTS)).alias(f"b{i}"),
+        ]
+    if not aggs:
+        return df, {}
+    # one row of counts: a handful of numbers per column
+    r = df.agg(*aggs).first()
+    types = {}
+    for i, c in enumerate(cols):
+        if r[f"n{i}"] == 0:
+            types[c] = "double"
+        elif r[f"i{i}"] == 0:
+            types[c] = "bigint"
+        elif r[f"d{i}"] == 0:
+            types[c] = "double"
+        elif r[f"b{i}"] == 0:
+            types[c] = "boolean"
+        else:
+            types[c] = "string"
+    out = df.select(*[
+        (F.lower(F.col(f"`{c}`")) == "true").alias(c) if types.get(c) == "boolean"
+        else F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else F.col(f"`{c}`")
+        for c in df.columns
+    ])
+    return out, types
