@@ -1,4 +1,4 @@
-"""Shared SQL fragments for the reference queries kept beside the jobs."""
+"""Shared SQL fragments for the SQL statements kept beside the jobs."""
 
 # DuckDB expression for the white-space characters of Python's str.strip.
 WS_CHARS = (

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from csv_reference import cells as reference_cells
+from plain_csv import cells as plain_cells
 from tablewash.plans.inbox import check_files, ingest_files
 from tablewash.sources.tables import read_table
 
@@ -17,7 +17,7 @@ def test_ingest_matches_plain_parser(spark, folder):
     for r in files.collect():
         if r["content"] is None or not r["file_name"].lower().endswith(".csv"):
             continue
-        want.extend(reference_cells(r["file_id"], r["content"]))
+        want.extend(plain_cells(r["file_id"], r["content"]))
     key = lambda t: tuple((x is None, str(x)) for x in t)
     assert sorted(got, key=key) == sorted(want, key=key)
 
@@ -35,7 +35,7 @@ def test_tricky_text(spark):
         [(i, "f", n, t) for i, n, t in texts], "file_id long, folder string, file_name string, content string"
     )
     got = sorted(tuple(r) for r in ingest_files(files).cells.collect())
-    want = sorted(c for i, n, t in texts if t is not None and n.lower().endswith(".csv") for c in reference_cells(i, t))
+    want = sorted(c for i, n, t in texts if t is not None and n.lower().endswith(".csv") for c in plain_cells(i, t))
     assert got == want
     checks = {r["file_id"]: r for r in check_files(files).collect()}
     assert checks[1]["status"] == "ok"

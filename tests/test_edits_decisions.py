@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-import reference as ref
+import plain_rules as ref
 from conftest import data_root
 from tablewash.plans import edits, merge
 

@@ -4,8 +4,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-import reference as ref
-from csv_reference import parse
+import plain_rules as ref
+from plain_csv import parse
 from conftest import data_root
 from tablewash.functions.currency import plain_number, round_2dp, strip_symbols
 from tablewash.plans import cleaning, inbox

@@ -6,8 +6,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
-from csv_reference import parse
+import plain_rules as ref
+from plain_csv import parse
 from conftest import data_root
 from tablewash.plans import inbox, quality, sessions
 

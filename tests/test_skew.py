@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import plain_rules as ref
 from tablewash.operators.dedup import remove_duplicates
 from tablewash.operators.order import sorted_positions, with_position
 from tablewash.operators.squash import Strategy, squash

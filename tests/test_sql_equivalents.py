@@ -1,4 +1,4 @@
-"""Every job that has reference SQL beside it returns the same rows as that SQL
+"""Every job that has an SQL statement beside it returns the same rows as that SQL
 run by DuckDB over the same tables."""
 
 import importlib
@@ -25,7 +25,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("module,name", _pairs())
-def test_job_equals_reference_sql(spark, module, name):
+def test_job_equals_its_sql(spark, module, name):
     mod = importlib.import_module(f"tablewash.plans.{module}")
     base = os.path.join(data_root(), "sf0.01")
     ok, msg = oracle.compare(getattr(mod, name)(spark, base), base, getattr(mod, name.upper() + "_SQL"))

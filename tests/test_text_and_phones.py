@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-import reference as ref
+import plain_rules as ref
 from conftest import data_root
 from tablewash.functions.phones import normalize_phone
 from tablewash.functions.split import split_parts
