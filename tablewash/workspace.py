@@ -1,8 +1,9 @@
 """Where jobs keep what they write: step tables, side outputs, lineage cuts.
 
 The folder is the one the cluster names in ``spark.checkpoint.dir`` (shared,
-reliable storage). Only when that setting is absent, as in a local session, a
-fresh folder is made for this session and registered as the checkpoint dir.
+reliable storage). Only when that setting is absent in a local session a fresh
+folder is made for this session and registered as the checkpoint dir; on a
+cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder: jobs write step tables and checkpoints there"
+            )
         root = tempfile.mkdtemp(prefix="tablewash-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
