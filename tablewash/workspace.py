@@ -8,7 +8,6 @@ cluster the setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,19 +43,6 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{_SUBDIR}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def spread(df):
     """Use every core for CPU-heavy per-row work when the scan yields fewer splits
     than the session has cores (a small table in one file and row group).
