@@ -59,20 +59,8 @@ def _rewrite_step(store: StepStore, df: DataFrame, exprs: dict, label: str, deta
 
 
 def _save_observed(store: StepStore, out: DataFrame, obs: Observation, label: str, details: dict, metrics) -> DataFrame:
-    """Write the step (which fills the observation), then log with the metrics."""
-    from tablewash.sources.steps import step_name
-
-    name = step_name(store.step + 1, label)
-    path = store.path(name)
-    out.write.mode("errorifexists").parquet(path)
-    result = store.spark.read.parquet(path)
-    store.manifest["step"] = store.step + 1
-    store.manifest["current_file"] = name
-    store.manifest["history"] = list(store.manifest["history"]) + [name]
-    store._written.add(name)
-    store._write_manifest()
-    store.log(label, details, metrics(obs.get))
-    return result
+    """Save the step (its write fills the observation), then log the metrics."""
+    return store.save(out, label, details, lambda: metrics(obs.get))
 
 
 def clean_contacts_chain(spark: SparkSession, base_dir: str) -> DataFrame:

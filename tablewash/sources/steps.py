@@ -195,8 +195,11 @@ class StepStore:
         """Steps before the current one (those one may jump back to)."""
         return list(self.manifest["history"][:-1])
 
-    def save(self, df: DataFrame, label: str, details: dict | None = None, metrics: dict | None = None) -> DataFrame:
-        """Write ``df`` as the next step and make it current; returns the step read back."""
+    def save(self, df: DataFrame, label: str, details: dict | None = None, metrics=None) -> DataFrame:
+        """Write ``df`` as the next step and make it current; returns the step read back.
+
+        ``metrics`` is a dict, or a function called after the write (so values
+        observed on the write itself can be logged without another pass)."""
         name = step_name(self.step + 1, label)
         while self._fs.exists(self.path(name)):
             # a step of this number left by an earlier run after a jump back
@@ -208,7 +211,8 @@ class StepStore:
         self.manifest["history"] = list(self.manifest["history"]) + [name]
         self.manifest["updated_at"] = time.time()
         self._write_manifest()
-        self.log(label, details or {}, metrics or {})
+        values = metrics() if callable(metrics) else metrics
+        self.log(label, details or {}, values or {})
         return self.current()
 
     def write_side(self, df: DataFrame, name: str) -> DataFrame:
