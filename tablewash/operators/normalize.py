@@ -41,19 +41,11 @@ def normalize_phones(df: DataFrame, mode: str, columns=None, error_col: str | No
     a boolean column tells whether any of the row's phones was an error."""
     cols = resolve_columns(df, columns)
     results = {c: normalize_phone(c, mode) for c in cols}
-    out = df.select(*[results[c]["value"].alias(c) if c in results else F.col(c) for c in df.columns],
-                    *([reduce(lambda a, b: a | b, [F.coalesce(results[c]["error"], F.lit(False)) for c in cols], F.lit(False)).alias(error_col)] if error_col else []))
-    return out
-
-
-def changed_cells(before: DataFrame, after: DataFrame, columns, key: str = "row_id", total: bool = False) -> DataFrame:
-    """Per column, the number of rows whose value changed (null-safe), joined on ``key``.
-
-    Prefer :func:`changed_counts` when before and after are one projection apart."""
-    b = before.select(key, *[F.col(c).alias(f"_b{i}") for i, c in enumerate(columns)])
-    a = after.select(key, *[F.col(c).alias(f"_a{i}") for i, c in enumerate(columns)])
-    j = b.join(a, key)
-    return _changed_long(j, [(c, F.col(f"_b{i}"), F.col(f"_a{i}")) for i, c in enumerate(columns)], total)
+    out = [results[c]["value"].alias(c) if c in results else F.col(c) for c in df.columns]
+    if error_col:
+        any_error = reduce(lambda a, b: a | b, [F.coalesce(results[c]["error"], F.lit(False)) for c in cols], F.lit(False))
+        out.append(any_error.alias(error_col))
+    return df.select(*out)
 
 
 def changed_counts(df: DataFrame, pairs: dict, total: bool = False) -> DataFrame:
