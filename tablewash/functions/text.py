@@ -78,9 +78,9 @@ def normalize_text_expr(c: Column | str, mode: str) -> Column:
 
 
 def word_count(c: Column | str) -> Column:
-    """Number of maximal runs of non-white-space characters; 0 for an empty or null cell."""
-    v = strip_ws(text(c))
-    return F.when(v == "", F.lit(0)).otherwise(F.size(F.split(v, f"[{WS_CLASS}]+", -1)))
+    """Number of maximal runs of non-white-space characters; 0 for an empty or null
+    cell (counted in place: no array of words is built)."""
+    return F.regexp_count(text(c), F.lit(f"[^{WS_CLASS}]+"))
 
 
 def quote_regex(s: str) -> str:

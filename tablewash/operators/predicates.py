@@ -101,11 +101,15 @@ def _leaf(cond: Condition, columns) -> Column:
         return v.contains(F.lit(value))
     if cond.op == "alpha_only":
         return v.rlike(r"\A[\p{L} ]+\z")
-    # word_count: a malformed comparison is false, as is an unknown comparator.
-    m = _WORD_COUNT.match(value.strip())
+    words = F.lit(0) if columns is not None and cond.column not in columns else word_count(cond.column)
+    return word_count_test(words, value)
+
+
+def word_count_test(words: Column, spec: str) -> Column:
+    """``'gt:N'``, ``'lt:N'`` or ``'eq:N'`` on a word count; a malformed spec is false."""
+    m = _WORD_COUNT.match((spec or "").strip())
     if not m:
         return F.lit(False)
-    words = F.lit(0) if columns is not None and cond.column not in columns else word_count(cond.column)
     n = int(m.group(2))
     return {"gt": words > n, "lt": words < n, "eq": words == n}[m.group(1)]
 

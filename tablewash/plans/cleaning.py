@@ -171,7 +171,7 @@ from d
 def phones_from_notes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Phones written as '+1 (AAA) BBB-CCCC' inside notes, each in the dashes form."""
     pattern = r"\+1 \(([0-9]{3})\) ([0-9]{3})-([0-9]{4})"
-    df = contacts(spark, base_dir).where(F.col("note").rlike(pattern))
+    df = spread(contacts(spark, base_dir)).where(F.col("note").rlike(pattern))
     found = df.select("row_id", F.posexplode(F.regexp_extract_all("note", F.lit("(" + pattern + ")"), 1)).alias("pos", "raw"))
     return found.select(
         "row_id",

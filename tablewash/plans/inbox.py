@@ -20,19 +20,27 @@ def inbox(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Per listed file: status and, for readable CSV files, header and record counts."""
-    status = csv_text.file_status(files)
+    """Per listed file: status and, for readable CSV files, header and record counts.
+
+    Records and the header are computed once per file in a projection; the long
+    record count then only reads those columns."""
     text = csv_text.strip_bom(F.col("content"))
-    recs = csv_text.records(text)
-    header = csv_text.fix_header(csv_text.fields(F.get(recs, 0)))
-    data = F.slice(recs, 2, F.greatest(F.size(recs) - 1, F.lit(0)))
-    n_long = F.size(F.filter(data, lambda r: csv_text.field_count(r) > F.size(header)))
-    ok = status == "ok"
-    return files.select(
-        "file_id", "folder", "file_name", status.alias("status"),
-        F.when(ok, header).alias("columns"),
-        F.when(ok, F.size(header)).cast("int").alias("n_columns"),
-        F.when(ok, F.size(data)).cast("bigint").alias("n_records"),
+    staged = files.select(
+        "file_id", "folder", "file_name", csv_text.file_status(files).alias("status"), csv_text.records(text).alias("_recs")
+    ).select(
+        "file_id", "folder", "file_name", "status",
+        csv_text.fix_header(csv_text.fields(F.get(F.col("_recs"), 0))).alias("_header"),
+        F.slice(F.col("_recs"), 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_data"),
+    ).select(
+        "file_id", "folder", "file_name", "status", "_header", "_data", F.size("_header").alias("_width")
+    )
+    n_long = F.size(F.filter("_data", lambda r: csv_text.field_count(r) > F.col("_width")))
+    ok = F.col("status") == "ok"
+    return staged.select(
+        "file_id", "folder", "file_name", "status",
+        F.when(ok, F.col("_header")).alias("columns"),
+        F.when(ok, F.col("_width")).cast("int").alias("n_columns"),
+        F.when(ok, F.size("_data")).cast("bigint").alias("n_records"),
         F.when(ok, n_long).cast("bigint").alias("n_long"),
     )
 

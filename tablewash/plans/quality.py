@@ -13,6 +13,7 @@ from tablewash.operators.link import component_sizes, link_components
 from tablewash.operators.profile import approx_distinct, frequent_values
 from tablewash.plans.dedup import PROVENANCE
 from tablewash.sources.tables import contacts
+from tablewash.workspace import spread
 
 PROFILED = ["name", "phone", "amount", "city", "email", "company", "status", "tags", "note"]
 KEY_CANDIDATES = ["email", "city", "company", "status"]
@@ -21,7 +22,7 @@ KEY_CANDIDATES = ["email", "city", "company", "status"]
 def source_file_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export file: rows, blank names, phone errors, unparsable amounts and
     rows that keep-first dedup over the whole table drops."""
-    df = duplicate_flags(contacts(spark, base_dir), exclude=PROVENANCE, order_by="row_id", name="_rank")
+    df = duplicate_flags(spread(contacts(spark, base_dir)), exclude=PROVENANCE, order_by="row_id", name="_rank")
     amount = F.col("amount")
     return df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -42,7 +43,7 @@ def approx_frequent_values(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def link_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entities of rows sharing a normalised email or valid phone digits, transitively."""
-    df = contacts(spark, base_dir)
+    df = spread(contacts(spark, base_dir))
     # Keys are computed in a projection first: an explode does not share
     # repeated subexpressions, a projection does.
     staged = df.select("row_id", F.lower(strip_ws("email")).alias("_e"), phone_digits("phone").alias("_d"))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import word_count
-from tablewash.operators.predicates import And, Condition, Not, Or, compile_condition
+from tablewash.operators.predicates import And, Condition, Not, Or, compile_condition, word_count_test
 from tablewash.operators.rows import removal_counts, remove_rows, search_rows as search_rows_op
 from tablewash.plans._sql import v
 from tablewash.sources.tables import contacts
+from tablewash.workspace import spread
 
 
 def _matched(spark, base_dir, condition) -> DataFrame:
@@ -38,13 +39,14 @@ def pred_alpha_only(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def pred_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = contacts(spark, base_dir)
-    return df.select(
-        "row_id",
-        word_count("note").cast("int").alias("words"),
-        compile_condition(Condition("note", "word_count", "gt:20"), df).alias("gt20"),
-        compile_condition(Condition("note", "word_count", "lt:5"), df).alias("lt5"),
-        compile_condition(Condition("note", "word_count", "eq:2"), df).alias("eq2"),
+    """Word counts of note and the 'gt:20', 'lt:5', 'eq:2' tests, counted once per row."""
+    words = spread(contacts(spark, base_dir)).select("row_id", word_count("note").cast("int").alias("words"))
+    w = F.col("words")
+    return words.select(
+        "row_id", "words",
+        word_count_test(w, "gt:20").alias("gt20"),
+        word_count_test(w, "lt:5").alias("lt5"),
+        word_count_test(w, "eq:2").alias("eq2"),
     )
 
 
