@@ -86,6 +86,9 @@ def squash(
     cols = [c for c, s in strategies.items() if s.kind != "remove"]
     base = _prepare(df, keys, order_by, null_keys, never_merge)
     group = keys + ["_apart"]
+    if not cols:
+        sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col), F.min(order_by).alias(order_by))
+        return sizes.select(order_by, *keys, count_col)
 
     entries = F.explode(
         F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)])
@@ -103,7 +106,8 @@ def squash(
     counted = long.groupBy(*group, "_c", "_v").agg(*stage1_aggs)
 
     aggs = [
-        F.sum(F.when(F.col("_c") == 0, F.col("_n"))).alias(count_col) if cols else F.lit(None),
+        # every row has exactly one entry for column 0, so its counts add up to the group size
+        F.sum(F.when(F.col("_c") == 0, F.col("_n"))).alias(count_col),
         F.min("_lo").alias(order_by),
     ]
     out_cols = []
@@ -130,11 +134,7 @@ def squash(
         if merged is not None:
             aggs.append(merged.alias(f"_merged{i}"))
         out_cols.append((i, c, s))
-    if not cols:
-        aggs[0] = F.count(F.lit(1)).alias(count_col)
-        merged_groups = base.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col), F.min(order_by).alias(order_by))
-    else:
-        merged_groups = counted.groupBy(*group).agg(*aggs)
+    merged_groups = counted.groupBy(*group).agg(*aggs)
 
     select = [F.col(order_by), *[F.col(k) for k in keys], F.col(count_col)]
     for i, c, s in out_cols:
