@@ -178,6 +178,20 @@ def union_folder_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return cells.select("folder", "seq", "_c.col_pos", "_c.col_name", "file_name", "_c.cell_value")
 
 
+def union_summary_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per inbox folder, each parsed file in stacking order with the records it adds
+    (long records excluded) and the width of its fixed header."""
+    files = inbox(spark, base_dir)
+    parsed = csv_text.parsed_files(files, keep=("file_id",)).select(
+        "file_id",
+        F.size(F.filter("records", lambda x: ~x["is_long"])).cast("bigint").alias("n_rows"),
+        F.size("columns").cast("int").alias("n_columns"),
+    )
+    return _file_order(files).join(parsed, "file_id").select(
+        "folder", F.col("file_rank").cast("int").alias("file_rank"), "file_name", "n_rows", "n_columns"
+    )
+
+
 def infer_column_types(cells: DataFrame, keys=("file_id", "col_pos", "col_name")) -> DataFrame:
     """'bigint', 'double', 'boolean' or 'string' per column over its non-null cells,
     as the whole column allows; no non-null cell gives 'double'. No trimming."""

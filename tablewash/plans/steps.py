@@ -67,6 +67,22 @@ def clean_contacts_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """The usual cleaning chain over contact_rows, one saved step per transformation:
     strip, title-case city, lower-case email, phones to dashes, amounts to two
     decimals, drop rows without email, drop repeated rows (first kept)."""
+    return _run_chain(spark, base_dir)[1]
+
+
+def clean_chain_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The audit entries the cleaning chain writes: one per step with its action and
+    the rows before and after and cells changed or rows removed."""
+    store, _ = _run_chain(spark, base_dir)
+    m = F.col("metrics")
+    return store.audit().select(
+        "step", "action",
+        m["rows_before"].alias("rows_before"), m["rows_after"].alias("rows_after"),
+        m["cells_changed"].alias("cells_changed"), m["rows_removed"].alias("rows_removed"),
+    )
+
+
+def _run_chain(spark: SparkSession, base_dir: str):
     store = start(spark, base_dir)
     df = store.current()
     strip_cols = ["name", "city", "company", "email"]
@@ -90,10 +106,11 @@ def clean_contacts_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     dedup_obs = Observation("dedup")
     before = kept_obs.get["rows"]
     out = remove_duplicates(df, exclude=PROVENANCE, order_by="row_id").observe(dedup_obs, F.count(F.lit(1)).alias("rows"))
-    return _save_observed(
+    final = _save_observed(
         store, out, dedup_obs, "Remove Duplicates", {"excluded": ", ".join(PROVENANCE)},
         lambda m: {"rows_before": before, "rows_after": m["rows"], "rows_removed": before - m["rows"]},
     )
+    return store, final
 
 
 REMOVAL = Or(Condition("name", "equals", ""), Condition("status", "equals", "inactive"), Condition("amount", "contains", "-"))

@@ -174,3 +174,22 @@ def test_union_folder_files_matches_python(spark, folder):
     assert got == want_cells
     got_cols = {tuple(r) for r in inbox.union_columns(spark, base).collect()}
     assert got_cols == want_cols
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_union_summary_tables(spark, folder):
+    base = os.path.join(data_root(), folder)
+    want = set()
+    by_folder = {}
+    for f in _load(spark, folder, "csv_files"):
+        if f["content"] is None or not f["file_name"].lower().endswith(".csv"):
+            continue
+        parsed = parse(f["content"])
+        if parsed is None:
+            continue
+        header, recs = parsed
+        by_folder.setdefault(f["folder"], []).append((f["file_name"].lower(), f["file_name"], sum(not x[2] for x in recs), len(header)))
+    for folder_name, fs in by_folder.items():
+        for rank, (_, name, n, width) in enumerate(sorted(fs), start=1):
+            want.add((folder_name, rank, name, n, width))
+    assert {tuple(r) for r in inbox.union_summary_tables(spark, base).collect()} == want

@@ -102,3 +102,18 @@ def test_streams_equal_batch_results_over_many_batches(spark, tmp_path):
     want = edits.edited_contacts(spark, base)
     cols = want.columns
     assert _rows(got.select(*cols), "row_id") == _rows(want, "row_id")
+
+
+def test_clean_chain_audit(spark):
+    base = os.path.join(data_root(), "sf0.01")
+    audit = {r["step"]: r for r in steps.clean_chain_audit(spark, base).collect()}
+    assert audit[1]["action"] == "Session started" and audit[1]["rows_after"] is None
+    assert [audit[s]["action"] for s in range(2, 9)] == [
+        "Normalize Cols Strip", "Normalize Cols Title", "Normalize Cols Lowercase", "Normalize Phones Dashes",
+        "Normalize Currency Round 2dp", "Remove Rows", "Remove Duplicates",
+    ]
+    for s in range(3, 9):
+        assert audit[s]["rows_before"] == audit[s - 1]["rows_after"]
+    total = spark.read.parquet(os.path.join(base, "contact_rows.parquet")).count()
+    assert audit[2]["rows_before"] == total
+    assert audit[8]["rows_after"] == steps.clean_contacts_chain(spark, base).count()
