@@ -67,6 +67,21 @@ from (select * from contact_rows order by row_id limit 5)
 """
 
 
+def preview_by_city(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Preview in another order: the first five contact rows by city, descending by
+    code point with nulls last, ties by row_id; with the total count."""
+    order = [F.col("city").desc_nulls_last(), F.col("row_id").asc()]
+    out = preview(contacts(spark, base_dir), order, n=5)
+    return out.select(F.col("pos").cast("int").alias("pos"), "row_id", "city", "total_rows", "more")
+
+
+PREVIEW_BY_CITY_SQL = """
+select row_number() over (order by encode(city) desc nulls last, row_id)::int as pos, row_id, city,
+  (select count(*) from contact_rows) as total_rows, (select count(*) from contact_rows) > 5 as more
+from (select * from contact_rows order by encode(city) desc nulls last, row_id limit 5)
+"""
+
+
 def row_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_position(contacts(spark, base_dir).select("row_id"), "row_id", "pos")
 
