@@ -75,9 +75,9 @@ def ingest_files(files: DataFrame, out_dir: str | None = None) -> Ingest:
         return Ingest(cells, quarantine, skipped)
     spark = files.sparkSession
     out = out_dir.rstrip("/")
-    cells.write.mode("overwrite").parquet(f"{out}/cells")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    skipped.write.mode("overwrite").parquet(f"{out}/skipped")
+    cells.write.mode("errorifexists").parquet(f"{out}/cells")
+    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    skipped.write.mode("errorifexists").parquet(f"{out}/skipped")
     return Ingest(
         spark.read.parquet(f"{out}/cells"),
         spark.read.parquet(f"{out}/quarantine"),
