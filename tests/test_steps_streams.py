@@ -117,3 +117,24 @@ def test_clean_chain_audit(spark):
     total = spark.read.parquet(os.path.join(base, "contact_rows.parquet")).count()
     assert audit[2]["rows_before"] == total
     assert audit[8]["rows_after"] == steps.clean_contacts_chain(spark, base).count()
+
+
+def test_replayed_edit_batch_changes_nothing(spark, tmp_path):
+    from tablewash.streaming.edits import latest, prepare_target, upsert_batch
+
+    # Made-up contacts and edits: a save, then a conflicting edit in a later batch.
+    base = spark.createDataFrame([(1, "a"), (2, "b")], "row_id long, name string")
+    folder = str(tmp_path / "edits")
+    prepare_target(base, folder, "row_id", ["name"], ["region"], 4)
+    run = upsert_batch(spark, folder, "row_id", ["name"], ["region"], 4)
+    schema = "edit_id long, row_id long, action string, cell_values array<struct<field:string,new_value:string>>, edited_at timestamp_ntz, editor string"
+    first = spark.createDataFrame([(10, 1, "save", [("name", "A")], None, "x")], schema)
+    run(first, 0)
+    run(first, 0)
+    rows = {(r["row_id"], r["origin"]): r["name"] for r in latest(spark, folder).collect()}
+    assert rows == {(1, "edited"): "A", (2, "kept"): "b"}
+    second = spark.createDataFrame([(11, 1, "remove", None, None, "y")], schema)
+    run(second, 1)
+    rows = {(r["row_id"], r["origin"]): r["name"] for r in latest(spark, folder).collect()}
+    assert rows == {(1, "kept"): "a", (2, "kept"): "b"}
+    assert {r["reason"] for r in latest(spark, folder, "rejected").collect()} == {"conflict"}
