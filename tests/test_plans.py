@@ -50,7 +50,14 @@ def test_filter_reaches_scan(spark, base):
     assert "ReadSchema: struct<row_id:bigint,note:string>" in plan
 
 
-def test_positions_avoid_single_partition(spark, base):
-    for job in (layout.row_positions, layout.sort_rows):
-        plan = _plan(job(spark, base))
-        assert "SinglePartition" not in plan.split("BroadcastExchange")[0] or "Window" not in plan
+def test_positions_single_partition_only_over_range_sizes(spark, base):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for job in (layout.row_positions, layout.sort_rows):
+            lines = _plan(job(spark, base)).split("\n")
+            for i, line in enumerate(lines):
+                if "Exchange SinglePartition" in line:
+                    # the only rows gathered into one task are one count per range
+                    assert "HashAggregate(keys=[_bucket" in lines[i + 1] or "HashAggregate(keys=[_pid" in lines[i + 1], lines[i + 1]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
