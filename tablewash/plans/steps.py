@@ -47,15 +47,21 @@ def save_step(spark: SparkSession, base_dir: str) -> DataFrame:
     return store.save(contacts(spark, base_dir), "Normalize Phones Dashes")
 
 
-def _rewrite_step(store: StepStore, df: DataFrame, exprs: dict, label: str, details: dict) -> DataFrame:
-    """Save ``df`` with some columns rewritten; rows and changed cells observed on the write."""
+def _rewrite(df: DataFrame, exprs: dict, label: str):
+    """A step rewriting some columns: the output DataFrame and a function giving its
+    rows and changed cells, observed on the step's own write."""
     obs = Observation(label)
     new_cols = {c: f"__new_{i}" for i, c in enumerate(exprs)}
     staged = df.select("*", *[e.alias(new_cols[c]) for c, e in exprs.items()])
     changed = sum((F.count_if(~F.col(c).eqNullSafe(F.col(n))) for c, n in new_cols.items()), F.lit(0))
     staged = staged.observe(obs, F.count(F.lit(1)).alias("rows"), changed.alias("changed"))
     out = staged.select(*[F.col(new_cols[c]).alias(c) if c in new_cols else F.col(c) for c in df.columns])
-    return _save_observed(store, out, obs, label, details, lambda m: {"rows_before": m["rows"], "rows_after": m["rows"], "cells_changed": m["changed"]})
+
+    def metrics():
+        m = obs.get
+        return {"rows_before": m["rows"], "rows_after": m["rows"], "cells_changed": m["changed"]}
+
+    return out, metrics
 
 
 def _save_observed(store: StepStore, out: DataFrame, obs: Observation, label: str, details: dict, metrics) -> DataFrame:
@@ -86,11 +92,20 @@ def _run_chain(spark: SparkSession, base_dir: str):
     store = start(spark, base_dir)
     df = store.current()
     strip_cols = ["name", "city", "company", "email"]
-    df = _rewrite_step(store, df, {c: strip_ws(c) for c in strip_cols}, "Normalize Cols Strip", {"columns": ", ".join(strip_cols)})
-    df = _rewrite_step(store, df, {"city": normalize_text_expr("city", "title")}, "Normalize Cols Title", {"columns": "city"})
-    df = _rewrite_step(store, df, {"email": F.lower("email")}, "Normalize Cols Lowercase", {"columns": "email"})
-    df = _rewrite_step(store, df, {"phone": normalize_phone("phone", "dashes")["value"]}, "Normalize Phones Dashes", {"columns": "phone"})
-    df = _rewrite_step(store, df, {"amount": round_2dp("amount")}, "Normalize Currency Round 2dp", {"columns": "amount"})
+    rewrites = [
+        ({c: strip_ws(c) for c in strip_cols}, "Normalize Cols Strip", {"columns": ", ".join(strip_cols)}),
+        ({"city": normalize_text_expr("city", "title")}, "Normalize Cols Title", {"columns": "city"}),
+        ({"email": F.lower("email")}, "Normalize Cols Lowercase", {"columns": "email"}),
+        ({"phone": normalize_phone("phone", "dashes")["value"]}, "Normalize Phones Dashes", {"columns": "phone"}),
+        ({"amount": round_2dp("amount")}, "Normalize Currency Round 2dp", {"columns": "amount"}),
+    ]
+    # Row-local rewrites: each step composes on the one before, so their tables can
+    # be written side by side from the first step; the log still advances in order.
+    batch = []
+    for exprs, label, details in rewrites:
+        df, metrics = _rewrite(df, exprs, label)
+        batch.append((df, label, details, metrics))
+    df = store.save_many(batch)
     # Row removal: kept rows become the step, removed rows a side output.
     condition = Condition("email", "equals", "")
     split = remove_rows(df, condition)

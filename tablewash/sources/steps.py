@@ -215,6 +215,35 @@ class StepStore:
         self.log(label, details or {}, values or {})
         return self.current()
 
+    def save_many(self, steps, max_parallel: int = 4) -> DataFrame:
+        """Save consecutive steps ``[(df, label, details, metrics), ...]`` whose
+        DataFrames are already composed one on the other. Their tables are written
+        concurrently (independent Spark jobs); then the manifest and the log advance
+        one step at a time, in order, each naming a table that already exists.
+        Returns the last step read back."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        planned = []
+        for i, (df, label, details, metrics) in enumerate(steps, start=1):
+            name = step_name(self.step + i, label)
+            while self._fs.exists(self.path(name)):
+                name += "_"
+            planned.append((df, name, label, details, metrics))
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(planned)))) as pool:
+            futures = [pool.submit(df.write.mode("errorifexists").parquet, self.path(name)) for df, name, *_ in planned]
+            for f in futures:
+                f.result()
+        for _, name, label, details, metrics in planned:
+            self._written.add(name)
+            self.manifest["step"] = self.step + 1
+            self.manifest["current_file"] = name
+            self.manifest["history"] = list(self.manifest["history"]) + [name]
+            self.manifest["updated_at"] = time.time()
+            self._write_manifest()
+            values = metrics() if callable(metrics) else metrics
+            self.log(label, details or {}, values or {})
+        return self.current()
+
     def write_side(self, df: DataFrame, name: str) -> DataFrame:
         """Write a side output (removed rows, originals, reports) next to the steps."""
         path = self.path(f"{self.step:02d}_{slug(name)}")

@@ -138,3 +138,14 @@ def test_replayed_edit_batch_changes_nothing(spark, tmp_path):
     rows = {(r["row_id"], r["origin"]): r["name"] for r in latest(spark, folder).collect()}
     assert rows == {(1, "kept"): "a", (2, "kept"): "b"}
     assert {r["reason"] for r in latest(spark, folder, "rejected").collect()} == {"conflict"}
+
+
+def test_save_many_keeps_step_order(spark, tmp_path):
+    df = spark.createDataFrame([(1, " a "), (2, "b")], "row_id long, v string")
+    store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
+    one = store.current().withColumn("v", F.btrim("v"))
+    two = one.withColumn("v", F.upper("v"))
+    last = store.save_many([(one, "Strip", {}, {"n": 1}), (two, "Upper", {}, lambda: {"n": 2})])
+    assert store.history() == ["01_original_x", "02_strip"] and store.current_name == "03_upper"
+    assert sorted(r["v"] for r in last.collect()) == ["A", "B"]
+    assert [r["action"] for r in store.audit().orderBy("ts").collect()] == ["Session started", "Strip", "Upper"]
