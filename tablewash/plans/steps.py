@@ -164,8 +164,7 @@ def squash_contacts_step(spark: SparkSession, base_dir: str) -> DataFrame:
     store = start(spark, base_dir)
     df = store.current().select("row_id", "email", "name", "phone", "amount", "city", "company", "status", "tags", "note")
     merged = squash(df, ["email"], CONTACT_STRATEGIES)
-    store.write_side(squash_originals(df, ["email"]), "squashed_originals")
-    store.write_side(squash_report(df, ["email"]), "squash_report")
+    store.write_sides({"squashed_originals": squash_originals(df, ["email"]), "squash_report": squash_report(df, ["email"])})
     obs = Observation("squash")
     out = merged.select("row_id", "n_rows", "email", "name", "phone", "amount", "city", "company", "status", "tags")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum("n_rows").alias("rows_before"))
@@ -181,9 +180,7 @@ def apply_edits_step(spark: SparkSession, base_dir: str) -> DataFrame:
     table = store.current()
     edits = read_table(spark, base_dir, "row_edits")
     result = apply_edits(table, edits, "row_id", EDITED_COLUMNS, NEW_FIELDS)
-    store.write_side(result.removed, "removed_rows")
-    store.write_side(result.rejected, "rejected_edits")
-    store.write_side(edit_report(table, edits), "edit_report")
+    store.write_sides({"removed_rows": result.removed, "rejected_edits": result.rejected, "edit_report": edit_report(table, edits)})
     obs = Observation("edits")
     out = result.result.observe(
         obs,

@@ -250,6 +250,15 @@ class StepStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_sides(self, sides: dict, max_parallel: int = 4) -> dict:
+        """Write several independent side outputs as concurrent Spark jobs; returns
+        each one read back, by name."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(sides)))) as pool:
+            futures = {name: pool.submit(self.write_side, df, name) for name, df in sides.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def jump_to(self, index: int) -> None:
         """Make the step at 0-based history ``index`` current; later steps are deleted."""
         hist = list(self.manifest["history"])

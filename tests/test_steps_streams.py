@@ -149,3 +149,11 @@ def test_save_many_keeps_step_order(spark, tmp_path):
     assert store.history() == ["01_original_x", "02_strip"] and store.current_name == "03_upper"
     assert sorted(r["v"] for r in last.collect()) == ["A", "B"]
     assert [r["action"] for r in store.audit().orderBy("ts").collect()] == ["Session started", "Strip", "Upper"]
+
+
+def test_write_sides(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "row_id long, v string")
+    store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
+    out = store.write_sides({"removed rows": df.where("row_id = 1"), "report": df.where("row_id = 2")})
+    assert {k: v.count() for k, v in out.items()} == {"removed rows": 1, "report": 1}
+    assert os.path.isdir(os.path.join(store.folder, "01_removed_rows"))
