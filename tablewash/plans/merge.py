@@ -150,27 +150,21 @@ def squash_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def union_squash_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both contact sources stacked by name and merged per normalised email."""
     c = contacts(spark, base_dir).select(
-        F.lit("contact").alias("first_source"), F.col("row_id").alias("first_id"),
         F.struct(F.lit(0).alias("s"), F.col("row_id").alias("i")).alias("_ord"),
         "name", "phone", "city", "email",
     )
     p = partners(spark, base_dir).select(
-        F.lit("partner").alias("first_source"), F.col("rec_no").alias("first_id"),
         F.struct(F.lit(1).alias("s"), F.col("rec_no").alias("i")).alias("_ord"),
         "name", F.col("phone").cast("string").alias("phone"), F.col("town").alias("city"), "email",
     )
     both = c.unionByName(p).withColumn("e", F.lower(strip_ws("email")))
     lone = F.col("e").isNull() | (F.col("e") == "")
-    strategies = {
-        "name": "majority",
-        "phone": "first",
-        "city": Strategy("concatenate", "; ", deduplicate=True),
-        "first_source": "first",
-        "first_id": "first",
-    }
-    out = squash(both.withColumn("first_id", F.col("first_id").cast("string")), ["e"], strategies, order_by="_ord", never_merge=lone)
+    strategies = {"name": "majority", "phone": "first", "city": Strategy("concatenate", "; ", deduplicate=True)}
+    # The group's smallest order key (source, id) names its first row.
+    out = squash(both, ["e"], strategies, order_by="_ord", never_merge=lone)
     return out.select(
-        "first_source", F.col("first_id").cast("bigint").alias("first_id"), F.col("e").alias("email"),
+        F.when(F.col("_ord.s") == 0, F.lit("contact")).otherwise(F.lit("partner")).alias("first_source"),
+        F.col("_ord.i").cast("bigint").alias("first_id"), F.col("e").alias("email"),
         "n_rows", "name", "phone", "city",
     )
 
