@@ -157,3 +157,17 @@ def test_write_sides(spark, tmp_path):
     out = store.write_sides({"removed rows": df.where("row_id = 1"), "report": df.where("row_id = 2")})
     assert {k: v.count() for k, v in out.items()} == {"removed rows": 1, "report": 1}
     assert os.path.isdir(os.path.join(store.folder, "01_removed_rows"))
+
+
+def test_jump_back_after_reopen_keeps_earlier_runs_files(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a")], "row_id long, v string")
+    store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
+    store.save(df, "Two")
+    store.save(df, "Three")
+    reopened = StepStore.open(spark, store.folder)
+    reopened.jump_to(0)
+    assert reopened.step == 1 and reopened.history() == []
+    # step tables written by another run stay on storage; only the history is cut
+    assert os.path.isdir(os.path.join(store.folder, "02_two")) and os.path.isdir(os.path.join(store.folder, "03_three"))
+    with pytest.raises(ValueError):
+        reopened.jump_to(0)
