@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.currency import round_2dp
 from tablewash.functions.phones import normalize_phone
-from tablewash.functions.text import normalize_text_expr, strip_ws, text
+from tablewash.functions.text import normalize_text_expr, strip_ws
 from tablewash.operators.dedup import remove_duplicates
 from tablewash.operators.edits import apply_edits, edit_report
-from tablewash.operators.predicates import And, Condition, Or, describe
+from tablewash.operators.predicates import Condition, Or, describe
 from tablewash.operators.rows import remove_rows
 from tablewash.operators.squash import Strategy, squash, squash_originals, squash_report
 from tablewash.operators.templates import Template, split_join

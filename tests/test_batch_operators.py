@@ -1,7 +1,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-import plain_rules as rules
 from tablewash.operators.columns import conform, insert_columns, remove_columns, rename_columns, select_columns
 from tablewash.operators.dedup import duplicate_rows, remove_duplicates
 from tablewash.operators.normalize import changed_counts, normalize_currency, normalize_phones, normalize_text

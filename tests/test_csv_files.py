@@ -1,5 +1,3 @@
-import os
-
 import pytest
 
 from tablewash.sources.csv_files import infer_types, read_csv_checked, read_csv_dir, read_csv_table

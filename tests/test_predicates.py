@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tablewash.operators.predicates import And, Condition, Not, Or, compile_condition, describe, normalise
 from tablewash.operators.rows import remove_rows, removal_counts, search_rows
