@@ -62,13 +62,18 @@ def _hashes(key: Column) -> list[Column]:
     return [F.shiftrightunsigned(F.xxhash64(key), 2).alias("h0"), F.shiftrightunsigned(F.xxhash64(key, F.lit(1)), 33).alias("h1")]
 
 
+def _places(words: int, level: int) -> int:
+    """Bit places in use: another number on each level, or two keys could share their places on all small ones."""
+    return words * 64 - 2 * level - 1
+
+
 def _level(keys: DataFrame, level: int) -> np.ndarray:
     """Bloom filter words of ``keys`` (h0, h1); each level has its own bit places."""
-    size = max(64, -(-keys.count() * BITS_PER_KEY // 64) * 64)
-    places = F.array(*[F.pmod(F.col("h0") + F.lit(level * HASHES + i) * F.col("h1"), F.lit(size)) for i in range(HASHES)])
-    words = keys.select(F.explode(places).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("word"))
-    table = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
-    out = np.zeros(size // 64, np.int64)
+    words = max(2, -(-keys.count() * BITS_PER_KEY // 64))
+    places = F.array(*[(F.col("h0") + F.lit(i) * F.col("h1")) % F.lit(_places(words, level)) for i in range(HASHES)])
+    bits = keys.select(F.explode(places).alias("bit")).groupBy((F.col("bit") / 64).cast("long").alias("word"))
+    table = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits")).toPandas()
+    out = np.zeros(words, np.int64)
     out[table["word"].to_numpy(np.int64)] = table["bits"].to_numpy(np.int64)
     return out.view(np.uint64)
 
@@ -76,8 +81,8 @@ def _level(keys: DataFrame, level: int) -> np.ndarray:
 def _inside(words: np.ndarray, level: int, h0: np.ndarray, h1: np.ndarray) -> np.ndarray:
     found = np.ones(len(h0), bool)
     for i in range(HASHES):
-        bit = np.mod(h0 + np.int64(level * HASHES + i) * h1, np.int64(len(words) * 64))
-        found &= (words[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1
+        bit = (h0 + np.int64(i) * h1) % np.int64(_places(len(words), level))
+        found &= ((words[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
     return found
 
 
