@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import strip_ws
-from tablewash.operators.squash import group_sizes, squash
+from tablewash.operators.squash import duplicate_groups, squash
 from tablewash.workspace import checkpoint_root
 
 DECISIONS = ("accept", "edit", "add", "skip", "remove", "stop")
@@ -48,6 +48,38 @@ def _apply_pairs(pairs: Column, columns, current: dict) -> dict:
     return out
 
 
+def decided_groups(df: DataFrame, decisions: DataFrame, key: str, order_by: str = "row_id") -> DataFrame:
+    """Each group of several rows, numbered by first appearance, with what happens to it:
+    ``effective`` is merge, skip or remove. The table is small and checkpointed for its many uses."""
+    checkpoint_root(df.sparkSession)
+    groups = duplicate_groups(df, [key], order_by)
+    dec = latest_decisions(decisions, key)
+    g = groups.join(dec, key, "left").withColumn("action", F.coalesce(F.col("action"), F.lit("accept"))).checkpoint()
+    stop_first = g.where(F.col("action") == "stop").agg(F.min("group_num")).scalar()
+    effective = (
+        F.when(stop_first.isNotNull() & (F.col("group_num") >= stop_first), F.lit("skip"))
+        .when(F.col("action").isin("skip", "remove"), F.col("action"))
+        .otherwise(F.lit("merge"))
+    )
+    return g.withColumn("effective", effective).checkpoint()
+
+
+def decision_originals(df: DataFrame, groups: DataFrame, key: str, effective: str) -> DataFrame:
+    """The unchanged rows of all groups with this fate, each with its group's number."""
+    return df.join(groups.where(F.col("effective") == effective).select(key, "group_num"), key).select("group_num", *df.columns)
+
+
+def decision_report(result: DataFrame, groups: DataFrame, key: str, order_by: str = "row_id") -> DataFrame:
+    """One row per merged group: number, identity, original and added rows, merged values."""
+    merged = result.where(F.col("origin") == "merged").drop("origin", "seq")
+    added = F.when(F.col("action") == "add", F.coalesce(F.size("new_rows"), F.lit(0))).otherwise(F.lit(0))
+    facts = groups.where(F.col("effective") == "merge").select(
+        "group_num", F.concat(F.lit(f"{key}="), F.col(key)).alias("id_desc"), "n_rows",
+        F.greatest(added, F.lit(0)).cast("bigint").alias("n_added"), F.col("first_row_id").alias(order_by),
+    )
+    return facts.join(merged, order_by).drop(order_by)
+
+
 def squash_with_decisions(
     df: DataFrame,
     decisions: DataFrame,
@@ -55,26 +87,14 @@ def squash_with_decisions(
     value_columns,
     extra_columns=(),
     order_by: str = "row_id",
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """Rows with ``origin`` ('untouched', 'skipped', 'merged', 'added') and ``seq``."""
     value_columns = list(value_columns)
     extra = list(extra_columns)
     out_cols = [key] + value_columns + extra
-    groups = group_sizes(df, [key], order_by).where(F.col("n_rows") > 1)
-    dec = latest_decisions(decisions, key)
-    g = groups.join(dec, key, "left").withColumn("action", F.coalesce(F.col("action"), F.lit("accept")))
-    # Group numbers follow first rows, so "this group and every later one" is
-    # first_row_id >= that of the first stopping group: no global numbering needed.
-    stop_first = g.where(F.col("action") == "stop").agg(F.min("first_row_id")).scalar()
-    effective = (
-        F.when(stop_first.isNotNull() & (F.col("first_row_id") >= stop_first), F.lit("skip"))
-        .when(F.col("action").isin("skip", "remove"), F.col("action"))
-        .otherwise(F.lit("merge"))
-    )
-    # The per-group table is small (one row per duplicate group) and feeds every
-    # branch: materialise it once in the checkpoint folder.
-    checkpoint_root(df.sparkSession)
-    info = g.select(key, effective.alias("effective"), "action", "overrides", "new_rows").checkpoint()
+    info = decided_groups(df, decisions, key, order_by) if groups is None else groups
+    info = info.select(key, "effective", "action", "overrides", "new_rows")
     annotated = df.join(info.select(key, "effective"), key, "left")
 
     passthrough = annotated.where(F.col("effective").isNull() | (F.col("effective") == "skip")).select(

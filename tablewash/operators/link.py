@@ -8,7 +8,8 @@ no label changes; each round's labels are checkpointed to cut the lineage.
 The smallest id of a component is its label at the end.
 
 A hot key (one value shared by a large share of rows) only meets aggregations
-(``min``, merged map-side) and joins that AQE can split when skewed.
+(``min``, merged map-side) and joins that AQE can split when skewed: it can because the
+small aggregated side is checkpointed first and so needs no rows of a key together.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 
 from tablewash.workspace import checkpoint_root
 
-MAX_ROUNDS = 100
-
 
 def link_components(nodes: DataFrame, memberships: DataFrame, node: str = "row_id", key: str = "key") -> DataFrame:
     """``nodes`` (node ids) and ``memberships`` (node, key) -> (node, component)."""
@@ -28,8 +27,8 @@ def link_components(nodes: DataFrame, memberships: DataFrame, node: str = "row_i
     edges = edges.checkpoint()
     labels = nodes.select(F.col(node).alias("_n"), F.col(node).alias("_l")).checkpoint()
     total = labels.agg(F.sum(F.col("_l").cast("decimal(38,0)"))).first()[0]
-    for _ in range(MAX_ROUNDS):
-        key_min = edges.join(labels, "_n").groupBy("_k").agg(F.min("_l").alias("_kl"))
+    while True:
+        key_min = edges.join(labels, "_n").groupBy("_k").agg(F.min("_l").alias("_kl")).checkpoint()
         via_keys = edges.join(key_min, "_k").groupBy("_n").agg(F.min("_kl").alias("_nl"))
         stepped = labels.join(via_keys, "_n", "left").select("_n", F.least("_l", F.coalesce("_nl", "_l")).alias("_l"))
         # pointer jump: a label is a node of the same component; take that node's label
@@ -41,11 +40,10 @@ def link_components(nodes: DataFrame, memberships: DataFrame, node: str = "row_i
         if new_total == total:
             break
         total = new_total
-    else:
-        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
 
 
 def component_sizes(components: DataFrame, node: str = "row_id") -> DataFrame:
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    checkpoint_root(components.sparkSession)
+    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size")).checkpoint()
     return components.join(sizes, "component").select(node, "component", "size")

@@ -67,7 +67,7 @@ def jump_back(sessions: DataFrame, steps_back: int = 1) -> DataFrame:
     return ok.select(
         "session_id",
         (F.col("_step") - steps_back).cast("bigint").alias("new_step"),
-        F.element_at(hist, -1).alias("new_current"),
+        F.try_element_at(hist, F.lit(-1)).alias("new_current"),
         hist.alias("history"),
         F.slice("_history", keep + 1, F.greatest(F.size("_history") - keep, F.lit(0))).alias("deleted"),
     )

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators.columns import rename_columns
 from tablewash.operators.order import with_position
+from tablewash.workspace import checkpoint_root
 
 STRATEGIES = ("majority", "first", "last", "concatenate", "remove")
 
@@ -162,8 +163,10 @@ def duplicate_groups(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame
 def squash_originals(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame:
     """The unchanged rows of every group that a merge collapses (size > 1).
 
-    A left-semi join on the keys; AQE splits a skewed (hot) key on the row side."""
-    dup = group_sizes(df, keys, order_by).where(F.col("n_rows") > 1).select(*keys)
+    A left-semi join on the keys. The list of keys is checkpointed first: joined straight from
+    its aggregation it would keep AQE from splitting a hot key on the row side."""
+    checkpoint_root(df.sparkSession)
+    dup = group_sizes(df, keys, order_by).where(F.col("n_rows") > 1).select(*keys).checkpoint()
     return df.join(dup, list(keys), "left_semi").select(*df.columns)
 
 
@@ -187,13 +190,17 @@ def squash_report(df: DataFrame, keys, name_col: str | None = None, order_by: st
     """One audit entry per merged group: number, ``k=v`` identity text, size,
     the group's order keys ascending, and optionally the merged value of one column."""
     keys = list(keys)
-    groups = duplicate_groups(df, keys, order_by)
-    ids = df.join(groups.select(*keys), keys, "left_semi").groupBy(*keys).agg(
-        F.array_sort(F.collect_list(order_by)).alias("row_ids")
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    groups = df.where(cond).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min(order_by).alias("first_row_id"), F.array_sort(F.collect_list(order_by)).alias("row_ids")
     )
+    checkpoint_root(df.sparkSession)
+    groups = with_position(groups.where(F.col("n_rows") > 1).checkpoint(), "first_row_id", "group_num")
     desc = F.concat_ws(", ", *[F.concat(F.lit(f"{k}="), F.coalesce(F.col(k).cast("string"), F.lit(""))) for k in keys])
-    out = groups.join(ids, keys).withColumn("id_desc", desc)
+    out = groups.withColumn("id_desc", desc)
     if name_col:
-        merged = squash(df.join(groups.select(*keys), keys, "left_semi"), keys, {name_col: "majority"}, order_by)
+        merged = squash(df.where(cond), keys, {name_col: "majority"}, order_by)
         out = out.join(merged.select(*keys, F.col(name_col).alias("merged_" + name_col)), keys)
     return out

@@ -224,20 +224,17 @@ RULE_SET_COLUMNS = {
     "tag_seps": "tags",
     "notes_scrub": "note",
 }
-MAX_RULES = 10_000
 
 
 def replace_rule_sets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered find-and-replace rule sets from the rules table, each on its column.
 
     The rules table is configuration (a few dozen rows): it is read once to build
-    one folded expression per column; a table over ``MAX_RULES`` rows is refused."""
+    one folded expression per column."""
     from tablewash.sources.tables import read_table
 
     rules_df = read_table(spark, base_dir, "replace_rules")
-    rules = rules_df.orderBy("rule_set", "rule_order", "rule_id").limit(MAX_RULES + 1).collect()
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} replace rules")
+    rules = rules_df.orderBy("rule_set", "rule_order", "rule_id").collect()
     df = spread(contacts(spark, base_dir))
     exprs = {}
     for rule_set, column in RULE_SET_COLUMNS.items():

@@ -216,5 +216,9 @@ def infer_column_types(cells: DataFrame, keys=("file_id", "col_pos", "col_name")
 
 
 def infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
-    cells = ingest_files(inbox(spark, base_dir)).cells
-    return infer_column_types(cells)
+    """A type for every header column of every parsed file; columns without a cell are 'double'."""
+    files = inbox(spark, base_dir)
+    headers = csv_text.parsed_files(files, keep=("file_id",)).select("file_id", F.posexplode("columns").alias("_p", "col_name"))
+    headers = headers.select("file_id", (F.col("_p") + 1).cast("int").alias("col_pos"), "col_name")
+    types = infer_column_types(ingest_files(files).cells)
+    return headers.join(types, ["file_id", "col_pos", "col_name"], "left").fillna("double", ["inferred_type"])

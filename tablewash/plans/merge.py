@@ -172,15 +172,45 @@ def union_squash_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
 DECISION_COLUMNS = ["name", "phone", "amount", "city", "company", "status", "tags"]
 
 
-def squash_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Duplicate email groups merged under the reviewers' latest decisions."""
-    from tablewash.operators.decisions import squash_with_decisions
+def _decided_merge(spark: SparkSession, base_dir: str):
+    """Merge contacts under the reviewers' latest decisions: (result, side outputs read back).
+
+    Originals of merged and of removed groups and the report are written beside the
+    session's steps. The result is saved as a step unless no group was merged."""
+    from tablewash.operators.decisions import decided_groups, decision_originals, decision_report, squash_with_decisions
+    from tablewash.plans.steps import start
     from tablewash.sources.tables import read_table
 
-    df = contacts(spark, base_dir).select("row_id", "email", *DECISION_COLUMNS)
+    store = start(spark, base_dir)
+    df = store.current()
     decisions = read_table(spark, base_dir, "merge_decisions")
-    out = squash_with_decisions(df, decisions, "email", DECISION_COLUMNS, extra_columns=["region"])
-    return out.select("row_id", "origin", F.col("seq").cast("int").alias("seq"), "email", *DECISION_COLUMNS, "region")
+    groups = decided_groups(df, decisions, "email")
+    rows = df.select("row_id", "email", *DECISION_COLUMNS)
+    out = squash_with_decisions(rows, decisions, "email", DECISION_COLUMNS, extra_columns=["region"], groups=groups)
+    out = out.select("row_id", "origin", F.col("seq").cast("int").alias("seq"), "email", *DECISION_COLUMNS, "region")
+    merged = groups.where(F.col("effective") == "merge").count()
+    sides = {f"{name}_originals": decision_originals(df, groups, "email", fate) for name, fate in (("merged", "merge"), ("removed", "remove"))}
+    if merged:
+        out = store.save(out, "Squash Decisions", {"key": "email", "strategy": "majority"}, {"groups_merged": merged})
+    return out, store.write_sides(sides | {"decision_report": decision_report(out, groups, "email")})
+
+
+def squash_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Duplicate email groups merged under the reviewers' latest decisions."""
+    return _decided_merge(spark, base_dir)[0]
+
+
+def squash_decisions_originals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The contact rows that a merge under decisions replaced or removed, as they were."""
+    sides = _decided_merge(spark, base_dir)[1]
+    merged, removed = (sides[f"{o}_originals"].withColumn("outcome", F.lit(o)) for o in ("merged", "removed"))
+    both = merged.unionByName(removed)
+    return both.select("group_num", "outcome", *[c for c in both.columns if c not in ("group_num", "outcome")])
+
+
+def squash_decisions_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each group merged under decisions: its size, merged values and number of added rows."""
+    return _decided_merge(spark, base_dir)[1]["decision_report"]
 
 
 def squash_stats(spark: SparkSession, base_dir: str) -> DataFrame:

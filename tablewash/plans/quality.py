@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.currency import parses
 from tablewash.functions.phones import normalize_phone, phone_digits
 from tablewash.functions.text import strip_ws
-from tablewash.operators.dedup import duplicate_flags
+from tablewash.operators.dedup import remove_duplicates
 from tablewash.operators.link import component_sizes, link_components
 from tablewash.operators.profile import approx_distinct, frequent_values
 from tablewash.plans.dedup import PROVENANCE
@@ -22,15 +22,17 @@ KEY_CANDIDATES = ["email", "city", "company", "status"]
 def source_file_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per export file: rows, blank names, phone errors, unparsable amounts and
     rows that keep-first dedup over the whole table drops."""
-    df = duplicate_flags(spread(contacts(spark, base_dir)), exclude=PROVENANCE, order_by="row_id", name="_rank")
+    df = spread(contacts(spark, base_dir))
     amount = F.col("amount")
-    return df.groupBy("source_file").agg(
+    # What a file repeats is what it loses: the kept rows need one row per task and content only.
+    kept = remove_duplicates(df, exclude=PROVENANCE, order_by="row_id").groupBy("source_file").agg(F.count(F.lit(1)).alias("_kept"))
+    files = df.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("name").isNull() | (strip_ws("name") == "")).alias("blank_names"),
         F.count_if(normalize_phone("phone", "digits_only")["error"]).alias("phone_errors"),
         F.count_if(amount.isNotNull() & (amount != "") & ~parses(amount)).alias("bad_amounts"),
-        F.count_if(F.col("_rank") > 1).alias("repeats"),
     )
+    return files.join(kept, "source_file", "left").withColumn("repeats", F.col("n_rows") - F.coalesce("_kept", F.lit(0))).drop("_kept")
 
 
 def approx_distinct_columns(spark: SparkSession, base_dir: str) -> DataFrame:

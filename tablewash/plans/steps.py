@@ -161,16 +161,27 @@ CONTACT_STRATEGIES = {
 def squash_contacts_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows sharing an email merged by per-column strategies, saved as a step;
     originals of merged groups and a per-group report written apart."""
+    return _squash_contacts(spark, base_dir)[0]
+
+
+def squash_contacts_originals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unchanged rows of every merged group, as the merge step wrote them beside its result."""
+    return _squash_contacts(spark, base_dir)[1]["squashed_originals"]
+
+
+def _squash_contacts(spark: SparkSession, base_dir: str):
     store = start(spark, base_dir)
-    df = store.current().select("row_id", "email", "name", "phone", "amount", "city", "company", "status", "tags", "note")
+    table = store.current()
+    df = table.select("row_id", "email", "name", "phone", "amount", "city", "company", "status", "tags", "note")
     merged = squash(df, ["email"], CONTACT_STRATEGIES)
-    store.write_sides({"squashed_originals": squash_originals(df, ["email"]), "squash_report": squash_report(df, ["email"])})
+    sides = store.write_sides({"squashed_originals": squash_originals(table, ["email"]), "squash_report": squash_report(df, ["email"])})
     obs = Observation("squash")
     out = merged.select("row_id", "n_rows", "email", "name", "phone", "amount", "city", "company", "status", "tags")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"), F.sum("n_rows").alias("rows_before"))
     details = {c: (s if isinstance(s, str) else s.kind) for c, s in CONTACT_STRATEGIES.items()}
     details["key"] = "email"
-    return _save_observed(store, out, obs, "Squash", details, lambda m: {"rows_before": m["rows_before"], "rows_after": m["rows"]})
+    saved = _save_observed(store, out, obs, "Squash", details, lambda m: {"rows_before": m["rows_before"], "rows_after": m["rows"]})
+    return saved, sides
 
 
 def apply_edits_step(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,7 +191,9 @@ def apply_edits_step(spark: SparkSession, base_dir: str) -> DataFrame:
     table = store.current()
     edits = read_table(spark, base_dir, "row_edits")
     result = apply_edits(table, edits, "row_id", EDITED_COLUMNS, NEW_FIELDS)
-    store.write_sides({"removed_rows": result.removed, "rejected_edits": result.rejected, "edit_report": edit_report(table, edits)})
+    removed, rejected = Observation("removed"), Observation("rejected")
+    rows = F.count(F.lit(1)).alias("rows")
+    store.write_sides({"removed_rows": result.removed.observe(removed, rows), "rejected_edits": result.rejected.observe(rejected, rows), "edit_report": edit_report(table, edits)})
     obs = Observation("edits")
     out = result.result.observe(
         obs,
@@ -188,7 +201,9 @@ def apply_edits_step(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(F.col("origin") == "edited").alias("edited"),
         F.count_if(F.col("origin") == "inserted").alias("added"),
     )
-    return _save_observed(store, out, obs, "Manual Edit", {"key": "row_id"}, lambda m: {"rows_after": m["rows"], "edited": m["edited"], "added": m["added"]})
+    return _save_observed(store, out, obs, "Manual Edit", {"key": "row_id"}, lambda m: {
+        "rows_after": m["rows"], "edited": m["edited"], "added": m["added"], "removed": removed.get["rows"], "rejected": rejected.get["rows"],
+    })
 
 
 CHANNELS = [Template({"cell_value": "phone"}), Template({"cell_value": "email"}), Template({"cell_value": "company"})]
@@ -197,13 +212,14 @@ CHANNELS = [Template({"cell_value": "phone"}), Template({"cell_value": "email"})
 def split_join_step(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per contact channel (phone, email, company), saved as a step."""
     store = start(spark, base_dir)
-    df = store.current().withColumn("_key", F.col("row_id").cast("string"))
+    before = Observation("before")
+    df = store.current().observe(before, F.count(F.lit(1)).alias("rows")).withColumn("_key", F.col("row_id").cast("string"))
     out = split_join(df, ["contact_key", "person", "cell_value"], {"contact_key": "_key", "person": "name"}, CHANNELS, keep=["row_id"])
     obs = Observation("split_join")
     out = out.observe(obs, F.count(F.lit(1)).alias("rows"))
     return _save_observed(
         store, out, obs, "Split Join", {"common": "contact_key<-row_id, person<-name", "templates": "phone | email | company"},
-        lambda m: {"rows_after": m["rows"]},
+        lambda m: {"rows_before": before.get["rows"], "rows_after": m["rows"]},
     )
 
 

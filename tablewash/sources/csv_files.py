@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewash.sources.csv_text import NA_TOKENS
+from tablewash.sources.csv_text import NA_TOKENS, fix_header, strip_bom
+
+#: Column that takes the first field beyond the header.
+OVERFLOW = "__beyond_header"
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -56,13 +60,16 @@ def read_csv(spark: SparkSession, path: str, columns=None, na_tokens=None, multi
     return df.select(*[F.when(F.col(c).isin(tokens), F.lit(None)).otherwise(F.col(c)).alias(c) for c in df.columns])
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
-    """The fixed header of one CSV file: quotes removed, empty names as
-    'Unnamed: i', repeated names with '.1', '.2' (read from the first line only)."""
-    from tablewash.sources.csv_text import HEADER_RE, fields, fix_header, strip_bom
-
-    first = spark.read.option("wholetext", "false").text(path).limit(1)
-    row = first.select(fix_header(fields(F.regexp_extract(strip_bom(F.col("value")), HEADER_RE, 1))).alias("h")).first()
+def _header_names(spark: SparkSession, path: str, multiline: bool) -> list[str]:
+    """The fixed header of a CSV file, from its first record: blank lines before it are
+    skipped, quoted names may hold line breaks, empty names become 'Unnamed: i' and
+    repeated names get '.1', '.2'."""
+    options = READ_OPTIONS | {"header": "false", "multiLine": str(multiline).lower()}
+    first = spark.read.options(**options).csv(path).limit(1)
+    if not first.columns:
+        return []
+    names = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in first.columns])
+    row = first.select(fix_header(F.transform(names, lambda n, i: F.when(i == 0, strip_bom(n)).otherwise(n))).alias("h")).first()
     return list(row["h"]) if row else []
 
 
@@ -74,17 +81,20 @@ def read_csv_table(spark: SparkSession, path: str, na_tokens=None, multiline: bo
     file mixing both is read by ``csv_text`` parsing instead. With ``row_id`` an
     order key ``struct(file path, split start, position)`` is
     attached once at read time: it follows the file order of the rows and should be
-    persisted with the table (later filters then push down again)."""
-    names = _header_names(spark, path)
+    persisted with the table (later filters then push down again).
+
+    A record with more fields than the header fails the read, as its cells can't be placed."""
+    names = _header_names(spark, path, multiline)
     if not names:
         raise ValueError(f"{path}: no header line")
     reader = (
         spark.read.options(**READ_OPTIONS)
         .option("multiLine", str(multiline).lower())
         .option("enforceSchema", "true")
-        .schema(", ".join(f"`{n}` string" for n in names))
+        .schema(StructType([StructField(n, StringType()) for n in [*names, OVERFLOW]]))
     )
-    df = reader.csv(path)
+    too_long = F.raise_error(F.concat(F.lit(f"{path}: more than {len(names)} fields in a record, the next is "), F.col(OVERFLOW)))
+    df = reader.csv(path).where(F.when(F.col(OVERFLOW).isNotNull(), too_long.cast("boolean")).otherwise(F.lit(True)))
     tokens = NA_TOKENS if na_tokens is None else na_tokens
     cols = [F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in names]
     if row_id:

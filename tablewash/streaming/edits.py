@@ -1,128 +1,55 @@
-"""Keyed edits upserted into a table as they arrive, append-only.
+"""Keyed edits upserted into a table as they arrive.
 
-Whether an edit applies depends on every edit of its key (a later, different
-edit on the same key rejects both), so the state is the set of distinct edits
-seen so far, kept as an append-only table with a hash bucket of the key. Each
-micro-batch appends its edits to that state, recomputes only the buckets it
-touched (from the base table and the bucket's whole state) and appends them as
-a new version of those buckets, then writes a small commit marker naming the
-batch and the attempt. Readers take, per bucket, the rows of its latest
-committed version. Nothing is rewritten or deleted: a replayed batch writes a
-new attempt, and only the committed attempt is ever read.
+Whether an edit applies depends on every edit of its key (a later, different edit
+rejects both), so all edits seen so far are kept. Each micro-batch appends its edits,
+works out the rows of just the keys it names, and appends one entry per key: the key,
+the batch number and all the key's rows. A key without rows left has an empty entry.
+Readers take each key's newest entry, and every other row from the base table.
+
+A batch writes in proportion to its edits. A batch that runs twice appends equal
+entries, of which one is read, and equal edits, which count once.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.edits import apply_edits, classify_edits
 
-EDITS_SCHEMA = (
-    "edit_id bigint, row_id bigint, action string, "
-    "cell_values array<struct<field:string,new_value:string>>, edited_at timestamp_ntz, editor string"
-)
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-class _Markers:
-    def __init__(self, spark: SparkSession, folder: str):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.dir = f"{folder}/_commits"
-
-    def _fs(self):
-        p = self._jvm.org.apache.hadoop.fs.Path(self.dir)
-        return p, p.getFileSystem(self._conf)
-
-    def write(self, version: int, attempt: str) -> None:
-        p, fs = self._fs()
-        out = fs.create(self._jvm.org.apache.hadoop.fs.Path(f"{self.dir}/{version}_{attempt}"), False)
-        out.close()
 
-    def committed(self) -> list[tuple[int, str]]:
-        p, fs = self._fs()
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if "_" in name and not name.startswith("."):
-                v, a = name.split("_", 1)
-                out.append((int(v), a))
-        return out
-
-
-def _versioned(df: DataFrame, key: str, buckets: int, version: int, attempt: str) -> DataFrame:
-    return (
-        df.withColumn("_bucket", bucket_of(key, buckets))
-        .withColumn("_version", F.lit(version))
-        .withColumn("_attempt", F.lit(attempt))
-        .repartition("_bucket")
-    )
-
-
-def prepare_target(base: DataFrame, folder: str, key: str, columns, extra_columns, buckets: int) -> None:
-    """Write the bucketed base table and version -1 of the target (no edits)."""
-    spark = base.sparkSession
-    base.withColumn("_bucket", bucket_of(key, buckets)).repartition("_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(f"{folder}/base")
-    empty = spark.createDataFrame([], EDITS_SCHEMA)
-    initial = apply_edits(base, empty, key, columns, extra_columns).result
-    attempt = uuid.uuid4().hex[:12]
-    _versioned(initial, key, buckets, -1, attempt).write.mode("append").partitionBy("_version", "_attempt").parquet(f"{folder}/target")
-    _Markers(spark, folder).write(-1, attempt)
-
-
-def upsert_batch(spark: SparkSession, folder: str, key: str, columns, extra_columns, buckets: int):
-    markers = _Markers(spark, folder)
+def upsert_batch(base: DataFrame, folder: str, key: str, columns, extra_columns):
+    """The function that applies one micro-batch of edits to ``base``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if any(v == batch_id for v, _ in markers.committed()):
-            return
-        attempt = uuid.uuid4().hex[:12]
-        tagged = batch.withColumn("_bucket", bucket_of(key, buckets))
-        tagged.withColumn("_version", F.lit(batch_id)).withColumn("_attempt", F.lit(attempt)).repartition("_bucket").write.mode(
-            "append"
-        ).partitionBy("_version", "_attempt").parquet(f"{folder}/state")
-        touched = [r["_bucket"] for r in tagged.select("_bucket").distinct().collect()]
-        if touched:
-            committed = markers.committed() + [(batch_id, attempt)]
-            state = _committed(spark.read.parquet(f"{folder}/state"), committed).where(F.col("_bucket").isin(touched))
-            state = state.drop("_bucket", "_version", "_attempt")
-            base = spark.read.parquet(f"{folder}/base").where(F.col("_bucket").isin(touched)).drop("_bucket")
-            result = apply_edits(base, state, key, columns, extra_columns)
-            _versioned(result.result, key, buckets, batch_id, attempt).write.mode("append").partitionBy("_version", "_attempt").parquet(
-                f"{folder}/target"
-            )
-            rejected = classify_edits(base, state, key).where(F.col("reason").isNotNull()).select("edit_id", key, "reason")
-            _versioned(rejected, key, buckets, batch_id, attempt).write.mode("append").partitionBy("_version", "_attempt").parquet(
-                f"{folder}/rejected"
-            )
-        markers.write(batch_id, attempt)
+        spark = batch.sparkSession
+        batch.write.mode("append").parquet(f"{folder}/edits")
+        touched = batch.select(key).distinct()
+        edits = spark.read.parquet(f"{folder}/edits").join(touched, key, "left_semi")
+        result = apply_edits(base.join(touched, key, "left_semi"), edits, key, columns, extra_columns).result
+        # At most two rows a key: the edited row and an inserted copy.
+        packed = result.groupBy(key).agg(F.collect_list(F.struct(*result.columns)).alias("rows"))
+        entries = touched.join(packed, key, "left").select(key, F.lit(batch_id).cast("bigint").alias("batch"), F.coalesce("rows", F.array()).alias("rows"))
+        entries.write.mode("append").parquet(f"{folder}/changes")
 
     return run
 
 
-def _committed(table: DataFrame, committed) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(v).cast("int").alias("v"), F.lit(a).alias("a")) for v, a in committed])
-    return table.where(F.array_contains(pairs, F.struct(F.col("_version").cast("int").alias("v"), F.col("_attempt").cast("string").alias("a"))))
+def current_rows(base: DataFrame, folder: str, key: str, columns, extra_columns) -> DataFrame:
+    """The table after all edits applied so far."""
+    spark = base.sparkSession
+    changes = spark.read.parquet(f"{folder}/changes")
+    newest = changes.groupBy(key).agg(F.max_by("rows", "batch").alias("rows"))
+    no_edits = spark.read.parquet(f"{folder}/edits").limit(0)
+    untouched = apply_edits(base.join(changes.select(key).distinct(), key, "left_anti"), no_edits, key, columns, extra_columns).result
+    return untouched.unionByName(newest.select(F.inline("rows")))
 
 
-def latest(spark: SparkSession, folder: str, table: str = "target") -> DataFrame:
-    """The current rows: per bucket, those of its latest committed version."""
-    committed = _Markers(spark, folder).committed()
-    t = _committed(spark.read.parquet(f"{folder}/{table}"), committed)
-    newest = t.groupBy("_bucket").agg(F.max("_version").alias("_version"))
-    return t.join(newest, ["_bucket", "_version"], "left_semi").drop("_bucket", "_version", "_attempt")
+def rejected_edits(base: DataFrame, folder: str, key: str) -> DataFrame:
+    """Edits that can't be applied, with the reason."""
+    edits = base.sparkSession.read.parquet(f"{folder}/edits")
+    return classify_edits(base, edits, key).where(F.col("reason").isNotNull()).select("edit_id", key, "reason")
 
 
-def start_upserts(stream: DataFrame, folder: str, checkpoint: str, key: str, columns, extra_columns, buckets: int):
-    spark = stream.sparkSession
-    return stream.writeStream.foreachBatch(upsert_batch(spark, folder, key, columns, extra_columns, buckets)).option(
-        "checkpointLocation", checkpoint
-    )
+def start_upserts(stream: DataFrame, base: DataFrame, folder: str, checkpoint: str, key: str, columns, extra_columns):
+    return stream.writeStream.foreachBatch(upsert_batch(base, folder, key, columns, extra_columns)).option("checkpointLocation", checkpoint)

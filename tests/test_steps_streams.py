@@ -119,25 +119,24 @@ def test_clean_chain_audit(spark):
     assert audit[8]["rows_after"] == steps.clean_contacts_chain(spark, base).count()
 
 
-def test_replayed_edit_batch_changes_nothing(spark, tmp_path):
-    from tablewash.streaming.edits import latest, prepare_target, upsert_batch
-
-    # Made-up contacts and edits: a save, then a conflicting edit in a later batch.
-    base = spark.createDataFrame([(1, "a"), (2, "b")], "row_id long, name string")
-    folder = str(tmp_path / "edits")
-    prepare_target(base, folder, "row_id", ["name"], ["region"], 4)
-    run = upsert_batch(spark, folder, "row_id", ["name"], ["region"], 4)
+def test_edit_batches_replays_and_removals(spark, tmp_path):
+    from tablewash.streaming.edits import current_rows, rejected_edits, upsert_batch
+
+    # Made-up contacts and edits: a save, the removal of a key's only row, then a conflicting edit.
+    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "row_id long, name string")
+    args = (base, str(tmp_path / "edits"), "row_id", ["name"], ["region"])
+    run = upsert_batch(*args)
     schema = "edit_id long, row_id long, action string, cell_values array<struct<field:string,new_value:string>>, edited_at timestamp_ntz, editor string"
-    first = spark.createDataFrame([(10, 1, "save", [("name", "A")], None, "x")], schema)
+    rows = lambda: {(r["row_id"], r["origin"]): r["name"] for r in current_rows(*args).collect()}
+    first = spark.createDataFrame([(10, 1, "save", [("name", "A")], None, "x"), (12, 3, "remove", None, None, "x")], schema)
     run(first, 0)
     run(first, 0)
-    rows = {(r["row_id"], r["origin"]): r["name"] for r in latest(spark, folder).collect()}
-    assert rows == {(1, "edited"): "A", (2, "kept"): "b"}
-    second = spark.createDataFrame([(11, 1, "remove", None, None, "y")], schema)
-    run(second, 1)
-    rows = {(r["row_id"], r["origin"]): r["name"] for r in latest(spark, folder).collect()}
-    assert rows == {(1, "kept"): "a", (2, "kept"): "b"}
-    assert {r["reason"] for r in latest(spark, folder, "rejected").collect()} == {"conflict"}
+    assert current_rows(*args).count() == 2 and rows() == {(1, "edited"): "A", (2, "kept"): "b"}
+    run(spark.createDataFrame([(11, 1, "remove", None, None, "y")], schema), 1)
+    assert rows() == {(1, "kept"): "a", (2, "kept"): "b"}
+    assert {r["reason"] for r in rejected_edits(args[0], args[1], "row_id").collect()} == {"conflict"}
+    entries = spark.read.parquet(args[1] + "/changes")
+    assert {r["row_id"] for r in entries.where("batch = 1").collect()} == {1}
 
 
 def test_save_many_keeps_step_order(spark, tmp_path):

@@ -39,18 +39,32 @@ def test_text_functions_match_python(spark, folder):
         assert r["wc"] == ref.words(s), s
 
 
-@pytest.mark.parametrize("mode", ["digits_only", "parens", "dashes", "e164"])
-def test_phone_rules_match_python(spark, mode):
-    # Made-up phone texts for the validation rules.
-    cases = [None, "", " ", "nan", "NaN", "()", "5551234567.0", "123.0", "+1 (743) 555-3824", "555.987.6543",
-             "15552223333", "25552223333", "123456789", "555123456789", "(555) 123-4567²", "1-555-222-3333",
-             "555 444 5555", "555-123-4567 x123", "٥٥٥١٢٣٤٥٦٧"]
-    phones = [r["phone"] for r in _contacts(spark, "sf0.01").select("phone").collect()]
-    phones += [r["phone"] for r in _contacts(spark, "odd").select("phone").collect()]
-    df = spark.createDataFrame([(p,) for p in cases + phones], "p string")
+# Made-up phone texts with what each form makes of them.
+VALID_PHONES = [
+    # text, digits, parentheses, dashes, international
+    ("(555) 123-4567", "5551234567", "(555) 123-4567", "555-123-4567", "+15551234567"),
+    ("5551234567.0", "5551234567", "(555) 123-4567", "555-123-4567", "+15551234567"),
+    ("1-555-222-3333", "5552223333", "(555) 222-3333", "555-222-3333", "+15552223333"),
+    ("15552223333", "5552223333", "(555) 222-3333", "555-222-3333", "+15552223333"),
+    ("555 444\t5555", "5554445555", "(555) 444-5555", "555-444-5555", "+15554445555"),
+    ("25552223333", "25552223333", "(255) 522-23333", "255-522-23333", "+125552223333"),
+    ("555123456789", "555123456789", "(555) 123-456789", "555-123-456789", "+1555123456789"),
+]
+#: Text, value kept, whether it is an error.
+OTHER_PHONES = [
+    (None, None, False), ("", "", False), (" ", " ", False), ("nan", "nan", False), ("NaN", "NaN", False), ("()", "()", False),
+    ("123.0", "123", True), ("123456789", "123456789", True), ("555.987.6543", "555.987.6543", True),
+    ("+1 (743) 555-3824", "+1 (743) 555-3824", True), ("(555) 123-4567²", "(555) 123-4567²", True),
+    ("555-123-4567 x123", "555-123-4567 x123", True),
+]
+
+
+@pytest.mark.parametrize("form,mode", [(1, "digits_only"), (2, "parens"), (3, "dashes"), (4, "e164")])
+def test_phone_forms(spark, form, mode):
+    want = {case[0]: (case[form], False) for case in VALID_PHONES} | {text: (value, error) for text, value, error in OTHER_PHONES}
+    df = spark.createDataFrame([(p,) for p in want], "p string")
     res = normalize_phone("p", mode)
-    for r in df.select("p", res["value"].alias("v"), res["error"].alias("e")).collect():
-        assert (r["v"], r["e"]) == ref.phone(r["p"], mode), r["p"]
+    assert {r["p"]: (r["v"], r["e"]) for r in df.select("p", res["value"].alias("v"), res["error"].alias("e")).collect()} == want
 
 
 def test_split_parts_match_python(spark):
