@@ -90,10 +90,11 @@ def plan_masks(together: np.ndarray, n: int, distance: int) -> list[int]:
     """Bits that two fingerprints must share, one mask for each kind of bucket.
 
     Two fingerprints within ``distance`` bits agree under at least one mask."""
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)  # without fingerprints every plan would cost nothing
+    share = np.diag(together) / n
     agree = share**2 + (1 - share) ** 2
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    related = np.abs(together / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread)
+    related = np.abs(together / n - np.outer(share, share)) / np.outer(spread, spread)
     best: tuple[float, list[int]] = (np.inf, [])
     for parts in range(2, distance + 2):
         free, groups = set(range(64)), []

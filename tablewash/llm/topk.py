@@ -158,7 +158,7 @@ def top_products(df: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
     packed = "own_ids binary, own binary, floors binary, query_id array<long>, id array<long>, score array<long>"
     fields = ["own_ids", "own", "floors", "ids", "vectors", "reach"]
     queries = queries.select(F.col("ids").alias("own_ids"), F.col("vectors").alias("own"), F.lit(b"").alias("floors"))
-    longest = queries.withColumn("number", F.lit(0)).join(blocks, "number").select(fields)
+    longest = queries.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(0)))).join(blocks, "number").select(fields)
     first = kept(longest.mapInArrow(search, packed), "first-block")
     found, last = first, names.agg(F.max("number")).first()[0]
     if last:
