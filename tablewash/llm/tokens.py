@@ -36,7 +36,7 @@ RUN = 1 << 18
 #: How byte-level tokenizers write a space.
 SPACE = "\u0120"
 #: Words and pieces of words whose ids a worker remembers at most.
-MAX_WORDS, MAX_PIECES = 500_000, 300_000
+MAX_WORDS, MAX_PIECES = 1_200_000, 800_000
 PACKED = "shard int, part int, ids array<long>, lengths array<long>, words binary, offsets array<long>"
 
 
@@ -83,11 +83,12 @@ class Encoder:
         if self.by_word and rest:
             found = list(map(self.words.get, rest))
             if None in found:
-                if len(self.words) >= MAX_WORDS or len(self.pieces) >= MAX_PIECES:
-                    self.words.clear()
+                if len(self.pieces) >= MAX_PIECES:
                     self.pieces.clear()
-                    found = [None]
-                missing = {w for w, ids in zip(rest, found, strict=False) if ids is None} if len(found) == len(rest) else set(rest)
+                missing = {w for w, ids in zip(rest, found, strict=True) if ids is None}
+                if len(self.words) >= MAX_WORDS:
+                    self.words.clear()
+                    missing = set(rest)
                 found = list(map(self.words.get, rest)) if self._learn(list(missing)) else []
             if found:
                 return self._whole(first) + b"".join(found)
