@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 128
+BLOCK = 256
 #: Values per word and their width in bits, by selector.
 LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20), (2, 30), (1, 60))
 ESCAPE = 15
@@ -21,18 +21,18 @@ _COUNTS, _WIDTHS = np.array(LAYOUTS).T
 _TINY = 3
 
 
-def _select(bits: np.ndarray, block: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each block the selector that takes the most values from ``at`` on."""
+def _select(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The selector that takes the most values from each place in ``at`` on."""
 
-    def first(which: slice, rows: np.ndarray) -> np.ndarray:
-        widest = np.maximum.accumulate(bits[block[rows, None], at[rows, None] + np.arange(_COUNTS[which][0])], axis=1)
-        fits = widest[:, _COUNTS[which] - 1] <= _WIDTHS[which]
+    def first(which: slice, places: np.ndarray) -> np.ndarray:
+        widest = np.maximum.accumulate(bits.take(places[:, None] + np.arange(_COUNTS[which][0])), axis=1)
+        fits = widest.take(_COUNTS[which] - 1, axis=1) <= _WIDTHS[which]
         return np.where(fits.any(1), fits.argmax(1) + which.start, ESCAPE)
 
-    chosen = first(slice(_TINY, len(LAYOUTS)), np.arange(len(at)))
+    chosen = first(slice(_TINY, len(LAYOUTS)), at)
     tiny = np.flatnonzero(chosen == _TINY)
     if len(tiny):
-        better = first(slice(0, _TINY), tiny)
+        better = first(slice(0, _TINY), at[tiny])
         chosen[tiny] = np.where(better == ESCAPE, _TINY, better)
     return chosen
 
@@ -42,38 +42,41 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(values)
     if n == 0:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
-    values = values.astype(np.uint64)
     blocks = -(-n // BLOCK)
-    ends = np.minimum(np.arange(1, blocks + 1) * BLOCK, n)
-    # Bits of each value, a row for each block; zeros behind it let its last word have room to spare.
-    bits = np.zeros((blocks, BLOCK + LAYOUTS[0][0]), np.uint8)
-    bits[:, :BLOCK].flat[:n] = np.frexp(values.astype(np.float64))[1]
+    # A row for each block; zeros behind it let its last word have room to spare.
+    row = BLOCK + LAYOUTS[0][0]
+    padded = np.zeros((blocks, row), np.uint64)
+    padded[:, :BLOCK] = np.append(values.astype(np.uint64), np.zeros(blocks * BLOCK - n, np.uint64)).reshape(blocks, BLOCK)
+    padded = padded.ravel()
+    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
     counts = np.array([c for c, _ in LAYOUTS] + [0, 1])
     # All blocks step from word to word together.
     starts, selectors, owners = [], [], []
-    block, at = np.arange(blocks), np.zeros(blocks, np.int64)
+    block = np.arange(blocks)
+    at, ends = block * row, block * row + np.minimum(BLOCK, n - block * BLOCK)
     while len(at):
-        chosen = _select(bits, block, at)
-        starts.append(block * BLOCK + at)
+        chosen = _select(bits, at)
+        starts.append(at)
         selectors.append(chosen)
         owners.append(block)
         at = at + counts[chosen]
-        going = block * BLOCK + at < ends[block]
+        going = at < ends[block]
         at, block = at[going], block[going]
     start, selector, owner = map(np.concatenate, (starts, selectors, owners))
     order = np.argsort(start, kind="stable")
     start, selector, owner = start[order], selector[order], owner[order]
-    place = np.arange(len(start)) + np.cumsum(selector == ESCAPE) - (selector == ESCAPE)
-    words = np.zeros(len(start) + int((selector == ESCAPE).sum()), np.uint64)
-    words[place] = selector.astype(np.uint64) << np.uint64(60)
+    escaped = selector == ESCAPE
+    place = np.arange(len(start)) + np.cumsum(escaped) - escaped
+    words = np.zeros(len(start) + int(escaped.sum()), np.uint64)
     for s, (count, width) in enumerate(LAYOUTS):
         mine = np.flatnonzero(selector == s)
-        for k in range(count):
-            source = start[mine] + k
-            inside = source < ends[owner[mine]]
-            words[place[mine[inside]]] |= values[source[inside]] << np.uint64(k * width)
-    escaped = selector == ESCAPE
-    words[place[escaped] + 1] = values[start[escaped]]
+        if len(mine):
+            source, packed = start[mine], np.full(len(mine), s << 60, np.uint64)
+            for k in range(count):
+                packed |= padded.take(source + k) << np.uint64(k * width)
+            words[place[mine]] = packed
+    words[place[escaped]] = np.uint64(ESCAPE << 60)
+    words[place[escaped] + 1] = padded[start[escaped]]
     return words, place[np.flatnonzero(np.diff(owner, prepend=-1))]
 
 

@@ -7,7 +7,7 @@ holds a run of whole documents:
 * ``shard``, ``part``: the run's place; runs in this order give all ids
 * ``ids``, ``lengths``: the documents and their numbers of token ids, the end id included
 * ``words``: the packed 64-bit words, little-endian
-* ``offsets``: where each block of 128 ids begins in ``words``
+* ``offsets``: where each block of 256 ids begins in ``words``
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ RUN = 1 << 18
 #: How byte-level tokenizers write a space.
 SPACE = "\u0120"
 #: Words and pieces of words whose ids a worker remembers at most.
-MAX_WORDS, MAX_PIECES = 1_200_000, 800_000
+MAX_WORDS, MAX_PIECES = 1_500_000, 1_000_000
 PACKED = "shard int, part int, ids array<long>, lengths array<long>, words binary, offsets array<long>"
 
 
