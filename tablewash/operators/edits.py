@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import strip_ws
+from tablewash.workspace import checkpoint_root
 
 ACTIONS = ("save", "skip", "remove", "insert")
 
@@ -42,10 +43,15 @@ def last_wins(cell_values: Column) -> Column:
 
 
 def classify_edits(table: DataFrame, edits: DataFrame, key: str = "row_id") -> DataFrame:
-    """Distinct edits with ``act`` (normalised action) and ``reason`` (null = accepted)."""
+    """Distinct edits with ``act`` (normalised action) and ``reason`` (null = accepted).
+
+    The result is checkpointed: it is as small as the edits, and every output of an edit job
+    starts from it. Of the table, only keys that an edit names are looked at."""
+    checkpoint_root(table.sparkSession)
     distinct = edits.dropDuplicates()
     act = F.lower(strip_ws("action"))
-    keys = table.select(F.col(key).alias("_k"), F.lit(True).alias("_known")).dropDuplicates(["_k"])
+    named = edits.select(F.col(key).alias("_k")).distinct()
+    keys = table.select(F.col(key).alias("_k")).join(named, "_k", "left_semi").distinct().withColumn("_known", F.lit(True))
     per_key = Window.partitionBy(key)
     tagged = (
         distinct.withColumn("act", act)
@@ -58,7 +64,7 @@ def classify_edits(table: DataFrame, edits: DataFrame, key: str = "row_id") -> D
         .when(F.col("_n") > 1, F.lit("conflict"))
         .when(~F.col("act").isin(*ACTIONS), F.lit("unknown_action"))
     )
-    return tagged.withColumn("reason", reason).drop("_known", "_n")
+    return tagged.withColumn("reason", reason).drop("_known", "_n").checkpoint()
 
 
 class EditResult(NamedTuple):
@@ -76,15 +82,18 @@ def apply_edits(
     extra_columns=(),
     origin_col: str = "origin",
     edit_col: str = "edit_id",
+    classified: DataFrame | None = None,
 ) -> EditResult:
     """Apply accepted edits to ``columns`` (default: all but the key) plus
     ``extra_columns`` (fields the table lacks, '' where not set).
+    ``classified`` is what ``classify_edits`` gave for the same edits, if already at hand.
 
     ``result`` holds one row per surviving or inserted row with ``origin``
     ('kept', 'edited' or 'inserted') and the applied ``edit_id``."""
     columns = [c for c in (columns or table.columns) if c != key]
     extra = [c for c in extra_columns if c not in table.columns]
-    classified = classify_edits(table, edits, key)
+    if classified is None:
+        classified = classify_edits(table, edits, key)
     accepted = classified.where(F.col("reason").isNull()).select(
         F.col(key).alias("_ek"), F.col("edit_id").alias("_eid"), F.col("act").alias("_act"),
         F.coalesce(F.col("cell_values"), F.array()).alias("_cv"),
@@ -115,28 +124,28 @@ def apply_edits(
     return EditResult(result, removed, rejected, inserts)
 
 
-def edit_report(table: DataFrame, edits: DataFrame, key: str = "row_id") -> DataFrame:
+def edit_report(table: DataFrame, edits: DataFrame, key: str = "row_id", classified: DataFrame | None = None) -> DataFrame:
     """Cell-level report: every really changed cell of a save (null read as ''),
     every (field, value) of an insert (old value null), one row per removal."""
-    classified = classify_edits(table, edits, key).where(F.col("reason").isNull())
+    if classified is None:
+        classified = classify_edits(table, edits, key)
+    classified = classified.where(F.col("reason").isNull())
     cells = F.create_map(*[x for c in table.columns for x in (F.lit(c), F.col(c).cast("string"))])
     joined = classified.select(
         "edit_id", key, "act", last_wins(F.coalesce(F.col("cell_values"), F.array())).alias("_cv")
     ).join(table.select(F.col(key).alias("_k"), cells.alias("_cells")), F.col(key) == F.col("_k")).drop("_k")
-    pairs = joined.where(F.col("act").isin("save", "insert")).select(
-        "edit_id", key, "act", "_cells", F.explode("_cv").alias("_p")
-    )
-    old = F.coalesce(F.try_element_at(F.col("_cells"), F.col("_p.field")), F.lit(""))
-    new = F.col("_p.new_value")
-    saves = pairs.where((F.col("act") == "save") & (old != F.coalesce(new, F.lit("")))).select(
-        "edit_id", key, F.col("act").alias("action"), F.col("_p.field").alias("col_name"), old.alias("old_value"), new.alias("new_value")
-    )
-    inserts = pairs.where(F.col("act") == "insert").select(
-        "edit_id", key, F.col("act").alias("action"), F.col("_p.field").alias("col_name"),
-        F.lit(None).cast("string").alias("old_value"), new.alias("new_value"),
-    )
-    removes = joined.where(F.col("act") == "remove").select(
-        "edit_id", key, F.col("act").alias("action"), F.lit("").alias("col_name"),
-        F.lit(None).cast("string").alias("old_value"), F.lit(None).cast("string").alias("new_value"),
+    act, nothing = F.col("act"), F.lit(None).cast("string")
+
+    def entry(field, old, new):
+        return F.struct(field.alias("col_name"), old.alias("old_value"), new.alias("new_value"))
+
+    def before(field):
+        return F.coalesce(F.try_element_at("_cells", field), F.lit(""))
+
+    changed = F.filter("_cv", lambda x: before(x["field"]) != F.coalesce(x["new_value"], F.lit("")))
+    entries = (
+        F.when(act == "save", F.transform(changed, lambda x: entry(x["field"], before(x["field"]), x["new_value"])))
+        .when(act == "insert", F.transform("_cv", lambda x: entry(x["field"], nothing, x["new_value"])))
+        .when(act == "remove", F.array(entry(F.lit(""), nothing, nothing)))
     )
-    return saves.unionByName(inserts).unionByName(removes)
+    return joined.select("edit_id", key, act.alias("action"), F.inline(entries))

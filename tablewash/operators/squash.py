@@ -48,7 +48,8 @@ def _present(v: Column) -> Column:
     return v.isNotNull() & (v != "")
 
 
-def _prepare(df: DataFrame, keys, order_by: str, null_keys: str, never_merge: Column | None):
+def with_apart(df: DataFrame, keys, order_by: str = "row_id", null_keys: str = "keep", never_merge: Column | None = None) -> DataFrame:
+    """``df`` with ``_apart``: null, or the order key of a row that is never merged."""
     if null_keys not in ("keep", "drop"):
         raise ValueError("null_keys must be 'keep' or 'drop'")
     any_null = F.lit(False)
@@ -85,12 +86,25 @@ def squash(
     if bad:
         raise ValueError(f"key and order columns take no strategy: {bad}")
     cols = [c for c, s in strategies.items() if s.kind != "remove"]
-    base = _prepare(df, keys, order_by, null_keys, never_merge)
+    base = with_apart(df, keys, order_by, null_keys, never_merge)
     group = keys + ["_apart"]
     if not cols:
         sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col), F.min(order_by).alias(order_by))
         return sizes.select(order_by, *keys, count_col)
 
+    if all(strategies[c].kind in ("first", "last") for c in cols):
+        return _first_last(base, keys, group, {c: strategies[c].kind for c in cols}, order_by, count_col)
+
+    return merge_values(count_values(base, keys, strategies, order_by), keys, strategies, order_by, count_col)
+
+
+def count_values(base: DataFrame, keys, strategies: dict, order_by: str = "row_id") -> DataFrame:
+    """Per group, column and value: how many rows hold it, and its first and last order key.
+
+    Counts of parts of a table can be merged, so this also runs on a stream. ``base`` has the
+    column ``_apart``: null, or a value of its own for each row that stays unmerged."""
+    cols = [c for c, s in strategies.items() if s.kind != "remove"]
+    group = [*keys, "_apart"]
     entries = F.explode(
         F.array(*[F.struct(F.lit(i).alias("c"), F.col(c).cast("string").alias("v")) for i, c in enumerate(cols)])
     )
@@ -102,10 +116,15 @@ def squash(
     if repeat_cols:
         # Concatenation with repeats needs every position of a value.
         stage1_aggs.append(
-            F.collect_list(F.when(F.col("_c").isin(repeat_cols), F.col("_o"))).alias("_all")
+            F.collect_list(F.when(F.col("_c").isin(repeat_cols) & _present(F.col("_v")), F.col("_o"))).alias("_all")
         )
-    counted = long.groupBy(*group, "_c", "_v").agg(*stage1_aggs)
+    return long.groupBy(*group, "_c", "_v").agg(*stage1_aggs)
+
 
+def merge_values(counted: DataFrame, keys, strategies: dict, order_by: str = "row_id", count_col: str = "n_rows") -> DataFrame:
+    """One row per group from the result of ``count_values``."""
+    cols = [c for c, s in strategies.items() if s.kind != "remove"]
+    group = [*keys, "_apart"]
     aggs = [
         # every row has exactly one entry for column 0, so its counts add up to the group size
         F.sum(F.when(F.col("_c") == 0, F.col("_n"))).alias(count_col),
@@ -145,6 +164,21 @@ def squash(
     return merged_groups.select(*select)
 
 
+def _first_last(base: DataFrame, keys, group, kinds: dict, order_by: str, count_col: str) -> DataFrame:
+    """``squash`` for first and last values only: one aggregation that compares order keys."""
+    def side(kind):
+        return F.struct(F.col(order_by).alias("o"), *[F.col(c).cast("string").alias(c) for c, k in kinds.items() if k == kind])
+
+    merged = base.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(side("first")).alias("_first"), F.max(side("last")).alias("_last")
+    )
+    values = {c: F.col(f"_{kind}")[c] for c, kind in kinds.items()}
+    return merged.select(
+        F.col("_first.o").alias(order_by), *keys, F.col("_n").alias(count_col),
+        *[F.when(F.col("_n") > 1, F.coalesce(v, F.lit(""))).otherwise(v).alias(c) for c, v in values.items()],
+    )
+
+
 def group_sizes(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame:
     """Per key group (no null key): its size and first order value."""
     keys = list(keys)

@@ -50,7 +50,7 @@ def edit_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows edited (a save that changes a cell), added, removed; edits rejected."""
     table, edits = _inputs(spark, base_dir)
     classified = classify_edits(table, edits)
-    report = edit_report(table, edits)
+    report = edit_report(table, edits, classified=classified)
     edited = report.where(F.col("action") == "save").agg(F.count_distinct("edit_id")).scalar()
     counts = classified.agg(
         F.count_if(F.col("reason").isNull() & (F.col("act") == "insert")).alias("added"),

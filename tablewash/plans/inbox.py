@@ -7,8 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablewash.functions.currency import round_2dp
+from tablewash.functions.phones import normalize_phone
+from tablewash.functions.text import strip_ws, title_case
 from tablewash.sources import csv_text
-from tablewash.sources.tables import read_table
+from tablewash.sources.steps import StepStore
+from tablewash.sources.tables import read_table, table_path
+from tablewash.streaming.ingest import cells_of, ingest_rows, quarantine_of, skipped_of
 from tablewash.workspace import spread, work_dir
 
 FILE_KEYS = ("file_id", "folder", "file_name")
@@ -55,40 +60,66 @@ class Ingest(NamedTuple):
     skipped: DataFrame
 
 
-def ingest_files(files: DataFrame, out_dir: str | None = None) -> Ingest:
+def ingest_files(files: DataFrame) -> Ingest:
     """Parse every readable CSV file into the long cell table.
 
     Long records go to ``quarantine`` (file_id, row_no, values) and files that are
-    not parsed to ``skipped`` (with the reason). With ``out_dir`` the three tables
-    are written there (cells first, as the first step table, with ``row_no`` as the
-    persisted order key) and read back."""
-    parsed = csv_text.parsed_files(files, keep=("file_id",))
-    cells = csv_text.record_cells(csv_text.kept_records(parsed), keep=("file_id",))
-    quarantine = (
-        parsed.select("file_id", "columns", F.explode(F.filter("records", lambda x: x["is_long"])).alias("_r"))
-        .select("file_id", "_r.row_no", "columns", "_r.values")
-    )
-    skipped = files.select("file_id", "folder", "file_name", csv_text.file_status(files).alias("reason")).where(
-        F.col("reason") != "ok"
-    )
-    if out_dir is None:
-        return Ingest(cells, quarantine, skipped)
-    spark = files.sparkSession
-    out = out_dir.rstrip("/")
-    cells.write.mode("errorifexists").parquet(f"{out}/cells")
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    skipped.write.mode("errorifexists").parquet(f"{out}/skipped")
-    return Ingest(
-        spark.read.parquet(f"{out}/cells"),
-        spark.read.parquet(f"{out}/quarantine"),
-        spark.read.parquet(f"{out}/skipped"),
-    )
+    not parsed to ``skipped`` (with the reason)."""
+    table = ingest_rows(files)
+    return Ingest(cells_of(table), quarantine_of(table), skipped_of(table))
 
 
 def ingest_csv_folder(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The long cell table of the inbox, written as a step table and read back."""
-    result = ingest_files(inbox(spark, base_dir), work_dir(spark, "ingest"))
-    return result.cells
+    """The inbox as the first step of a new session; returns its cells.
+
+    Cells, long records and skipped files are kinds of rows of one table, so each file is
+    parsed once. ``file_id``, ``row_no`` and ``col_pos`` keep the order."""
+    rows = ingest_rows(inbox(spark, base_dir))
+    store = StepStore.create(rows, work_dir(spark, "sessions"), "Inbox", table_path(base_dir, "csv_files"), "csv_files")
+    return cells_of(store.current())
+
+
+#: Output column: lower-cased header names that mean it.
+CONTACT_HEADERS = {
+    "name": ("name", "full name"), "phone": ("phone", "mobile"), "amount": ("amount", "total"),
+    "city": ("city", "town"), "email": ("email",),
+}
+
+
+def contact_records(records: DataFrame) -> DataFrame:
+    """Records of files with differing headers as contacts: per column the leftmost cell that isn't null."""
+    cells = F.transform("columns", lambda name, i: F.struct(F.lower(name).alias("name"), csv_text.na_to_null(F.get("values", i)).alias("value")))
+
+    def leftmost(names):
+        return F.get(F.filter("_cells", lambda c: c["name"].isin(*names) & c["value"].isNotNull()), F.lit(0))["value"]
+
+    staged = records.select("file_id", "row_no", cells.alias("_cells"))
+    return staged.select("file_id", "row_no", *[leftmost(names).alias(c) for c, names in CONTACT_HEADERS.items()])
+
+
+def consolidate_inbox_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All inbox files as one clean contact table without copies, for import into a contact list.
+
+    A session keeps the parsed files (long records included), the files left out with the
+    reason, and the clean table as its second step."""
+    files = inbox(spark, base_dir)
+    parsed = csv_text.parse_records(files)
+    store = StepStore.create(parsed, work_dir(spark, "sessions"), "Inbox Contacts", table_path(base_dir, "csv_files"), "csv_files")
+    records = store.current()
+    status = csv_text.file_status(files)
+    store.write_sides({
+        "long_records": records.where("is_long").select("file_id", "row_no", "values"),
+        "skipped_files": files.where(status != "ok").select("file_id", "folder", "file_name", status.alias("reason")),
+    })
+    contact = contact_records(records.where("not is_long"))
+    clean = {
+        "name": title_case(strip_ws("name")), "phone": normalize_phone("phone", "dashes")["value"], "amount": round_2dp("amount"),
+        "city": title_case(strip_ws("city")), "email": F.lower(strip_ws("email")),
+    }
+    clean = contact.select("file_id", "row_no", *[F.nullif(e, F.lit("")).alias(c) for c, e in clean.items()])
+    first = F.min(F.struct("file_id", "row_no")).alias("_first")
+    merged = clean.dropna("all", subset=list(CONTACT_HEADERS)).groupBy(*CONTACT_HEADERS).agg(first, F.count(F.lit(1)).alias("n_copies"))
+    return store.save(merged.select("_first.file_id", "_first.row_no", *CONTACT_HEADERS, "n_copies"), "Consolidate")
 
 
 def _file_order(files: DataFrame) -> DataFrame:

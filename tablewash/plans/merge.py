@@ -108,10 +108,11 @@ def squash_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge on (company, city) in both null-key modes, told apart by ``mode``."""
     df = contacts(spark, base_dir).select("row_id", "company", "city", "name")
     keys = ["company", "city"]
-    keep = squash(df, keys, {"name": "majority"}, null_keys="keep").withColumn("mode", F.lit("keep"))
-    drop = squash(df, keys, {"name": "majority"}, null_keys="drop").withColumn("mode", F.lit("drop"))
-    cols = ["mode", "row_id", "company", "city", "n_rows", "name"]
-    return keep.select(*cols).unionByName(drop.select(*cols))
+    merged = squash(df, keys, {"name": "majority"}, null_keys="keep")
+    # Dropping null keys gives the same groups without those rows, so one merge serves both modes.
+    whole = F.col("company").isNotNull() & F.col("city").isNotNull()
+    modes = F.when(whole, F.array(F.lit("keep"), F.lit("drop"))).otherwise(F.array(F.lit("keep")))
+    return merged.select(F.explode(modes).alias("mode"), "row_id", "company", "city", "n_rows", "name")
 
 
 def duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ and changed cells come from ``observe`` on the step's own write: no extra scan.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tablewash.functions.currency import round_2dp
 from tablewash.functions.phones import normalize_phone
 from tablewash.functions.text import normalize_text_expr, strip_ws
 from tablewash.operators.dedup import remove_duplicates
-from tablewash.operators.edits import apply_edits, edit_report
+from tablewash.operators.edits import apply_edits, classify_edits, edit_report
 from tablewash.operators.predicates import Condition, Or, describe
 from tablewash.operators.rows import remove_rows
 from tablewash.operators.squash import Strategy, squash, squash_originals, squash_report
@@ -69,65 +71,101 @@ def _save_observed(store: StepStore, out: DataFrame, obs: Observation, label: st
     return store.save(out, label, details, lambda: metrics(obs.get))
 
 
+#: Rewrites of one column by the name under which a session records them.
+REWRITES = {
+    "strip": strip_ws,
+    "title": lambda c: normalize_text_expr(c, "title"),
+    "lowercase": lambda c: F.lower(c),
+    "phone_dashes": lambda c: normalize_phone(c, "dashes")["value"],
+    "round_2dp": round_2dp,
+}
+
+#: The usual cleaning: each step's label and parameters.
+CLEANING = [
+    ("Normalize Cols Strip", {"rewrite": "strip", "columns": ["name", "city", "company", "email"]}),
+    ("Normalize Cols Title", {"rewrite": "title", "columns": ["city"]}),
+    ("Normalize Cols Lowercase", {"rewrite": "lowercase", "columns": ["email"]}),
+    ("Normalize Phones Dashes", {"rewrite": "phone_dashes", "columns": ["phone"]}),
+    ("Normalize Currency Round 2dp", {"rewrite": "round_2dp", "columns": ["amount"]}),
+    ("Remove Rows", {"remove_where": ["email", "equals", ""]}),
+    ("Remove Duplicates", {"ignoring": PROVENANCE}),
+]
+
+
+def run_steps(store: StepStore, steps, key: str = "row_id") -> None:
+    """Save one step per (label, parameters) on top of the session's current one.
+
+    Columns that the table lacks are skipped. Each log entry holds the parameters as JSON, so
+    ``recorded_steps`` can read them back for another table."""
+    df, rewrites = store.current(), []
+
+    def details(parameters):
+        return {"parameters": json.dumps(parameters)}
+
+    def save_rewrites():
+        # Row-local rewrites compose, so their tables can be written side by side.
+        return store.save_many([rewrites.pop(0) for _ in list(rewrites)]) if rewrites else store.current()
+
+    for label, parameters in steps:
+        if "rewrite" in parameters:
+            change = REWRITES[parameters["rewrite"]]
+            df, metrics = _rewrite(df, {c: change(c) for c in parameters["columns"] if c in df.columns}, label)
+            rewrites.append((df, label, details(parameters), metrics))
+            continue
+        df = save_rewrites()
+        rows, kept, removed = F.count(F.lit(1)).alias("rows"), Observation("kept"), Observation("removed")
+        if "remove_where" in parameters:
+            column, operator, value = parameters["remove_where"]
+            if column not in df.columns:
+                continue
+            split = remove_rows(df, Condition(column, operator, value))
+            store.write_side(split.removed.observe(removed, rows), "removed_rows")
+            counts = lambda m, removed=removed: (m["rows"] + removed.get["rows"], m["rows"])
+            out = split.kept
+        else:
+            before = df.count()
+            counts = lambda m, before=before: (before, m["rows"])
+            out = remove_duplicates(df, exclude=[key, *parameters["ignoring"]], order_by=key)
+
+        def metrics(m, counts=counts):
+            before, after = counts(m)
+            return {"rows_before": before, "rows_after": after, "rows_removed": before - after}
+
+        df = _save_observed(store, out.observe(kept, rows), kept, label, details(parameters), metrics)
+    save_rewrites()
+
+
+def recorded_steps(store: StepStore) -> list[tuple[str, dict]]:
+    """The (label, parameters) of a session's steps, from its log: a few rows a session."""
+    recorded = store.audit().where(F.col("details")["parameters"].isNotNull()).orderBy("step", "ts")
+    return [(r["action"], json.loads(r["details"]["parameters"])) for r in recorded.collect()]
+
+
+def cleaned_session(spark: SparkSession, base_dir: str) -> StepStore:
+    """A session that ran the usual cleaning on the contact table."""
+    store = start(spark, base_dir)
+    run_steps(store, CLEANING)
+    return store
+
+
 def clean_contacts_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """The usual cleaning chain over contact_rows, one saved step per transformation:
     strip, title-case city, lower-case email, phones to dashes, amounts to two
     decimals, drop rows without email, drop repeated rows (first kept)."""
-    return _run_chain(spark, base_dir)[1]
+    return cleaned_session(spark, base_dir).current()
 
 
 def clean_chain_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The audit entries the cleaning chain writes: one per step with its action and
     the rows before and after and cells changed or rows removed."""
-    store, _ = _run_chain(spark, base_dir)
     m = F.col("metrics")
-    return store.audit().select(
+    return cleaned_session(spark, base_dir).audit().select(
         "step", "action",
         m["rows_before"].alias("rows_before"), m["rows_after"].alias("rows_after"),
         m["cells_changed"].alias("cells_changed"), m["rows_removed"].alias("rows_removed"),
     )
 
 
-def _run_chain(spark: SparkSession, base_dir: str):
-    store = start(spark, base_dir)
-    df = store.current()
-    strip_cols = ["name", "city", "company", "email"]
-    rewrites = [
-        ({c: strip_ws(c) for c in strip_cols}, "Normalize Cols Strip", {"columns": ", ".join(strip_cols)}),
-        ({"city": normalize_text_expr("city", "title")}, "Normalize Cols Title", {"columns": "city"}),
-        ({"email": F.lower("email")}, "Normalize Cols Lowercase", {"columns": "email"}),
-        ({"phone": normalize_phone("phone", "dashes")["value"]}, "Normalize Phones Dashes", {"columns": "phone"}),
-        ({"amount": round_2dp("amount")}, "Normalize Currency Round 2dp", {"columns": "amount"}),
-    ]
-    # Row-local rewrites: each step composes on the one before, so their tables can
-    # be written side by side from the first step; the log still advances in order.
-    batch = []
-    for exprs, label, details in rewrites:
-        df, metrics = _rewrite(df, exprs, label)
-        batch.append((df, label, details, metrics))
-    df = store.save_many(batch)
-    # Row removal: kept rows become the step, removed rows a side output.
-    condition = Condition("email", "equals", "")
-    split = remove_rows(df, condition)
-    removed_obs = Observation("removed")
-    removed = store.write_side(split.removed.observe(removed_obs, F.count(F.lit(1)).alias("rows")), "removed_rows")
-    kept_obs = Observation("kept")
-    df = _save_observed(
-        store, split.kept.observe(kept_obs, F.count(F.lit(1)).alias("rows")), kept_obs, "Remove Rows",
-        {"condition": describe(condition)},
-        lambda m: {"rows_before": m["rows"] + removed_obs.get["rows"], "rows_after": m["rows"], "rows_removed": removed_obs.get["rows"]},
-    )
-    del removed
-    dedup_obs = Observation("dedup")
-    before = kept_obs.get["rows"]
-    out = remove_duplicates(df, exclude=PROVENANCE, order_by="row_id").observe(dedup_obs, F.count(F.lit(1)).alias("rows"))
-    final = _save_observed(
-        store, out, dedup_obs, "Remove Duplicates", {"excluded": ", ".join(PROVENANCE)},
-        lambda m: {"rows_before": before, "rows_after": m["rows"], "rows_removed": before - m["rows"]},
-    )
-    return store, final
-
-
 REMOVAL = Or(Condition("name", "equals", ""), Condition("status", "equals", "inactive"), Condition("amount", "contains", "-"))
 
 
@@ -190,10 +228,11 @@ def apply_edits_step(spark: SparkSession, base_dir: str) -> DataFrame:
     store = start(spark, base_dir)
     table = store.current()
     edits = read_table(spark, base_dir, "row_edits")
-    result = apply_edits(table, edits, "row_id", EDITED_COLUMNS, NEW_FIELDS)
+    classified = classify_edits(table, edits)
+    result = apply_edits(table, edits, "row_id", EDITED_COLUMNS, NEW_FIELDS, classified=classified)
     removed, rejected = Observation("removed"), Observation("rejected")
     rows = F.count(F.lit(1)).alias("rows")
-    store.write_sides({"removed_rows": result.removed.observe(removed, rows), "rejected_edits": result.rejected.observe(rejected, rows), "edit_report": edit_report(table, edits)})
+    store.write_sides({"removed_rows": result.removed.observe(removed, rows), "rejected_edits": result.rejected.observe(rejected, rows), "edit_report": edit_report(table, edits, classified=classified)})
     obs = Observation("edits")
     out = result.result.observe(
         obs,

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tablewash.sources.csv_text import NA_TOKENS, fix_header, strip_bom
+from tablewash.sources.csv_text import NA_TOKENS, field_count, fix_header, strip_bom
 
-#: Column that takes the first field beyond the header.
-OVERFLOW = "__beyond_header"
+#: Column that takes the text of records with more or fewer fields than the header.
+ODD_RECORD = "__odd_record"
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -73,38 +73,44 @@ def _header_names(spark: SparkSession, path: str, multiline: bool) -> list[str]:
     return list(row["h"]) if row else []
 
 
-def read_csv_table(spark: SparkSession, path: str, na_tokens=None, multiline: bool = True, row_id: str | None = "_row_id") -> DataFrame:
-    """Read one CSV file (or a folder of files sharing a header) as all-text columns
-    under the fixed header names, NA tokens as null.
-
-    Line endings are detected from the first record (LF or CRLF per file); a
-    file mixing both is read by ``csv_text`` parsing instead. With ``row_id`` an
-    order key ``struct(file path, split start, position)`` is
-    attached once at read time: it follows the file order of the rows and should be
-    persisted with the table (later filters then push down again).
+def read_csv_records(spark: SparkSession, path: str, position: str = "_row_id", na_tokens=None, multiline: bool = True) -> tuple[DataFrame, DataFrame]:
+    """One CSV file, or a folder of files sharing a header, as (rows, long records).
 
-    A record with more fields than the header fails the read, as its cells can't be placed."""
+    Rows have the fixed header names as all-text columns, NA tokens as null and null for missing
+    fields. Records with more fields than the header come back apart, as raw text.
+    ``position`` names an order key ``struct(file path, split start, position)``, which follows
+    the file order; it should be saved with the table (later filters then push down again).
+    Line endings are detected from the first record; a file mixing both is read by ``csv_text``."""
     names = _header_names(spark, path, multiline)
     if not names:
         raise ValueError(f"{path}: no header line")
-    reader = (
-        spark.read.options(**READ_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .option("enforceSchema", "true")
-        .schema(StructType([StructField(n, StringType()) for n in [*names, OVERFLOW]]))
+    reader = spark.read.options(**READ_OPTIONS).options(multiLine=str(multiline).lower(), enforceSchema="true", columnNameOfCorruptRecord=ODD_RECORD)
+    df = reader.schema(StructType([StructField(n, StringType()) for n in [*names, ODD_RECORD]])).csv(path)
+    key = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("pos"),
     )
-    too_long = F.raise_error(F.concat(F.lit(f"{path}: more than {len(names)} fields in a record, the next is "), F.col(OVERFLOW)))
-    df = reader.csv(path).where(F.when(F.col(OVERFLOW).isNotNull(), too_long.cast("boolean")).otherwise(F.lit(True)))
     tokens = NA_TOKENS if na_tokens is None else na_tokens
-    cols = [F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in names]
-    if row_id:
-        key = F.struct(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("pos"),
-        )
-        return df.select(key.alias(row_id), *cols)
-    return df.select(*cols)
+    cells = [F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c) for c in names]
+    # Spark marks records of another length than the header; only longer ones can't be placed.
+    record = F.rtrim(F.col(ODD_RECORD), F.lit("\r\n"))
+    # The condition names a column as well, since Spark refuses to read the odd records' text alone.
+    odd = F.col(ODD_RECORD).isNotNull() | F.col(f"`{names[0]}`").isNull()
+    is_long = F.coalesce(F.when(odd, field_count(record) > len(names)), F.lit(False))
+    return df.where(~is_long).select(key.alias(position), *cells), df.where(is_long).select(key.alias(position), record.alias("record"))
+
+
+def read_csv_table(spark: SparkSession, path: str, na_tokens=None, multiline: bool = True, row_id: str | None = "_row_id") -> DataFrame:
+    """The rows of ``read_csv_records``; without ``row_id`` they have no order key.
+
+    A record with more fields than the header fails the read, as its cells can't be placed."""
+    position = row_id or "_row_id"
+    rows, long_records = read_csv_records(spark, path, position, na_tokens, multiline)
+    first = long_records.first()
+    if first:
+        raise ValueError(f"{path}: more fields than the header in the record {first['record'][:200]!r}")
+    return rows if row_id else rows.drop(position)
 
 
 def check_csv_path(spark: SparkSession, path: str) -> None:

@@ -117,11 +117,18 @@ def parsed_files(files: DataFrame, keep=("file_id",), content: str = "content",
     return with_header.select(*keep, "columns", flagged.alias("records"))
 
 
+def each_record(parsed: DataFrame, keep=("file_id",)) -> DataFrame:
+    """One row per record of ``parsed_files``, with the record as ``_r``.
+
+    The outer form of explode keeps Spark from first testing whether ``records`` is empty,
+    for which it would parse each file again, and its header once a record."""
+    return parsed.select(*keep, "columns", F.explode_outer("records").alias("_r")).where("_r is not null")
+
+
 def parse_records(files: DataFrame, keep=("file_id",), content: str = "content", name: str = "file_name") -> DataFrame:
     """One row per data record of every parsable file:
     ``keep…, columns (fixed header), row_no, values (array), is_long``."""
-    p = parsed_files(files, keep, content, name)
-    rows = p.select(*keep, "columns", F.explode("records").alias("_r"))
+    rows = each_record(parsed_files(files, keep, content, name), keep)
     return rows.select(*keep, "columns", "_r.row_no", "_r.values", "_r.is_long")
 
 
@@ -131,20 +138,3 @@ def kept_records(parsed: DataFrame, keep=("file_id",)) -> DataFrame:
     kept = F.filter("records", lambda x: ~x["is_long"])
     rows = parsed.select(*keep, "columns", F.posexplode(kept).alias("_k", "_r"))
     return rows.select(*keep, "columns", (F.col("_k") + 1).cast("bigint").alias("kept_no"), "_r.row_no", "_r.values")
-
-
-def record_cells(recs: DataFrame, keep=("file_id",)) -> DataFrame:
-    """Long cell table from kept (not long) records: one row per record and header column.
-
-    ``recs`` holds records with ``columns`` and ``values`` (and ``is_long`` when
-    long records are present)."""
-    kept = recs.where(~F.col("is_long")) if "is_long" in recs.columns else recs
-    pairs = F.arrays_zip(F.col("columns").alias("n"), F.transform("columns", lambda x, i: F.get(F.col("values"), i)).alias("v"))
-    cells = kept.select(*keep, "row_no", F.posexplode(pairs).alias("_p", "_c"))
-    return cells.select(
-        *keep,
-        "row_no",
-        (F.col("_p") + 1).cast("int").alias("col_pos"),
-        F.col("_c.n").alias("col_name"),
-        na_to_null(F.col("_c.v")).alias("cell_value"),
-    )

@@ -5,8 +5,8 @@ A session folder holds one Parquet table per step (``01_original_<name>``,
 and an append-only audit table (time, step, action, details, metrics).
 Every step is written before the manifest that points to it, so a reader never
 sees a manifest naming a step that does not exist yet. Jumping back deletes only
-step tables this store wrote in the same run; older ones leave the history but
-stay on storage. Files go through Hadoop's FileSystem, so the folder may
+step tables written in the same run, also through a reopened session; older ones
+leave the history but stay on storage. Files go through Hadoop's FileSystem, so the folder may
 live on any storage the cluster can reach.
 """
 
@@ -37,19 +37,8 @@ AUDIT_SCHEMA = T.StructType(
 )
 
 
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-
-
-def step_partitions(df: DataFrame) -> int:
-    """Enough partitions for every core, and about 256 MB each for large tables
-    (from the optimizer's size estimate, no job)."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    return max(cores, -(-size // TARGET_PARTITION_BYTES))
+#: Step tables written since this process started; only these are ever deleted.
+_MADE: set[str] = set()
 
 
 def slug(label: str) -> str:
@@ -107,7 +96,6 @@ class StepStore:
         self.folder = folder.rstrip("/")
         self.manifest = manifest
         self._fs = _FS(spark)
-        self._written: set[str] = set()
 
     # -- creation and reopening -------------------------------------------------
     @classmethod
@@ -118,14 +106,11 @@ class StepStore:
         session_name: str,
         original_path: str,
         original_name: str | None = None,
-        order_by: str | None = "row_id",
-        partitions: int | None = None,
     ) -> "StepStore":
         """Start a session: step 1 is a copy of ``df`` named ``01_original_<name>``.
 
-        With ``order_by``, step 1 is written range-partitioned and sorted by the
-        order key: the row order is persisted physically, later steps read in
-        parallel, and filters on the key skip whole files."""
+        Rows keep their order through the table's own order key (``row_id``, or the
+        position that the CSV reader attaches), so copying needs no shuffle."""
         spark = df.sparkSession
         stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S_%f")
         folder = f"{parent.rstrip('/')}/{slug(session_name)}_{stamp}"
@@ -145,11 +130,8 @@ class StepStore:
         }
         store = cls(spark, folder, manifest)
         store._fs.mkdirs(folder)
-        if order_by and order_by in df.columns:
-            n = partitions or step_partitions(df)
-            df = df.repartitionByRange(n, order_by).sortWithinPartitions(order_by)
         df.write.mode("errorifexists").parquet(store.path(first))
-        store._written.add(first)
+        _MADE.add(store.path(first))
         store._write_manifest()
         store.log("Session started", {"session": session_name, "loaded": original_name})
         return store
@@ -205,7 +187,12 @@ class StepStore:
             # a step of this number left by an earlier run after a jump back
             name += "_"
         df.write.mode("errorifexists").parquet(self.path(name))
-        self._written.add(name)
+        self._advance(name, label, details, metrics)
+        return self.current()
+
+    def _advance(self, name: str, label: str, details: dict | None, metrics) -> None:
+        """Make the written table ``name`` the current step, then log it."""
+        _MADE.add(self.path(name))
         self.manifest["step"] = self.step + 1
         self.manifest["current_file"] = name
         self.manifest["history"] = list(self.manifest["history"]) + [name]
@@ -213,13 +200,12 @@ class StepStore:
         self._write_manifest()
         values = metrics() if callable(metrics) else metrics
         self.log(label, details or {}, values or {})
-        return self.current()
 
     def save_many(self, steps, max_parallel: int = 4) -> DataFrame:
         """Save consecutive steps ``[(df, label, details, metrics), ...]`` whose
         DataFrames are already composed one on the other. Their tables are written
-        concurrently (independent Spark jobs); then the manifest and the log advance
-        one step at a time, in order, each naming a table that already exists.
+        concurrently (independent Spark jobs); the manifest and the log advance in
+        order, each as soon as its table and all earlier ones are written.
         Returns the last step read back."""
         from concurrent.futures import ThreadPoolExecutor
 
@@ -231,17 +217,9 @@ class StepStore:
             planned.append((df, name, label, details, metrics))
         with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(planned)))) as pool:
             futures = [pool.submit(df.write.mode("errorifexists").parquet, self.path(name)) for df, name, *_ in planned]
-            for f in futures:
-                f.result()
-        for _, name, label, details, metrics in planned:
-            self._written.add(name)
-            self.manifest["step"] = self.step + 1
-            self.manifest["current_file"] = name
-            self.manifest["history"] = list(self.manifest["history"]) + [name]
-            self.manifest["updated_at"] = time.time()
-            self._write_manifest()
-            values = metrics() if callable(metrics) else metrics
-            self.log(label, details or {}, values or {})
+            for future, (_, name, label, details, metrics) in zip(futures, planned, strict=True):
+                future.result()
+                self._advance(name, label, details, metrics)
         return self.current()
 
     def write_side(self, df: DataFrame, name: str) -> DataFrame:
@@ -272,11 +250,12 @@ class StepStore:
         self.manifest["current_file"] = hist[index]
         self.manifest["updated_at"] = time.time()
         self._write_manifest()
-        deleted = [n for n in later if n in self._written]
+        deleted = [n for n in later if self.path(n) in _MADE]
         for name in deleted:
             self._fs.delete(self.path(name))
-            self._written.discard(name)
-        self.log("Jump Back", {"to": hist[index], "deleted": ", ".join(deleted), "dropped": ", ".join(later)})
+            _MADE.discard(self.path(name))
+        details = {"to": hist[index], "deleted": ", ".join(deleted), "dropped": ", ".join(later)}
+        self.log("Jump Back", details, {"steps_deleted": len(deleted), "steps_dropped": len(later)})
 
     # -- manifest and audit ---------------------------------------------------
     def _write_manifest(self) -> None:

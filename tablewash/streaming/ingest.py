@@ -20,7 +20,7 @@ _ROW = "struct<kind:string,row_no:bigint,col_pos:int,col_name:string,cell_value:
 def ingest_rows(files: DataFrame) -> DataFrame:
     """The long ingest table of a set of listed files (batch or stream)."""
     parsed = csv_text.parsed_files(files, keep=("file_id",))
-    recs = parsed.select("file_id", "columns", F.explode("records").alias("_r"))
+    recs = csv_text.each_record(parsed)
     r = F.col("_r")
     long_row = F.array(F.struct(
         F.lit("long").alias("kind"), r["row_no"].alias("row_no"), F.lit(None).cast("int").alias("col_pos"),

@@ -28,7 +28,7 @@ def test_header_is_the_first_record(spark, tmp_path):
 def test_long_record_fails(spark, tmp_path):
     path = tmp_path / "b.csv"
     path.write_text("a,b\n1,2\n1,2,3\n")
-    with pytest.raises(Exception, match="more than 2 fields"):
+    with pytest.raises(Exception, match="more fields than the header"):
         read_csv_table(spark, str(path)).select("b").collect()
 
 

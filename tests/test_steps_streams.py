@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from tablewash.plans import edits, inbox, steps, streams
 from tablewash.sources.csv_files import read_csv, write_csv
+from tablewash.sources import steps as step_tables
 from tablewash.sources.steps import StepStore
 from tablewash.streaming.clean import clean_contacts
 
@@ -158,15 +159,16 @@ def test_write_sides(spark, tmp_path):
     assert os.path.isdir(os.path.join(store.folder, "01_removed_rows"))
 
 
-def test_jump_back_after_reopen_keeps_earlier_runs_files(spark, tmp_path):
+def test_jump_back_after_reopening_deletes_only_tables_of_this_run(spark, tmp_path):
     df = spark.createDataFrame([(1, "a")], "row_id long, v string")
     store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
     store.save(df, "Two")
     store.save(df, "Three")
+    # As if step 2 had been written by an earlier run.
+    step_tables._MADE.discard(store.path("02_two"))
     reopened = StepStore.open(spark, store.folder)
     reopened.jump_to(0)
     assert reopened.step == 1 and reopened.history() == []
-    # step tables written by another run stay on storage; only the history is cut
-    assert os.path.isdir(os.path.join(store.folder, "02_two")) and os.path.isdir(os.path.join(store.folder, "03_three"))
+    assert os.path.isdir(os.path.join(store.folder, "02_two")) and not os.path.exists(os.path.join(store.folder, "03_three"))
     with pytest.raises(ValueError):
         reopened.jump_to(0)
