@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -35,8 +36,8 @@ END_ID = 0
 RUN = 1 << 18
 #: How byte-level tokenizers write a space.
 SPACE = "\u0120"
-#: Words and pieces of words whose ids a worker remembers at most.
-MAX_WORDS, MAX_PIECES = 1_200_000, 800_000
+#: Words whose ids a worker remembers at most.
+MAX_WORDS = 1_500_000
 PACKED = "shard int, part int, ids array<long>, lengths array<long>, words binary, offsets array<long>"
 
 
@@ -58,23 +59,20 @@ class Encoder:
             and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
             and not any(" " in t or not t for t in self.added)
         )
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> bool:
         """Remember the ids of ``words`` behind a space each; false if one can't stand alone."""
-        if any(not w or w[0].isspace() or any(t in w for t in self.added) for w in words):
+        text = " " + " ".join(words)
+        if re.search(r" (\s|$)", text) or any(t in text for t in self.added):
             return False
-        out: list[list[bytes]] = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(" " + " ".join(words)):
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = self.pieces[piece] = array("I", [t.id for t in self.tokenizer.model.tokenize(piece)]).tobytes()
-            if piece[0] == SPACE:
-                out.append([ids])
-            else:
-                out[-1].append(ids)
-        self.words.update(zip(words, map(b"".join, out), strict=True))
+        # The words hold no other spaces, so each begins at a token that opens with one.
+        raw = self._whole(text)
+        starts = (np.flatnonzero(self.opens[np.frombuffer(raw, "<u4")]) * 4).tolist()
+        self.words.update(zip(words, (raw[i:j] for i, j in zip(starts, [*starts[1:], len(raw)], strict=True)), strict=True))
         return True
 
     def encode(self, text: str) -> bytes:
@@ -83,19 +81,19 @@ class Encoder:
         if self.by_word and rest:
             found = list(map(self.words.get, rest))
             if None in found:
-                if len(self.pieces) >= MAX_PIECES:
-                    self.pieces.clear()
-                missing = {w for w, ids in zip(rest, found, strict=True) if ids is None}
+                gaps = [i for i, ids in enumerate(found) if ids is None]
                 if len(self.words) >= MAX_WORDS:
                     self.words.clear()
-                    missing = set(rest)
-                found = list(map(self.words.get, rest)) if self._learn(list(missing)) else []
-            if found:
-                return self._whole(first) + b"".join(found)
+                if not self._learn(list({rest[i] for i in gaps})):
+                    return self._whole(text)
+                for i in gaps:
+                    found[i] = self.words[rest[i]]
+            return self._whole(first) + b"".join(found)
         return self._whole(text)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() if text else b""
+        # The fast form leaves out the offsets, which nothing here needs.
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes() if text else b""
 
 
 @lru_cache(1)
