@@ -24,13 +24,3 @@ def standardise_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Names one character apart: probable typing errors to settle before merging by name."""
     return one_edit_pairs(contacts(spark, base_dir), "name")
-
-
-NEAR_DUPLICATE_NAMES_SQL = """
-with n as (
-  select regexp_replace(lower(trim(name, e' \\t\\n\\r\\u00a0')), '\\s+', ' ', 'g') as n, count(*) as c from contact_rows
-  where name is not null group by 1)
-select a.n as name_a, b.n as name_b, a.c as rows_a, b.c as rows_b
-from n a join n b on a.n < b.n and abs(length(a.n) - length(b.n)) <= 1
-where a.n <> '' and b.n <> '' and levenshtein(a.n, b.n) = 1
-"""
