@@ -4,8 +4,10 @@
 and long hexadecimal strings. Other long strings of letters and digits are judged by
 Shannon entropy: a window slides over the string, symbol counts are updated by the one
 symbol that enters and the one that leaves, and the most random window counts. Each
-character class has its own alphabet and threshold. Strings on the allow list (UUIDs,
-placeholders, counting sequences) are never reported by entropy.
+character class has its own threshold, which 98 of 100 random windows of its alphabet
+reach at least. Long words and names reach those of small alphabets too, but are told by
+their letter pairs. Strings on the allow list (UUIDs, placeholders, counting sequences)
+are never reported by entropy.
 
 All of it is Spark expressions in one pass over the rows, without a shuffle.
 """
@@ -27,13 +29,27 @@ HEX = r"[0-9a-f]{32,}"
 LEAST_ASSIGNED = 8
 
 WINDOW = 20
-#: A whole string of at least one window that holds a digit.
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/_=-]{{{WINDOW}}})(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]++"
-#: Character class: (pattern of the whole string, alphabet, least entropy of a window in bits).
+#: A whole string of at least one window.
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}+"
+ALPHABET = string.ascii_letters + string.digits + "+/_=-"
+HEX_ONLY = r"^[0-9a-fA-F]+$"
+#: Character class: (pattern of the whole string, least entropy of a window in bits). The first that fits counts.
 CLASSES = {
-    "hex": (r"^[0-9a-fA-F]+$", "0123456789abcdef", 3.1),
-    "base64": (r"", string.ascii_letters + string.digits + "+/_=-", 3.95),
+    "hex": (HEX_ONLY, 2.85),
+    "letters of one case": (r"^(?:[a-z]+|[A-Z]+)$", 3.2),
+    "one case and digits": (r"^(?:[a-z0-9]+|[A-Z0-9]+)$", 3.35),
+    "letters": (r"^[A-Za-z]+$", 3.55),
+    "base64": (r"", 3.6),
 }
+#: Strings with a digit count as random from here on, whatever their letters.
+SURELY_RANDOM = 3.95
+#: Letter pairs that make up most of English, German, French and Spanish words, and a fifth of random ones.
+WORD_PAIRS = (
+    "ab|ac|ad|ag|ai|al|am|an|ap|ar|as|at|au|av|be|bl|ca|ce|ch|ci|ck|co|ct|de|di|do|ea|eb|ec|ed|ee|eg|ei|el|em|en|er|es|et|eu|ex|"
+    "fa|fi|fo|ft|ge|gh|gr|ha|he|hi|ho|ht|ia|ic|id|ie|ig|il|im|in|io|ir|is|it|iv|ka|ke|la|ld|le|li|ll|lo|ly|ma|me|mi|mo|mp|na|nc|nd|ne|ng|ni|no|ns|nt|"
+    "od|of|ol|om|on|op|or|os|ot|ou|pa|pe|pl|po|pr|qu|ra|re|ri|ro|rs|rt|sa|sc|se|sh|si|so|sp|ss|st|su|ta|te|th|ti|tl|to|tr|ts|tu|ty|"
+    "uc|ue|ui|um|un|ur|us|ut|ux|ve|vi|ze|zu"
+)
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|xxxx",
@@ -79,15 +95,26 @@ def window_entropy(text: Column, alphabet: str, window: int = WINDOW) -> Column:
     return F.aggregate(steps, start, slide, lambda s: F.lit(math.log2(window)) - s["least"] / window)
 
 
+def reads_like_words(text: Column) -> Column:
+    """Whether over half of the letter pairs are common ones, with one to spare for short texts."""
+    lower = F.lower(text)
+    return F.regexp_count(lower, F.lit(f"(?={WORD_PAIRS})")) >= F.regexp_count(lower, F.lit("(?=[a-z]{2})")) / 2 + 1
+
+
 def looks_random(text: Column) -> Column:
-    """Not on the allow list, and over the threshold of its character class."""
-    hex_form, hex_alphabet, hex_bits = CLASSES["hex"]
-    _, alphabet, bits = CLASSES["base64"]
+    """Not on the allow list, over the threshold of its character class, and not made of words."""
     allowed = F.lit(False)
     for pattern in ALLOWED:
         allowed = allowed | text.rlike(pattern)
-    by_class = F.when(text.rlike(hex_form), window_entropy(F.lower(text), hex_alphabet) >= hex_bits).otherwise(window_entropy(text, alphabet) >= bits)
-    return F.when(allowed, F.lit(False)).otherwise(by_class)
+    is_hex = text.rlike(HEX_ONLY)
+    least = F.lit(None).cast("double")
+    for pattern, bits in reversed(CLASSES.values()):
+        least = F.when(text.rlike(pattern), F.lit(bits)).otherwise(least)
+    # Words with a digit need the entropy that no word reaches, words without one are never random.
+    wordy = F.when(text.rlike("[0-9]"), F.lit(SURELY_RANDOM))
+    needed = F.when(~is_hex & reads_like_words(text), wordy).otherwise(least)
+    entropy = window_entropy(F.when(is_hex, F.lower(text)).otherwise(text), ALPHABET)
+    return F.when(allowed | needed.isNull(), F.lit(False)).otherwise(entropy >= needed)
 
 
 def find_secrets(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
