@@ -29,8 +29,18 @@ RULES = (
     ("example.com", "/de/", "block"),
     ("org", "/fr/", "allow"),
 )
-#: Words that put a host on the list when one stands between its dots and hyphens.
-LISTED_WORDS = ("casino", "bets", "pills", "poker", "loans", "xxx", "porn", "viagra", "replica", "jackpot")
+#: Words that put a host on the list when one stands between its dots and hyphens, by category.
+LISTED_WORDS = {
+    "advertising and tracking": ("ad", "ads", "adclick", "adserver", "adservice", "adtech", "adtracker", "advertising", "doubleclick", "google-analytics", "popads", "popunder", "telemetry", "web-tracker"),
+    "spam": ("spam", "spammer", "backlinks", "link-farm", "linkfarm", "free-followers"),
+    "adult": ("adult", "xxx", "porn", "porno", "camgirls", "escorts", "hentai", "nudes", "sexcams"),
+    "gambling": ("casino", "casinos", "bets", "betting", "gambling", "jackpot", "poker", "roulette", "slots", "sportsbook"),
+    "pharmacy": ("pills", "cialis", "levitra", "viagra", "meds", "canadian-pharmacy", "cheap-pharmacy", "online-pharmacy"),
+    "loans": ("loans", "payday", "fast-cash", "quick-cash", "quick-loan"),
+    "counterfeits": ("replica", "replicas"),
+}
+#: Names of honest hosts that hold such a word.
+HONEST_NAMES = ("adult-care", "adult-education", "adult-learning", "adult-literacy", "anti-spam", "stop-spam")
 
 BITS_PER_KEY, HASHES = 8, 5
 #: Hosts in one cascade. Its levels take about two bytes a host, 100 MB at most.
@@ -146,14 +156,31 @@ def _passes(words: np.ndarray, level: int):
     return passes
 
 
-def judge_urls(df: DataFrame, listed: Column, rules: Sequence[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+def junk_name(host: Column) -> Column:
+    """Whether a word of ``LISTED_WORDS`` stands in the host's name."""
+    words = "|".join(word for category in LISTED_WORDS.values() for word in category)
+    return F.regexp_replace(host, "|".join(HONEST_NAMES), "_").rlike(rf"(^|[.-])({words})([.-]|$)")
+
+
+def _on_list(hosts: DataFrame, block_list: DataFrame) -> DataFrame:
+    """``hosts`` (key) with ``listed``: whether the table holds the host or a domain above it."""
+    labels = F.split("key", r"\.")
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    entries = block_list.select(F.translate("host", _UPPER, _LOWER).alias("domain")).where(F.col("domain") != "")
+    hits = hosts.select("key", F.explode(domains).alias("domain")).join(entries, "domain", "left_semi").select("key").distinct()
+    return hosts.join(hits.withColumn("listed", F.lit(True)), "key", "left")
+
+
+def judge_urls(df: DataFrame, listed: Column | DataFrame, rules: Sequence[tuple[str, str, str]] = RULES, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """(id, host, path, rule, verdict) per row: the longest rule decides, else the block list.
 
-    ``listed`` is a condition on the column ``key``, a host, that says whether the list has it. URLs
-    that are null or have no ``://`` have an empty host, which no rule fits; it is listed only if
+    ``listed`` is a table of blocked hosts (column ``host``), which covers their subdomains, or a
+    condition on the column ``key``, a host, that says whether the list has it. URLs that are null or have no ``://`` have an empty host, which no rule fits; it is listed only if
     ``listed`` says so. Repeated rows stay repeated."""
     pages = df.select(F.col(id_col), host_of(F.col(url_col)).alias("host"), path_of(F.col(url_col)).alias("path"))
-    hosts = pages.select(F.col("host").alias("key")).distinct().withColumn("listed", F.coalesce(listed, F.lit(False)))
+    hosts = pages.select(F.col("host").alias("key")).distinct()
+    hosts = _on_list(hosts, listed) if isinstance(listed, DataFrame) else hosts.withColumn("listed", listed)
+    hosts = hosts.withColumn("listed", F.coalesce("listed", F.lit(False)))
     marked = HostFilter(hosts).mark(pages.withColumn("match", matching_rule(F.col("host"), F.col("path"))), F.col("host"), "listed")
     verdict = F.coalesce(F.col("match.verdict"), F.when(F.col("listed"), "block").otherwise("allow"))
     return marked.select(id_col, "host", "path", F.col("match.rule").alias("rule"), verdict.alias("verdict"))
@@ -161,5 +188,4 @@ def judge_urls(df: DataFrame, listed: Column, rules: Sequence[tuple[str, str, st
 
 def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each page may be used, by its URL: host, path, the rule that fits and the verdict."""
-    spam = F.col("key").rlike(r"(^|[.-])(" + "|".join(LISTED_WORDS) + r")([.-]|$)")
-    return judge_urls(read_table(spark, base_dir, "pages"), spam)
+    return judge_urls(read_table(spark, base_dir, "pages"), junk_name(F.col("key")))
