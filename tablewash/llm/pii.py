@@ -28,6 +28,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: A word with a digit in it, six or more characters long.
 CODE = r"(?<![A-Za-z0-9-])(?=[A-Za-z-]*[0-9])[A-Za-z0-9-]{6,}+"
+_PIECE = r"(?=[A-Za-z-]*[0-9])[A-Za-z0-9-]++"
+#: Words with digits joined by single spaces, dots, slashes or brackets; a bank's four letters may stand between them.
+GROUP = rf"(?:\((?=[A-Za-z0-9-]++\)[\x20./]?[A-Za-z-]*[0-9])|(?<![A-Za-z0-9-])){_PIECE}(?:\)?[\x20./]?\(?(?:[A-Z]{{4}}\x20)?{_PIECE})*+"
+#: Characters of a group that can be one identifier; the longest account numbers take 42 in fours.
+GROUP_SIZES = (6, 42)
 
 CONTEXT = 60
 ROUNDS = 3
@@ -52,6 +57,21 @@ def _pattern(before: Column) -> Column:
     return F.regexp_extract(F.lower(before), r"(\S+\s+\S+)\s*$", 1)
 
 
+def _unknown(groups: Column, known: Column) -> Column:
+    """Candidates: whole groups, or the single words of those too long or partly known."""
+    fits = lambda g: ~F.exists(known, lambda t: (t["start"] < g["end"]) & (g["start"] < t["end"])) & (F.length(g["hit"]) <= GROUP_SIZES[1])
+
+    def words(group: Column) -> Column:
+        inside = locate(group["hit"], matches(group["hit"], CODE), CODE, CONTEXT)
+        return F.transform(inside, lambda s: F.struct(
+            (group["start"] + s["start"]).alias("start"), (group["start"] + s["end"]).alias("end"), s["hit"].alias("hit"),
+            F.right(F.concat(group["before"], F.left(group["hit"], s["start"])), F.lit(CONTEXT)).alias("before"),
+        ))
+
+    whole = F.filter(groups, lambda g: fits(g) & (F.length(g["hit"]) >= GROUP_SIZES[0]))
+    return F.concat(whole, clear_of(F.flatten(F.transform(F.filter(groups, lambda g: ~fits(g)), words)), known))
+
+
 def _discovered(found: DataFrame) -> DataFrame | None:
     """Unknown strings that good patterns introduce: (row_no, start, end, text), or None if there are none."""
     mentions = found.select("row_no", F.explode("mentions").alias("m")).select("row_no", "m.*")
@@ -89,9 +109,9 @@ def find_identifiers(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         matches(body, IP).alias("ip"),
         matches(body, CARD).alias("card"),
         F.when(body.contains("+"), matches(body, PHONE)).otherwise(none).alias("phone"),
-        matches(body, CODE).alias("code"),
+        matches(body, GROUP).alias("group"),
     )
-    at = {kind: locate(body, F.col(kind), pattern, CONTEXT) for kind, pattern in (("email", EMAIL), ("ip", IP), ("card", CARD), ("phone", PHONE), ("code", CODE))}
+    at = {kind: locate(body, F.col(kind), pattern, CONTEXT) for kind, pattern in (("email", EMAIL), ("ip", IP), ("card", CARD), ("phone", PHONE), ("group", GROUP))}
     size = lambda s: F.length(_digits(s))
     found = found.select(
         id_col,
@@ -99,7 +119,7 @@ def find_identifiers(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.filter(at["ip"], lambda s: s["hit"].rlike(IP_IN_RANGE)).alias("ip"),
         F.filter(at["card"], lambda s: F.when(size(s).between(14, 19), passes_luhn(_digits(s))).otherwise(F.lit(False))).alias("card"),
         F.filter(at["phone"], lambda s: size(s).between(10, 15)).alias("phone"),
-        at["code"].alias("code"),
+        at["group"].alias("group"),
     )
     kinds = ("email", "ip", "card", "phone")
     mention = lambda spans, seed: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["hit"].alias("hit"), _pattern(s["before"]).alias("pattern"), F.lit(seed).alias("seed")))
@@ -108,7 +128,7 @@ def find_identifiers(df: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.monotonically_increasing_id().alias("row_no"),
         F.col(id_col).alias("row_id"),
         F.concat(*[labelled(F.col(kind), kind, i) for i, kind in enumerate(kinds)]).alias("base"),
-        F.concat(mention(known, True), mention(clear_of(F.col("code"), known), False)).alias("mentions"),
+        F.concat(mention(known, True), mention(_unknown(F.col("group"), known), False)).alias("mentions"),
     )
     found = kept(found, "identifiers")
     more = _discovered(found)
