@@ -50,7 +50,7 @@ def step_name(step: int, label: str) -> str:
     return f"{step:02d}_{slug(label)}"
 
 
-class _FS:
+class Files:
     """Small file operations through the JVM's Hadoop FileSystem."""
 
     def __init__(self, spark: SparkSession):
@@ -95,7 +95,7 @@ class StepStore:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.manifest = manifest
-        self._fs = _FS(spark)
+        self._fs = Files(spark)
 
     # -- creation and reopening -------------------------------------------------
     @classmethod
@@ -139,7 +139,7 @@ class StepStore:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "StepStore":
         """Resume a session; raises ``ValueError`` with the reason when it cannot."""
-        fs = _FS(spark)
+        fs = Files(spark)
         path = f"{folder.rstrip('/')}/{MANIFEST}"
         if not fs.exists(path):
             raise ValueError("missing_manifest")

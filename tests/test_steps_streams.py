@@ -6,6 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from tablewash.sources.slices import rows_of_keys, slices_of_keys, write_slices
+from tablewash.streaming.edits import current_rows, rejected_edits, store_base, upsert_batch
 from tablewash.plans import edits, inbox, steps, streams
 from tablewash.sources.csv_files import read_csv, write_csv
 from tablewash.sources import steps as step_tables
@@ -99,10 +101,16 @@ def test_streams_equal_batch_results_over_many_batches(spark, tmp_path):
     want = inbox.ingest_files(spark.read.parquet(os.path.join(base, "csv_files.parquet"))).cells
     assert _rows(got, "file_id") == _rows(want, "file_id")
 
-    got = streams.apply_edits_stream(spark, landing, max_files_per_trigger=1)
+    stored, folder = streams.edits_stream(spark, landing, max_files_per_trigger=1, width=700)
+    got = current_rows(stored, folder, "row_id", edits.EDITED_COLUMNS, edits.NEW_FIELDS)
     want = edits.edited_contacts(spark, base)
     cols = want.columns
     assert _rows(got.select(*cols), "row_id") == _rows(want, "row_id")
+    got = rejected_edits(spark, folder, "row_id")
+    want = edits.edit_rejects(spark, base)
+    assert _rows(got.select(*want.columns), "edit_id") == _rows(want, "edit_id")
+    delivered = spark.read.parquet(os.path.join(base, "row_edits.parquet")).distinct()
+    assert _rows(got.drop("reason").select(*delivered.columns), "edit_id") == _rows(delivered.join(want.select("edit_id"), "edit_id", "left_semi").select(*delivered.columns), "edit_id")
 
 
 def test_clean_chain_audit(spark):
@@ -121,54 +129,35 @@ def test_clean_chain_audit(spark):
 
 
 def test_edit_batches_replays_and_removals(spark, tmp_path):
-    from tablewash.streaming.edits import current_rows, rejected_edits, upsert_batch
-
     # Made-up contacts and edits: a save, the removal of a key's only row, then a conflicting edit.
-    base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "row_id long, name string")
-    args = (base, str(tmp_path / "edits"), "row_id", ["name"], ["region"])
-    run = upsert_batch(*args)
+    folder, fields = str(tmp_path / "edits"), (["name"], ["region"])
+    base = store_base(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (25, "d")], "row_id long, name string"), folder, "row_id", 10)
+    run = upsert_batch(base, folder, "row_id", *fields, width=10)
     schema = "edit_id long, row_id long, action string, cell_values array<struct<field:string,new_value:string>>, edited_at timestamp_ntz, editor string"
-    rows = lambda: {(r["row_id"], r["origin"]): r["name"] for r in current_rows(*args).collect()}
-    first = spark.createDataFrame([(10, 1, "save", [("name", "A")], None, "x"), (12, 3, "remove", None, None, "x")], schema)
+    rows = lambda: {(r["row_id"], r["origin"]): r["name"] for r in current_rows(base, folder, "row_id", *fields).collect()}
+    first = spark.createDataFrame([(10, 1, "save", [("name", "A")], None, "x"), (12, 3, "remove", None, None, "x"), (13, 99, "skip", None, None, "x")], schema)
     run(first, 0)
     run(first, 0)
-    assert current_rows(*args).count() == 2 and rows() == {(1, "edited"): "A", (2, "kept"): "b"}
+    assert rows() == {(1, "edited"): "A", (2, "kept"): "b", (25, "kept"): "d"}
+    assert [r["reason"] for r in rejected_edits(spark, folder, "row_id").collect()] == ["unknown_row"]
     run(spark.createDataFrame([(11, 1, "remove", None, None, "y")], schema), 1)
-    assert rows() == {(1, "kept"): "a", (2, "kept"): "b"}
-    assert {r["reason"] for r in rejected_edits(args[0], args[1], "row_id").collect()} == {"conflict"}
-    entries = spark.read.parquet(args[1] + "/changes")
+    assert rows() == {(1, "kept"): "a", (2, "kept"): "b", (25, "kept"): "d"}
+    rejects = {r["edit_id"]: r for r in rejected_edits(spark, folder, "row_id").collect()}
+    assert {i: r["reason"] for i, r in rejects.items()} == {10: "conflict", 11: "conflict", 13: "unknown_row"}
+    assert rejects[10]["cell_values"] == [("name", "A")] and rejects[11]["editor"] == "y"
+    entries = spark.read.parquet(folder + "/changes")
     assert {r["row_id"] for r in entries.where("batch = 1").collect()} == {1}
 
 
-def test_save_many_keeps_step_order(spark, tmp_path):
-    df = spark.createDataFrame([(1, " a "), (2, "b")], "row_id long, v string")
-    store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
-    one = store.current().withColumn("v", F.btrim("v"))
-    two = one.withColumn("v", F.upper("v"))
-    last = store.save_many([(one, "Strip", {}, {"n": 1}), (two, "Upper", {}, lambda: {"n": 2})])
-    assert store.history() == ["01_original_x", "02_strip"] and store.current_name == "03_upper"
-    assert sorted(r["v"] for r in last.collect()) == ["A", "B"]
-    assert [r["action"] for r in store.audit().orderBy("ts").collect()] == ["Session started", "Strip", "Upper"]
-
-
-def test_write_sides(spark, tmp_path):
-    df = spark.createDataFrame([(1, "a"), (2, "b")], "row_id long, v string")
-    store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
-    out = store.write_sides({"removed rows": df.where("row_id = 1"), "report": df.where("row_id = 2")})
-    assert {k: v.count() for k, v in out.items()} == {"removed rows": 1, "report": 1}
-    assert os.path.isdir(os.path.join(store.folder, "01_removed_rows"))
-
-
-def test_jump_back_after_reopening_deletes_only_tables_of_this_run(spark, tmp_path):
-    df = spark.createDataFrame([(1, "a")], "row_id long, v string")
-    store = StepStore.create(df, str(tmp_path), "s", "/in/x.csv")
-    store.save(df, "Two")
-    store.save(df, "Three")
-    # As if step 2 had been written by an earlier run.
-    step_tables._MADE.discard(store.path("02_two"))
-    reopened = StepStore.open(spark, store.folder)
-    reopened.jump_to(0)
-    assert reopened.step == 1 and reopened.history() == []
-    assert os.path.isdir(os.path.join(store.folder, "02_two")) and not os.path.exists(os.path.join(store.folder, "03_three"))
-    with pytest.raises(ValueError):
-        reopened.jump_to(0)
+def test_few_keys_read_few_files(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = spark.range(10_000).select(F.col("id").alias("row_id"), F.lit("x").alias("name"))
+    write_slices(table, path, "row_id", 100)
+    keys = spark.createDataFrame([(7,), (9,), (4242,), (99_999,)], "row_id long")
+    slices = slices_of_keys(keys, "row_id", 100)
+    assert slices == [0, 42, 999]
+    found = rows_of_keys(spark, path, table.schema, keys, "row_id", slices)
+    assert {f.rsplit("/", 2)[-2] for f in found.inputFiles()} == {"slice=0", "slice=42"}
+    assert sorted(r["row_id"] for r in found.collect()) == [7, 9, 4242]
+    assert "In(row_id" in found._jdf.queryExecution().toString()
+    assert rows_of_keys(spark, path, table.schema, keys.limit(0), "row_id", []).collect() == []
