@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.currency import round_2dp
 from tablewash.functions.phones import normalize_phone
 from tablewash.functions.text import normalize_text_expr, strip_ws
+from tablewash.operators.changes import change_cells
 from tablewash.operators.dedup import remove_duplicates
 from tablewash.operators.edits import apply_edits, classify_edits, edit_report
 from tablewash.operators.predicates import Condition, Or, describe
@@ -245,6 +246,20 @@ def apply_edits_step(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
+def change_addresses(spark: SparkSession, base_dir: str, changes: DataFrame) -> DataFrame:
+    """The contact table with an ordered list of address changes applied, saved as a step.
+
+    ``changes`` has ``place``, ``term`` and ``result``; see ``operators.changes``."""
+    store = start(spark, base_dir)
+    given = Observation("changes")
+    counted = changes.observe(given, F.count(F.lit(1)).alias("rows")).checkpoint()
+    table = store.current()
+    obs = Observation("addresses")
+    changed = change_cells(table.withColumn("_old", F.col("email")), "email", counted)
+    out = changed.observe(obs, F.count_if(~F.col("email").eqNullSafe(F.col("_old"))).alias("changed")).select(*table.columns)
+    return _save_observed(store, out, obs, "Find Replace", {"column": "email"}, lambda m: {"rules": given.get["rows"], "cells_changed": m["changed"]})
+
+
 CHANNELS = [Template({"cell_value": "phone"}), Template({"cell_value": "email"}), Template({"cell_value": "company"})]
 
 
