@@ -113,6 +113,19 @@ def test_streams_equal_batch_results_over_many_batches(spark, tmp_path):
     assert _rows(got.drop("reason").select(*delivered.columns), "edit_id") == _rows(delivered.join(want.select("edit_id"), "edit_id", "left_semi").select(*delivered.columns), "edit_id")
 
 
+def test_new_addresses_are_reported_once(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _split_table(spark, os.path.join(data_root(), "odd"), "contact_rows", landing, "row_id", 5)
+    got = {r["email"]: tuple(r) for r in streams.new_addresses_stream(spark, landing, max_files_per_trigger=1).collect()}
+    want = {}
+    for r in spark.read.parquet(f"{landing}/contact_rows.parquet").orderBy("row_id").collect():
+        address = (r["email"] or "").strip().lower()
+        if address:
+            want.setdefault(address, (r["row_id"], address, r["source_file"], r["name"], r["updated_at"]))
+    assert got == want
+    assert streams.new_addresses_stream(spark, landing).count() == len(want)
+
+
 def test_clean_chain_audit(spark):
     base = os.path.join(data_root(), "sf0.01")
     audit = {r["step"]: r for r in steps.clean_chain_audit(spark, base).collect()}
