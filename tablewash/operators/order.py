@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-_NUMERIC_BUCKETS_DEFAULT = 64
+#: Sampled rows for each range of positions.
+SAMPLED = 64
 
 
 def _sort_columns(order_by) -> list[Column]:
@@ -50,13 +51,18 @@ def _position_by_numeric_key(df: DataFrame, key: str, name: str) -> DataFrame:
         ).drop("_key_d", "_b")
     else:
         tagged = df.withColumn("_bucket", F.lit(0))
+    return _number_in_buckets(tagged, [F.col(key).asc_nulls_last()], name)
+
+
+def _number_in_buckets(tagged: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Positions for rows whose ``_bucket`` follows ``order``: numbered inside it, then shifted by the earlier ones."""
     sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     # The size table has at most len(bounds) + 2 rows: one task is fine here.
     offsets = sizes.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, ["_off"])
-    w = Window.partitionBy("_bucket").orderBy(F.col(key).asc_nulls_last())
+    w = Window.partitionBy("_bucket").orderBy(*order)
     numbered = tagged.withColumn("_rn", F.row_number().over(w))
     return (
         numbered.join(F.broadcast(offsets), "_bucket")
@@ -90,6 +96,35 @@ def _position_by_sort(df: DataFrame, order_by: list[Column], name: str) -> DataF
     )
 
 
+def _before(bound: Column, columns: dict[str, bool]) -> Column:
+    """Whether ``bound`` (a struct of order columns) precedes the row; nulls come last both ways."""
+    test = F.lit(False)
+    for c, ascending in reversed(columns.items()):
+        there, here = bound[c], F.col(c)
+        precedes = F.coalesce(there < here if ascending else there > here, there.isNotNull() & here.isNull())
+        test = precedes | (there.eqNullSafe(here) & test)
+    return test
+
+
+def _position_by_bounds(df: DataFrame, columns: dict[str, bool], name: str) -> DataFrame:
+    """Positions for an order by any columns (name: ascending) that tells all rows apart.
+
+    The bounds come from a sample: the rows with the smallest hashes, the same ones each time.
+    A value that many rows share is cut by the columns after it."""
+    n = _bucket_count(df)
+    order = [F.col(c).asc_nulls_last() if up else F.col(c).desc_nulls_last() for c, up in columns.items()]
+    sample = df.select(*columns).orderBy(F.xxhash64(*columns)).limit(n * SAMPLED)
+    cuts = sample.orderBy(*order).collect()[SAMPLED::SAMPLED] if n > 1 else []
+    bucket = F.lit(0)
+    if cuts:
+        types = {c: df.schema[c].dataType for c in columns}
+        bounds = F.array(*[F.struct(*[F.lit(r[c]).cast(t).alias(c) for c, t in types.items()]) for r in cuts])
+        # Binary search: each step skips its number of bounds if the last of them precedes the row.
+        steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+        bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.coalesce(_before(F.get(bounds, at + step - 1), columns), F.lit(False)) & (at + step <= len(cuts)), at + step).otherwise(at))
+    return _number_in_buckets(df.withColumn("_bucket", bucket), order, name)
+
+
 def with_position(df: DataFrame, order_by, name: str = "pos") -> DataFrame:
     """Add the 1-based position of every row in the total order ``order_by``.
 
@@ -97,6 +132,9 @@ def with_position(df: DataFrame, order_by, name: str = "pos") -> DataFrame:
     in a unique key so the order is total."""
     if isinstance(order_by, str) and isinstance(df.schema[order_by].dataType, NumericType):
         return _position_by_numeric_key(df, order_by, name)
+    names = [order_by] if isinstance(order_by, str) else order_by
+    if all(isinstance(c, str) for c in names):
+        return _position_by_bounds(df, dict.fromkeys(names, True), name)
     return _position_by_sort(df, _sort_columns(order_by), name)
 
 
@@ -111,8 +149,7 @@ def sort_rows(df: DataFrame, column: str, ascending: bool = True, order_by: str
 
 def sorted_positions(df: DataFrame, column: str, ascending: bool = True, order_by: str = "row_id", name: str = "pos") -> DataFrame:
     """Each row with its 1-based place in ``sort_rows`` order."""
-    key = F.col(column).asc_nulls_last() if ascending else F.col(column).desc_nulls_last()
-    return with_position(df, [key, F.col(order_by).asc()], name)
+    return _position_by_bounds(df, {column: ascending, order_by: True}, name)
 
 
 def preview(df: DataFrame, order_by, n: int = 5, name: str = "pos") -> DataFrame:

@@ -126,24 +126,31 @@ def _compile(expr, columns) -> Column:
     raise TypeError(f"not a condition tree node: {expr!r}")
 
 
-def _prefilters(expr, schema) -> list[Column]:
-    """Sound extra conjuncts that let Parquet see a filter: a top-level positive
-    ``equals v``/``contains v`` with v non-empty on a string column implies the raw
-    cell contains v (stripping only shortens the cell)."""
-    if schema is None:
-        return []
-    types = {f.name: f.dataType.typeName() for f in schema.fields}
-    leaves = expr.children if isinstance(expr, And) else (expr,)
-    out = []
-    for leaf in leaves:
-        if (
-            isinstance(leaf, Condition)
-            and leaf.op in ("equals", "contains")
-            and leaf.value
-            and types.get(leaf.column) == "string"
-        ):
-            out.append(F.col(leaf.column).contains(F.lit(leaf.value)))
-    return out
+def _implied(expr, types: dict, negated: bool = False) -> Column | None:
+    """A plain test of raw cells that holds wherever ``expr`` does (or does not, if ``negated``), so that
+    Parquet can skip data; None if there is none.
+
+    A stripped cell that equals or contains v comes from a cell that contains v, and one that
+    isn't empty from a cell that isn't null. An OR needs such a test of every part, an AND of any."""
+    if isinstance(expr, Not):
+        return _implied(expr.child, types, not negated)
+    if isinstance(expr, (And, Or)):
+        tests = [_implied(c, types, negated) for c in expr.children]
+        if isinstance(expr, And) != negated:
+            tests = [t for t in tests if t is not None]
+            return reduce(lambda a, b: a & b, tests) if tests else None
+        return None if any(t is None for t in tests) else reduce(lambda a, b: a | b, tests)
+    if expr.column not in types:
+        return None
+    cell, value = F.col(expr.column), "" if expr.value is None else str(expr.value)
+    op = {"equals": "not_equals", "not_equals": "equals"}.get(expr.op) if negated else expr.op
+    if op in ("equals", "contains") and value:
+        return cell.contains(F.lit(value)) if types[expr.column] == "string" else cell.isNotNull()
+    words = _WORD_COUNT.match(value.strip()) if op == "word_count" else None
+    some_words = words and (words[1] == "gt" and int(words[2]) >= 0 or words[1] == "eq" and int(words[2]) > 0)
+    if op in ("not_empty", "alpha_only") or op == "not_equals" and not value or some_words:
+        return cell.isNotNull()
+    return None
 
 
 def compile_condition(expr, df=None) -> Column:
@@ -156,9 +163,9 @@ def compile_condition(expr, df=None) -> Column:
         return F.lit(True)
     columns = set(df.columns) if df is not None else None
     pred = _compile(norm, columns)
-    for extra in _prefilters(norm, df.schema if df is not None else None):
-        pred = pred & extra
-    return pred
+    implied = _implied(norm, {f.name: f.dataType.typeName() for f in df.schema.fields}) if df is not None else None
+    # A null test is no hindrance: the condition itself is false then.
+    return pred if implied is None else pred & implied
 
 
 def describe(expr) -> str:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.currency import round_2dp
 from tablewash.functions.phones import normalize_phone
 from tablewash.functions.text import strip_ws, title_case
 from tablewash.sources import csv_text
+from tablewash.sources.csv_folder import read_csv_folder
 from tablewash.sources.steps import StepStore
 from tablewash.sources.tables import read_table, table_path
 from tablewash.streaming.ingest import cells_of, ingest_rows, quarantine_of, skipped_of
@@ -253,3 +254,21 @@ def infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
     headers = headers.select("file_id", (F.col("_p") + 1).cast("int").alias("col_pos"), "col_name")
     types = infer_column_types(ingest_files(files).cells)
     return headers.join(types, ["file_id", "col_pos", "col_name"], "left").fillna("double", ["inferred_type"])
+
+
+def join_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of CSV files with differing headers joined into one table, as a step of a session.
+
+    The session starts with the first file; the skipped files are listed beside the joined table."""
+    files, rows, columns = read_csv_folder(spark, folder)
+    joined = files.where("status = 'ok'").orderBy("first_row")
+    first = joined.first()
+    if first is None:
+        raise ValueError(f"{folder}: no CSV file with rows")
+    own = rows.where(F.col("_file") == first["file_name"]).select("_seq", *[F.col(f"`{c}`") for c in first["columns"]])
+    store = StepStore.create(own, work_dir(spark, "sessions"), "Joined CSV Files", f"{folder}/{first['file_name']}")
+    store.write_side(files.where("status <> 'ok'").select("file_name", "status"), "skipped_files")
+    obs = Observation("joined")
+    out = rows.drop("_file").observe(obs, F.count(F.lit(1)).alias("rows"))
+    names = {"first_file": first["file_name"], "columns": ", ".join(columns)}
+    return store.save(out, "Join CSVs", names, lambda: {"files_joined": joined.count(), "total_rows": obs.get["rows"], "total_columns": len(columns)})

@@ -84,6 +84,10 @@ class Files:
     def delete(self, p: str) -> None:
         self._fs(p).delete(self._path(p), True)
 
+    def rename(self, p: str, to: str) -> None:
+        if not self._fs(p).rename(self._path(p), self._path(to)):
+            raise OSError(f"can't rename {p} to {to}")
+
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 

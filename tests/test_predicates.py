@@ -58,3 +58,25 @@ def test_counts_and_search(df):
     found = {r["row_id"]: r["row_num"] for r in search_rows(df, Condition("s", "contains", "a")).collect()}
     assert found == {5: 6, 6: 7, 7: 8, 8: 9, 10: 11}
     assert "AND(" in describe(And(tree, Not(tree)))
+
+
+TREES = {
+    "Or(StringContains(s,x),StringContains(t,a))": Or(Condition("s", "equals", "x"), Condition("t", "contains", "a")),
+    "StringContains(s,act)": Not(Or(Not(Condition("s", "contains", "act")), Condition("t", "word_count", "gt:1"))),
+    "IsNotNull(t)": And(Or(Condition("s", "not_equals", "x"), Condition("t", "equals", "a1")), Not(Condition("t", "equals", ""))),
+    "": Or(Condition("s", "equals", "x"), Not(Condition("t", "contains", "a"))),
+}
+
+
+@pytest.mark.parametrize("pushed", TREES)
+def test_filters_reach_the_scan_through_or_and_not(spark, df, tmp_path, pushed):
+    path = str(tmp_path / "cells")
+    df.write.parquet(path)
+    stored = spark.read.parquet(path)
+    out = stored.where(compile_condition(TREES[pushed], stored))
+    plan = out._jdf.queryExecution().toString()
+    assert pushed in plan
+    if not pushed:
+        assert "PushedFilters: []" in plan
+    # The plain condition, without a table to push filters to, selects the same rows.
+    assert {r[0] for r in out.collect()} == {r[0] for r in df.where(compile_condition(TREES[pushed])).collect()}
