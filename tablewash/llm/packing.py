@@ -15,7 +15,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -27,6 +26,7 @@ from pyspark.sql import types as T
 
 from tablewash.llm.tables import kept, read_table
 from tablewash.llm.word_ids import WordIds
+from tablewash.llm.workers import held
 
 END_ID = 1
 #: Pieces packed together.
@@ -45,12 +45,6 @@ class Room(NamedTuple):
 WEIGHTS = (1.0, 0.05, 0.05)
 
 
-@lru_cache(1)
-def _word_ids(definition: str) -> WordIds:
-    """One for all tasks of a worker."""
-    return WordIds(definition)
-
-
 def pieces(df: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", size: int = Room().tokens, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """The token ids of each document and an end id, cut where a sequence of ``size`` is full.
 
@@ -61,7 +55,7 @@ def pieces(df: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     schema = T.StructType([T.StructField(id_col, source.schema[0].dataType), *[T.StructField(n, T.BinaryType() if n == "ids" else T.LongType()) for n in names[1:]]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _word_ids(definition)
+        encoder = held(("word ids", definition), lambda: WordIds(definition))
         for batch in batches:
             owners, rows, held = [], [], 0
 

@@ -12,96 +12,28 @@ holds a run of whole documents:
 
 from __future__ import annotations
 
-import json
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablewash.llm import simple8b
 from tablewash.llm.tables import kept, read_table
+from tablewash.llm.word_ids import WordIds
+from tablewash.llm.workers import held
 from tablewash.workspace import work_dir
 
 END_ID = 0
 #: Token ids after which a run is written.
 RUN = 1 << 18
-#: How byte-level tokenizers write a space.
-SPACE = "\u0120"
-#: Words whose ids a worker remembers at most.
-MAX_WORDS = 1_500_000
 PACKED = "shard int, part int, ids array<long>, lengths array<long>, words binary, offsets array<long>"
 
 
-class Encoder:
-    """A tokenizer that remembers the ids of words.
-
-    Byte-level tokenizers split a text before every space, except inside longer white space.
-    So words can be encoded one by one with the space before them, and most were seen before.
-    Texts in which white space follows a space, or with added tokens, and other kinds of
-    tokenizers are encoded as a whole."""
-
-    def __init__(self, definition: str) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        self.added = [t["content"] for t in parts.get("added_tokens") or []]
-        self.by_word = (
-            splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
-            and not parts.get("normalizer") and not parts.get("truncation") and not parts.get("padding")
-            and not any(" " in t or not t for t in self.added)
-        )
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, words: list[str]) -> bool:
-        """Remember the ids of ``words`` behind a space each; false if one can't stand alone."""
-        text = " " + " ".join(words)
-        if re.search(r" (\s|$)", text) or any(t in text for t in self.added):
-            return False
-        # The words hold no other spaces, so each begins at a token that opens with one.
-        raw = self._whole(text)
-        starts = (np.flatnonzero(self.opens[np.frombuffer(raw, "<u4")]) * 4).tolist()
-        self.words.update(zip(words, (raw[i:j] for i, j in zip(starts, [*starts[1:], len(raw)], strict=True)), strict=True))
-        return True
-
-    def encode(self, text: str) -> bytes:
-        """The text's token ids as little-endian 32-bit numbers."""
-        first, *rest = text.split(" ")
-        if self.by_word and rest:
-            found = list(map(self.words.get, rest))
-            if None in found:
-                gaps = [i for i, ids in enumerate(found) if ids is None]
-                if len(self.words) >= MAX_WORDS:
-                    self.words.clear()
-                if not self._learn(list({rest[i] for i in gaps})):
-                    return self._whole(text)
-                for i in gaps:
-                    found[i] = self.words[rest[i]]
-            return self._whole(first) + b"".join(found)
-        return self._whole(text)
-
-    def _whole(self, text: str) -> bytes:
-        # The fast form leaves out the offsets, which nothing here needs.
-        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes() if text else b""
-
-
-@lru_cache(1)
-def _encoder(definition: str) -> Encoder:
-    """One for all tasks of a worker."""
-    return Encoder(definition)
-
-
 def pack(ids: np.ndarray) -> tuple[bytes, np.ndarray]:
     """Packed words and block offsets; memory beyond the result is bounded."""
     words, offsets, total = [], [], 0
@@ -127,7 +59,7 @@ def write_tokens(df: DataFrame, definition: str, path: str, id_col: str = "doc_i
     dealt = source.withColumn("shard", shard).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(definition), np.array([end_id], "<u4").tobytes()
+        encoder, end = held(("word ids", definition), lambda: WordIds(definition)), np.array([end_id], "<u4").tobytes()
         ids, found, size, part, shard = [], [], 0, 0, 0
 
         def row() -> pa.RecordBatch:
@@ -137,13 +69,13 @@ def write_tokens(df: DataFrame, definition: str, path: str, id_col: str = "doc_i
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(values, (pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())), strict=True)], names=["shard", "part", "ids", "lengths", "words", "offsets"])
 
         for batch in batches:
-            for doc, text, own in zip(batch.column("id").to_pylist(), batch.column("text"), batch.column("shard").to_pylist(), strict=True):
+            for doc, tokens, own in zip(batch.column("id").to_pylist(), encoder.encode(batch.column("text")), batch.column("shard").to_pylist(), strict=True):
                 if ids and (size >= 4 * RUN or own != shard):
                     yield row()
                     ids, found, size, part = [], [], 0, part + 1
                 shard = own
                 ids.append(doc)
-                found.append(encoder.encode(text.as_py()) + end)
+                found.append(tokens.tobytes() + end)
                 size += len(found[-1])
         if ids:
             yield row()

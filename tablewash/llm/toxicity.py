@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.llm.tables import read_table
+from tablewash.llm.workers import held
 
 BUCKETS = 1 << 18
 DIMENSIONS = 6
@@ -32,8 +32,8 @@ NGRAMS = (3, 4, 5, 6)
 MAX_TRAINING_ROWS = 1600
 #: Standard errors by which a bucket's share of toxic and of clean documents must differ to get a vector.
 LEAST_DEVIATIONS = 4.5
-#: Words whose features or scores a task remembers at most.
-MAX_REMEMBERED = 1_000_000
+#: Words whose scores a worker remembers at most (about 200 bytes each), and whose n-grams a training task does (about 2 kB).
+MAX_REMEMBERED, MAX_FEATURES = 800_000, 20_000
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -56,7 +56,7 @@ def document_features(text: str | None, known: dict[str, list[int]]) -> tuple[np
     for word, n in zip(distinct, counts, strict=True):
         rows = known.get(word)
         if rows is None:
-            if len(known) >= MAX_REMEMBERED:
+            if len(known) >= MAX_FEATURES:
                 known.clear()
             rows = known[word] = word_buckets(word)
         ids.extend(rows)
@@ -79,7 +79,7 @@ class ToxicityModel:
 
         @F.pandas_udf("double")
         def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            known = _known_words(self.values.tobytes())
+            known = held(("toxicity", self.values.tobytes()), dict)
             weights = np.zeros(BUCKETS, np.float32)
             weights[self.used] = self.values
             for texts in batches:
@@ -88,12 +88,6 @@ class ToxicityModel:
         return probability(F.col("text"))
 
 
-@lru_cache(1)
-def _known_words(model: bytes) -> dict[str, float]:
-    """Scores of words, shared by a worker's tasks as long as they use the same model."""
-    return {}
-
-
 def mean_score(text: str | None, weights: np.ndarray, known: dict[str, float]) -> float:
     """Mean log-odds of the text's words; 0 without words."""
     words = _WORD.findall((text or "").lower())

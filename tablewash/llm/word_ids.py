@@ -1,7 +1,10 @@
-"""Token ids of many texts at once, for tokenizers that drop white space.
+"""Token ids of many texts at once.
 
-Such a tokenizer gives a text the ids of its words in turn. Arrow finds the distinct words of a
-block of texts; only words that the worker hasn't met are tokenised, and numpy lays out the ids.
+Tokenizers never join what stands before a space with the word behind it, so a text's ids are those
+of its words in turn. Arrow finds the distinct words of a block of texts; only words that the
+worker hasn't met are tokenised, and numpy lays out the ids. Two kinds of tokenizers are known
+here: those that drop white space, and byte-level ones, for which a space belongs to its word.
+Others get whole texts.
 """
 
 from __future__ import annotations
@@ -22,6 +25,14 @@ BLOCK = 1 << 23
 #: Words, and parts of words, that a worker remembers at most: about 200 bytes each.
 REMEMBERED = 600_000
 
+#: Where byte-level tokenizers split a text, as their library defines it.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A space that opens a word, and texts (for Arrow) in which some space doesn't.
+_OPENING = regex.compile(r" (?=\S)")
+_OTHER_SPACES = r" ([\s\x0B\x1C-\x1F\x{85}\pZ]|$)"
+#: Where long texts may be cut, whatever the tokenizer.
+_CUT = regex.compile(rb" (?=[0-9A-Za-z])")
+
 
 def _byte_letters() -> dict[int, str]:
     """How byte-level vocabularies write each byte: printable ones as themselves, the others as letters from U+0100 on."""
@@ -32,16 +43,22 @@ def _byte_letters() -> dict[int, str]:
 
 class WordIds:
     def __init__(self, definition: str) -> None:
-        """``definition`` is the JSON text of a tokenizer for which white space only separates words."""
+        """``definition`` is the JSON text of a tokenizer."""
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         #: Words with added tokens, or with characters that only Python takes for white space, aren't split here.
-        self.odd = regex.compile("|".join([r"[\x1C-\x1F]", *(regex.escape(t["content"]) for t in parts["added_tokens"])]))
-        steps = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        kinds = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
-        plain = steps[0].get("behavior") == "Removed" and steps[0].get("invert") and [s["type"] for s in steps[1:]] == ["ByteLevel"]
+        self.odd = regex.compile("|".join([r"[\x1C-\x1F]", *(regex.escape(t["content"]) for t in parts.get("added_tokens") or [])]))
+        splitter = parts.get("pre_tokenizer") or {}
+        steps = splitter.get("pretokenizers") or [{}]
+        changes = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
+        regular = not parts.get("truncation") and not parts.get("padding") and not parts["model"].get("dropout") and not any(" " in t["content"] for t in parts.get("added_tokens") or [])
         #: Splits a word into the parts that are tokenised by themselves; None if only the tokenizer can tell.
-        self.parts = regex.compile(steps[0]["pattern"]["Regex"]) if plain and kinds == ["NFC", "Replace", "Lowercase"] else None
+        self.parts = None
+        self.spaced = regular and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not parts.get("normalizer")
+        if self.spaced:
+            self.parts = regex.compile(BYTE_LEVEL)
+        elif regular and changes == ["NFC", "Replace", "Lowercase"] and steps[0].get("behavior") == "Removed" and steps[0].get("invert") and [s["type"] for s in steps[1:]] == ["ByteLevel"]:
+            self.parts = regex.compile(steps[0]["pattern"]["Regex"])
         self.letters = _byte_letters()
         self.known_words: dict[str, bytes] = {}
         self.known_parts: dict[str, bytes] = {}
@@ -51,38 +68,66 @@ class WordIds:
         if found is None:
             if len(self.known_parts) >= REMEMBERED:
                 self.known_parts.clear()
-            written = part if part.isascii() else part.encode().decode("latin-1").translate(self.letters)
+            written = (part if part.isascii() else part.encode().decode("latin-1")).translate(self.letters)
             found = self.known_parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
         return found
 
-    def _word(self, word: str) -> bytes:
-        if self.parts is None or self.odd.search(word):
-            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        # Lower case is taken letter by letter, whatever stands beside it.
-        lower = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
-        return b"".join(map(self._part, self.parts.findall(lower)))
+    def _ids(self, text: str) -> bytes:
+        if self.odd.search(text):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if not self.spaced:
+            # Lower case is taken letter by letter, whatever stands beside it.
+            text = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
+        return b"".join(map(self._part, self.parts.findall(text)))
+
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text. For byte-level tokenizers all but the first had a space before them."""
+        if not self.spaced:
+            return pc.ascii_split_whitespace(texts)
+        odd = pc.match_substring_regex(texts, _OTHER_SPACES)
+        words = pc.split_pattern(texts, " ")
+        if not pc.any(odd).as_py():
+            return words
+        # Spaces that open no word stay at the end of the word before them.
+        others = pa.array([_OPENING.split(t) for t in texts.filter(odd).to_pylist()], pa.list_(pa.string()))
+        flags = odd.to_numpy(zero_copy_only=False)
+        place = np.where(flags, len(texts) + np.cumsum(flags) - 1, np.arange(len(texts)))
+        return pa.concat_arrays([words, others]).take(pa.array(place))
 
     def _block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids, number of ids of each text)."""
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
+        words = self._words(texts)
+        counts = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
+        flat = words.flatten()
+        coded = flat.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        which = coded.indices.to_numpy()
         found = list(map(self.known_words.get, distinct))
         if len(self.known_words) > REMEMBERED:
             self.known_words.clear()
+        before = " " * self.spaced
         for i, ids in enumerate(found):
             if ids is None:
-                found[i] = self.known_words[distinct[i]] = self._word(distinct[i])
+                found[i] = self.known_words[distinct[i]] = self._ids(before + distinct[i])
+        if self.spaced:
+            # First words stand without a space.
+            which = which.copy()
+            firsts = flat.take(pa.array(counts[:-1])).to_pylist()
+            which[counts[:-1]] = len(found) + np.arange(len(firsts))
+            found += map(self._ids, firsts)
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids, which = np.frombuffer(b"".join(found), "<u4"), coded.indices.to_numpy()
+        ids = np.frombuffer(b"".join(found), "<u4")
         size = sizes[which]
         ends = np.concatenate([[0], np.cumsum(size)])
         source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], size) + np.arange(ends[-1])
-        counts = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
         return ids[source], np.diff(ends[counts])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text in turn. Long texts are taken in blocks that end at white space."""
+        """The ids of each text in turn. Long texts are taken in blocks that end before a word."""
+        if self.parts is None:
+            for text in texts:
+                yield np.array(self.tokenizer.encode(text.as_py(), add_special_tokens=False).ids, "<u4")
+            return
         pieces, owners, size = [], [], 0
 
         def laid_out() -> Iterator[tuple[int, np.ndarray]]:
@@ -96,8 +141,8 @@ class WordIds:
                 while start < len(raw) or start == 0:
                     end = len(raw)
                     if end - start > BLOCK:
-                        space = regex.compile(rb"[\x20\x09-\x0D]").search(raw, start + BLOCK)
-                        end = space.end() if space else end
+                        space = _CUT.search(raw, start + BLOCK)
+                        end = space.start() if space else end
                     pieces.append(raw[start:end])
                     owners.append(i)
                     size, start = size + end - start, max(end, 1)

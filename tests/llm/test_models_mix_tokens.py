@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablewash.llm import mixing, quality, simple8b, tokens, toxicity
 
@@ -86,10 +87,10 @@ def test_token_table_holds_what_the_tokenizer_gives(spark):
     texts = ["a  b", " a", "it's  \n x \n\ny ", "a<|endoftext|>b c", "tab\t z\t", "é ü\n Z", "a \nb", "\n \nq", "", None, "  ", "x " * 50_000, "don't 12ab3 _x_ 　 q 😀 👍🏽"]
     rows = [(i * 3 % 13, t) for i, t in enumerate(texts)]
     df = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, start int")
-    encoder, start = tokens.Encoder(tokens.default_tokenizer()), 0
+    encoder, start = Tokenizer.from_str(tokens.default_tokenizer()), 0
     got = tokens.tokenized(df, tokens.default_tokenizer()).orderBy("doc_id").collect()
     for r, (doc, text) in zip(got, sorted(rows, key=lambda r: r[0]), strict=True):
-        ids = np.array([*encoder.tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array([*encoder.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         assert tuple(r) == (doc, start, len(ids), zlib.crc32(ids))
         start += len(ids)
     assert tokens.tokenized(df.limit(0), tokens.default_tokenizer()).collect() == []
