@@ -131,9 +131,10 @@ def top_products(df: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
     ranked = vectors.withColumn("length", length).repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
     blocks = kept(_blocks(ranked, CANDIDATES, width), "vector-blocks")
     queries = kept(_blocks(vectors.where(is_query), QUERIES, width), "query-blocks")
-    numbered = lambda t: t.withColumn("number", F.row_number().over(Window.orderBy(F.desc("reach"), F.md5("ids"))) - 1)
-    # Numbers come from a table without the vectors: one row a block.
-    names = kept(numbered(blocks.select("reach", "ids")).select("number", "reach", F.md5("ids").alias("name")), "block-names")
+    # Blocks are numbered by a table of their names: a few bytes for each.
+    names = kept(blocks.select("reach", F.md5("ids").alias("name")), "block-names")
+    names = kept(names.withColumn("number", F.row_number().over(Window.orderBy(F.desc("reach"), "name")) - 1), "block-numbers")
+    reaches = np.array([r["reach"] for r in names.orderBy("number").select("reach").collect()])
     blocks = blocks.drop("number", "reach").withColumn("name", F.md5("ids")).join(names, "name").drop("name")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,18 +153,21 @@ def top_products(df: DataFrame, is_query, id_col: str = "vec_id", vector_col: st
                     lowest = np.full(len(rows), np.inf)
                     np.minimum.at(lowest, q, score)
                     floors[rows[full]] = np.maximum(floors[rows[full]], lowest[full])
+                # Blocks come longest first, so those that may still hold results end at some number.
+                lengths = np.sqrt((own.astype(float) ** 2).sum(1)) * (1 + 1e-9)
+                least = np.where(lengths > 0, floors / np.where(lengths > 0, lengths, 1), -np.inf).min(initial=np.inf)
+                last = pa.array([int((reaches >= least).sum()) - 1], pa.int64())
                 hits = [pa.array([np.concatenate([f[j] for f in found] or [np.empty(0, np.int64)])], pa.list_(pa.int64())) for j in range(3)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(r, 1), batch.column(1).slice(r, 1), pa.array([floors.tobytes()]), *hits], names=["own_ids", "own", "floors", "query_id", "id", "score"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(r, 1), batch.column(1).slice(r, 1), pa.array([floors.tobytes()]), last, *hits], names=["own_ids", "own", "floors", "last", "query_id", "id", "score"])
 
-    packed = "own_ids binary, own binary, floors binary, query_id array<long>, id array<long>, score array<long>"
+    packed = "own_ids binary, own binary, floors binary, last long, query_id array<long>, id array<long>, score array<long>"
     fields = ["own_ids", "own", "floors", "ids", "vectors", "reach"]
     queries = queries.select(F.col("ids").alias("own_ids"), F.col("vectors").alias("own"), F.lit(b"").alias("floors"))
     longest = queries.withColumn("number", F.explode(F.sequence(F.lit(0), F.lit(0)))).join(blocks, "number").select(fields)
     first = kept(longest.mapInArrow(search, packed), "first-block")
-    found, last = first, names.agg(F.max("number")).first()[0]
-    if last:
-        later = first.select("own_ids", "own", "floors", F.explode(F.sequence(F.lit(1), F.lit(last))).alias("number"))
-        found = first.unionByName(later.join(blocks, "number").select(fields).mapInArrow(search, packed))
+    # A block pair whose lengths can't reach the queries' floors is never formed.
+    later = first.where("last > 0").select("own_ids", "own", "floors", F.explode(F.sequence(F.lit(1).cast("long"), "last")).alias("number"))
+    found = first.unionByName(later.join(blocks, "number").select(fields).mapInArrow(search, packed))
     found = found.select(F.inline(F.arrays_zip("query_id", "id", "score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
