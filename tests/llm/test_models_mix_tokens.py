@@ -72,9 +72,23 @@ def test_mix_meets_targets(spark):
     assert {r["doc_id"]: r for r in mixing.take(df.repartition(7)).collect()} == taken
     mixed = mixing.mixed(df)
     assert mixed.columns == df.columns and mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 2
+    words, longest = {}, {}
+    for r in mixed.collect():
+        words[r["source"]] = words.get(r["source"], 0) + len(r["text"].split())
+    for _, text, source in rows:
+        longest[source] = max(longest.get(source, 0), len((text or "").split()))
+    assert all(abs(words.get(s, 0) - target[s]) <= longest[s] for s in target)
     assert mixing.take(df.limit(0)).collect() == [] == mixing.mixed(df.limit(0)).collect()
 
 
+def test_mix_keeps_rows_apart_that_share_an_id_or_have_none(spark):
+    # Sources b and c are far too small for their share and so are taken twice; a gives what is left.
+    rows = [(None, f"w{i} x", "b") for i in range(20)] + [(7, f"v{i} y z", "c") for i in range(20)] + [(i, "a " * (i % 9 + 1), "a") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = mixing.mixed(df).groupBy("source", "text").count().where("source <> 'a'").collect()
+    assert {(r["source"], r["text"]): r["count"] for r in got} == {(s, t): 2 for _, t, s in rows if s != "a"}
+
+
 @pytest.mark.parametrize("top", [1, 2, 9, 50_000, 1 << 40, 1 << 63])
 @pytest.mark.parametrize("n", [0, 1, simple8b.BLOCK, 5 * simple8b.BLOCK + 3])
 def test_packed_numbers_come_back(n, top):
