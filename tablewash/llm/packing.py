@@ -57,7 +57,7 @@ def pieces(df: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = held(("word ids", definition), lambda: WordIds(definition))
         for batch in batches:
-            owners, rows, held = [], [], 0
+            owners, rows, waiting = [], [], 0
 
             def made() -> pa.RecordBatch:
                 types = [pa.int64()] * 4 + [pa.binary()] * with_ids
@@ -69,10 +69,10 @@ def pieces(df: DataFrame, definition: str, id_col: str = "doc_id", text_col: str
                     part = ids[start : start + size]
                     owners.append(i)
                     rows.append((piece, start, len(part), zlib.crc32(part), *[part.tobytes()] * with_ids))
-                    held += len(part) * with_ids
-                if held > 1 << 21:
+                    waiting += len(part) * with_ids
+                if waiting > 1 << 21:
                     yield made()
-                    owners, rows, held = [], [], 0
+                    owners, rows, waiting = [], [], 0
             if rows:
                 yield made()
 

@@ -190,15 +190,18 @@ def near_duplicate_groups(df: DataFrame, id_col: str = "doc_id", text_col: str =
 def keep_one_of_each(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, distance: int = DISTANCE) -> DataFrame:
     """``df`` without near duplicates: of each group the row with the smallest id stays, unchanged.
 
-    Of rows that repeat an id only one stays. Rows without an id can't be told apart and all stay."""
-    groups = kept(near_duplicate_groups(df, id_col, text_col, words, distance), "near-duplicates")
-    doubled = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
-    dropped = kept(groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), "dropped")
-    left = df.join(dropped, id_col, "left_anti").select(df.columns)
-    doubled = kept(doubled, "repeated-ids")
-    if doubled.isEmpty():
+    Rows are told apart by id and text, so rows that share an id stand for themselves. Of equal
+    rows one stays. A row without an id stays only if its whole group has none."""
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = df.select("*", key.alias("_row_key"))
+    groups = near_duplicate_groups(keyed, "_row_key", text_col, words, distance)
+    rows = groups.groupBy("_row_key").agg(F.count(F.lit(1)).alias("n"), F.min("component_id").alias("component_id"))
+    odd = kept(rows.select("_row_key", (F.col("component_id") == F.col("_row_key")).alias("stays"), "n").where("not stays or n > 1"), "near-duplicates")
+    repeated = odd.where("stays").select("_row_key")
+    left = keyed.join(odd.select("_row_key"), "_row_key", "left_anti").select(df.columns)
+    if repeated.isEmpty():
         return left
-    return left.join(doubled, id_col, "left_anti").select(df.columns).unionByName(left.join(doubled, id_col, "left_semi").select(df.columns).dropDuplicates([id_col]))
+    return left.unionByName(keyed.join(repeated, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(df.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,6 +69,10 @@ def test_one_of_each_group_stays(spark):
     kept = simhash.keep_one_of_each(df)
     assert kept.columns == df.columns and sorted(r["doc_id"] for r in kept.collect()) == [2, 7, 8, 11]
     assert simhash.keep_one_of_each(df.limit(0)).collect() == []
+    # Texts that share an id are judged each for itself; of copies without an id one stays.
+    rows = [(5, "one text of five words"), (5, "quite another text stands here"), (None, "a copy without any id"), (None, "a copy without any id"), (3, "one text of five words")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == set(rows[1:3] + rows[4:]) and kept.count() == 3
 
 
 def test_leaks_are_found_and_others_left_alone(spark):
