@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 #: Bytes of text laid out at once.
 BLOCK = 1 << 23
 #: Words, and parts of words, that a worker remembers at most: about 200 bytes each.
-REMEMBERED = 600_000
+REMEMBERED = 800_000
 
 #: Where byte-level tokenizers split a text, as their library defines it.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -41,6 +41,20 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+class _Parts(dict):
+    """Ids of parts of words; those not met before are tokenised when they are asked for."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.model, self.letters = tokenizer.model, _byte_letters()
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        written = (part if part.isascii() else part.encode().decode("latin-1")).translate(self.letters)
+        found = self[part] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+        return found
+
+
 class WordIds:
     def __init__(self, definition: str) -> None:
         """``definition`` is the JSON text of a tokenizer."""
@@ -59,26 +73,16 @@ class WordIds:
             self.parts = regex.compile(BYTE_LEVEL)
         elif regular and changes == ["NFC", "Replace", "Lowercase"] and steps[0].get("behavior") == "Removed" and steps[0].get("invert") and [s["type"] for s in steps[1:]] == ["ByteLevel"]:
             self.parts = regex.compile(steps[0]["pattern"]["Regex"])
-        self.letters = _byte_letters()
         self.known_words: dict[str, bytes] = {}
-        self.known_parts: dict[str, bytes] = {}
-
-    def _part(self, part: str) -> bytes:
-        found = self.known_parts.get(part)
-        if found is None:
-            if len(self.known_parts) >= REMEMBERED:
-                self.known_parts.clear()
-            written = (part if part.isascii() else part.encode().decode("latin-1")).translate(self.letters)
-            found = self.known_parts[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(written)]).tobytes()
-        return found
+        self.known_parts = _Parts(self.tokenizer)
 
-    def _ids(self, text: str) -> bytes:
-        if self.odd.search(text):
+    def _ids(self, text: str, maybe_odd: bool = True) -> bytes:
+        if maybe_odd and self.odd.search(text):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         if not self.spaced:
             # Lower case is taken letter by letter, whatever stands beside it.
             text = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
-        return b"".join(map(self._part, self.parts.findall(text)))
+        return b"".join(map(self.known_parts.__getitem__, self.parts.findall(text)))
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text. For byte-level tokenizers all but the first had a space before them."""
@@ -105,10 +109,10 @@ class WordIds:
         found = list(map(self.known_words.get, distinct))
         if len(self.known_words) > REMEMBERED:
             self.known_words.clear()
-        before = " " * self.spaced
-        for i, ids in enumerate(found):
-            if ids is None:
-                found[i] = self.known_words[distinct[i]] = self._ids(before + distinct[i])
+        before, new = " " * self.spaced, [i for i, ids in enumerate(found) if ids is None]
+        maybe_odd = bool(self.odd.search("\n".join([distinct[i] for i in new])))
+        for i in new:
+            found[i] = self.known_words[distinct[i]] = self._ids(before + distinct[i], maybe_odd)
         if self.spaced:
             # First words stand without a space.
             which = which.copy()
