@@ -88,6 +88,9 @@ class Files:
         if not self._fs(p).rename(self._path(p), self._path(to)):
             raise OSError(f"can't rename {p} to {to}")
 
+    def list(self, p: str) -> list[str]:
+        return sorted(f.getPath().getName() for f in self._fs(p).listStatus(self._path(p)))
+
     def mkdirs(self, p: str) -> None:
         self._fs(p).mkdirs(self._path(p))
 
@@ -230,6 +233,7 @@ class StepStore:
         """Write a side output (removed rows, originals, reports) next to the steps."""
         path = self.path(f"{self.step:02d}_{slug(name)}")
         df.write.mode("errorifexists").parquet(path)
+        _MADE.add(path)
         return self.spark.read.parquet(path)
 
     def write_sides(self, sides: dict, max_parallel: int = 4) -> dict:
@@ -261,6 +265,29 @@ class StepStore:
         details = {"to": hist[index], "deleted": ", ".join(deleted), "dropped": ", ".join(later)}
         self.log("Jump Back", details, {"steps_deleted": len(deleted), "steps_dropped": len(later)})
 
+    def erase(self, where, label: str, details: dict | None = None) -> dict[str, int]:
+        """Take rows out of every table of the session, earlier steps and side outputs included.
+
+        ``where`` turns a table into the one that remains. History and names stay as they are. The old
+        data are deleted, so only a session whose tables were all written in this run can be changed;
+        another one is refused before anything happens. Returns the rows erased by table, as logged."""
+        names = [n for n in self._fs.list(self.folder) if n not in (MANIFEST, AUDIT)]
+        foreign = [n for n in names if self.path(n) not in _MADE]
+        if foreign:
+            raise ValueError(f"not written in this run: {', '.join(foreign)}")
+        erased = {}
+        for name in names:
+            path, new, old = self.path(name), self.path(f"{name}.new"), self.path(f"{name}.old")
+            table = self.spark.read.parquet(path)
+            where(table).write.mode("errorifexists").parquet(new)
+            erased[name] = table.count() - self.spark.read.parquet(new).count()
+            # The table is complete under its name at every moment but between these two.
+            self._fs.rename(path, old)
+            self._fs.rename(new, path)
+            self._fs.delete(old)
+        self.log(label, details or {}, erased)
+        return erased
+
     # -- manifest and audit ---------------------------------------------------
     def _write_manifest(self) -> None:
         self._fs.write_text(self.path(MANIFEST), json.dumps(self.manifest, indent=2))
