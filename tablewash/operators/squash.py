@@ -21,11 +21,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tablewash.operators.columns import rename_columns
 from tablewash.operators.order import with_position
 from tablewash.workspace import checkpoint_root
 
+#: Order keys whose rows are concatenated by one task at most.
+ORDER_RANGE = 100_000
+
 STRATEGIES = ("majority", "first", "last", "concatenate", "remove")
 
 
@@ -92,6 +96,16 @@ def squash(
         sizes = base.groupBy(*group).agg(F.count(F.lit(1)).alias(count_col), F.min(order_by).alias(order_by))
         return sizes.select(order_by, *keys, count_col)
 
+    joined = [c for c in cols if strategies[c].kind == "concatenate" and not strategies[c].deduplicate]
+    if joined and isinstance(df.schema[order_by].dataType, IntegralType):
+        out = _concatenated(base, keys, group, {c: strategies[c] for c in joined}, order_by, count_col)
+        others = {c: strategies[c] for c in cols if c not in joined}
+        if others:
+            # A group's smallest order key is its own, so the two halves meet by it.
+            merged = squash(df, keys, others, order_by, None, null_keys, never_merge, count_col)
+            out = merged.join(out.select(order_by, *joined), order_by)
+        return out.select(order_by, *keys, count_col, *cols)
+
     if all(strategies[c].kind in ("first", "last") for c in cols):
         return _first_last(base, keys, group, {c: strategies[c].kind for c in cols}, order_by, count_col)
 
@@ -179,6 +193,25 @@ def _first_last(base: DataFrame, keys, group, kinds: dict, order_by: str, count_
     )
 
 
+def _concatenated(base: DataFrame, keys, group, strategies: dict, order_by: str, count_col: str) -> DataFrame:
+    """``squash`` for concatenation with repeats: values are joined in order by ranges of the order
+    key first, so that a group of any size is sorted by many tasks and its last one only joins pieces."""
+    def in_order(place: Column, value: Column, delimiter: str) -> Column:
+        items = F.array_sort(F.collect_list(F.when(_present(value), F.struct(place.alias("o"), value.alias("v")))))
+        return F.array_join(F.transform(items, lambda x: x["v"]), delimiter)
+
+    texts = {c: F.col(c).cast("string") for c in strategies}
+    own = F.min(F.struct(F.col(order_by).alias("o"), *[t.alias(c) for c, t in texts.items()])).alias("_own")
+    pieces = base.groupBy(*group, F.floor(F.col(order_by) / ORDER_RANGE).alias("_range")).agg(
+        F.count(F.lit(1)).alias("_n"), own, *[in_order(F.col(order_by), t, strategies[c].delimiter).alias(f"_piece_{c}") for c, t in texts.items()]
+    )
+    whole = pieces.groupBy(*group).agg(
+        F.sum("_n").alias("_n"), F.min("_own").alias("_own"), *[in_order(F.col("_range"), F.col(f"_piece_{c}"), s.delimiter).alias(f"_whole_{c}") for c, s in strategies.items()]
+    )
+    values = [F.when(F.col("_n") > 1, F.col(f"_whole_{c}")).otherwise(F.col("_own")[c]).alias(c) for c in strategies]
+    return whole.select(F.col("_own.o").alias(order_by), *keys, F.col("_n").alias(count_col), *values)
+
+
 def group_sizes(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame:
     """Per key group (no null key): its size and first order value."""
     keys = list(keys)

@@ -83,3 +83,22 @@ def test_stream_dedup_keeps_one_row_per_address(spark):
     src = spark.read.parquet(os.path.join(data_root(), "sf0.01", "contact_rows.parquet"))
     lone = src.where(F.col("email").isNull() | (F.btrim("email") == "")).count()
     assert out.count() - keyed.count() >= 0 and out.count() >= lone
+
+
+@pytest.mark.parametrize("order_range", [100_000, 7])
+def test_concatenation_of_a_hot_group_in_ranges(spark, monkeypatch, order_range):
+    from tablewash.operators import squash
+
+    monkeypatch.setattr(squash, "ORDER_RANGE", order_range)
+    rows = [(i, "hot" if i % 3 else f"k{i % 20}", [f"v{i % 11}", "", None][i % 7 % 3], f"n{i % 2}") for i in range(1, 900)] + [(2000, None, None, "x"), (2001, "lone", None, None)]
+    df = spark.createDataFrame(rows, "row_id long, email string, tags string, name string")
+    strategies = {"name": "last", "tags": squash.Strategy("concatenate", "+")}
+    got = {r["row_id"]: tuple(r) for r in squash.squash(df.repartition(5), ["email"], strategies).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[1] if r[1] is not None else r[0], []).append(r)
+    want = {}
+    for g in groups.values():
+        name, tags = (g[-1][3], "+".join(r[2] for r in g if r[2])) if len(g) > 1 else (g[0][3], g[0][2])
+        want[g[0][0]] = (g[0][0], g[0][1], len(g), name, tags)
+    assert got == want
