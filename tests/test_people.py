@@ -2,11 +2,13 @@
 
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from tablewash.functions.phones import normalize_phone, phone_digits
 from tablewash.plans import merge, people, steps
 from tablewash.sources import steps as step_tables
 from tablewash.sources.csv_files import read_csv, write_csv
@@ -69,3 +71,40 @@ def test_csv_append_reads_back_with_one_header(spark, tmp_path):
     write_csv(first, path, "append")
     write_csv(second, path, "append")
     assert {tuple(r) for r in read_csv(spark, path, columns=["i", "v"]).collect()} == {("1", ' a,"b"\nc '), ("2", None)}
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_merged_people(spark, sf):
+    base = os.path.join(data_root(), sf)
+    contacts = spark.read.parquet(f"{base}/contact_rows.parquet").select(F.lit("contact"), "row_id", "name", "phone", "city", "email")
+    partners = spark.read.parquet(f"{base}/partner_rows.parquet").select(F.lit("partner"), "rec_no", "name", F.col("phone").cast("string"), "town", "email")
+    both = contacts.union(partners).toDF("source", "id", "name", "phone", "city", "email")
+    # The phone rules have tests of their own.
+    rows = [tuple(r) for r in both.withColumn("d", phone_digits("phone")).withColumn("phone", normalize_phone("phone", "dashes")["value"]).collect()]
+    rows.sort(key=lambda r: r[:2])
+    home = list(range(len(rows)))
+
+    def find(i):
+        while home[i] != i:
+            i = home[i]
+        return i
+
+    seen = {}
+    for i, (_, _, name, _, _, email, d) in enumerate(rows):
+        n = " ".join((name or "").lower().split())
+        for key in [("e", n, (email or "").strip().lower()), ("d", n, d)]:
+            if n and key[2]:
+                a, b = sorted((find(i), find(seen.setdefault(key, i))))
+                home[b] = a
+    groups, want = {}, set()
+    for i, r in enumerate(rows):
+        groups.setdefault(find(i), []).append(r)
+    for first, group in groups.items():
+        def usual(values):
+            counts = Counter(v for v in values if v and v.strip())
+            return min(counts, key=lambda v: (-counts[v], v), default="")
+
+        name, phone, city, email = (usual(f(r) for r in group) for f in (lambda r: (r[2] or "").strip(), lambda r: r[3], lambda r: (r[4] or "").strip(), lambda r: (r[5] or "").strip().lower()))
+        want.add((*rows[first][:2], len(group), name, phone, city, email))
+    got = people.merge_people(spark, base).collect()
+    assert {tuple(r) for r in got} == want and len(got) == len(want) < len(rows)
