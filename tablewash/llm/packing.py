@@ -142,4 +142,4 @@ def word_tokenizer() -> str:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4096 tokens."""
-    return packed(pieces(read_table(spark, base_dir, "documents"), word_tokenizer()))
+    return packed(pieces(read_table(spark, base_dir, "documents"), word_tokenizer())).withColumn("piece", F.col("piece").cast("int"))
