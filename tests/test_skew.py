@@ -81,8 +81,11 @@ def test_stream_dedup_keeps_one_row_per_address(spark):
     keyed = out.where(F.col("address").isNotNull() & (F.col("address") != ""))
     assert keyed.count() == keyed.select("address").distinct().count()
     src = spark.read.parquet(os.path.join(data_root(), "sf0.01", "contact_rows.parquet"))
-    lone = src.where(F.col("email").isNull() | (F.btrim("email") == "")).count()
-    assert out.count() - keyed.count() >= 0 and out.count() >= lone
+    addresses = {(r["email"] or "").strip().lower() for r in src.collect()} - {""}
+    assert {r["address"] for r in keyed.collect()} == addresses
+    lone = {r["row_id"] for r in src.collect() if not (r["email"] or "").strip()}
+    others = [r["row_id"] for r in out.where(F.col("address").isNull() | (F.col("address") == "")).collect()]
+    assert set(others) == lone and len(others) == len(lone)
 
 
 @pytest.mark.parametrize("order_range", [100_000, 7])
