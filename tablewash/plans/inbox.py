@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from tablewash.functions.currency import round_2dp
 from tablewash.functions.phones import normalize_phone
 from tablewash.functions.text import strip_ws, title_case
+from tablewash.operators.recognise import learn_fields, recognise
 from tablewash.sources import csv_text
 from tablewash.sources.csv_folder import read_csv_folder
 from tablewash.sources.steps import StepStore
-from tablewash.sources.tables import read_table, table_path
+from tablewash.sources.tables import contacts, read_table, table_path
 from tablewash.streaming.ingest import cells_of, ingest_rows, quarantine_of, skipped_of
-from tablewash.workspace import spread, work_dir
+from tablewash.workspace import checkpoint_root, spread, work_dir
 
 FILE_KEYS = ("file_id", "folder", "file_name")
 
@@ -247,13 +248,32 @@ def infer_column_types(cells: DataFrame, keys=("file_id", "col_pos", "col_name")
     return g.select(*keys, t.alias("inferred_type"))
 
 
+def header_columns(files: DataFrame) -> DataFrame:
+    """(file_id, col_pos, col_name) of every parsed file, also of columns without a cell."""
+    headers = csv_text.parsed_files(files, keep=("file_id",)).select("file_id", F.posexplode("columns").alias("_p", "col_name"))
+    return headers.select("file_id", (F.col("_p") + 1).cast("int").alias("col_pos"), "col_name")
+
+
 def infer_types(spark: SparkSession, base_dir: str) -> DataFrame:
     """A type for every header column of every parsed file; columns without a cell are 'double'."""
     files = inbox(spark, base_dir)
-    headers = csv_text.parsed_files(files, keep=("file_id",)).select("file_id", F.posexplode("columns").alias("_p", "col_name"))
-    headers = headers.select("file_id", (F.col("_p") + 1).cast("int").alias("col_pos"), "col_name")
     types = infer_column_types(ingest_files(files).cells)
-    return headers.join(types, ["file_id", "col_pos", "col_name"], "left").fillna("double", ["inferred_type"])
+    return header_columns(files).join(types, ["file_id", "col_pos", "col_name"], "left").fillna("double", ["inferred_type"])
+
+
+#: What a column of a contact file may hold; each is learned from the contact table's column of that name.
+CONTACT_FIELDS = ["name", "phone", "amount", "city", "email", "company", "status", "tags", "note"]
+
+
+def recognise_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each column of the inbox files holds, judged by its cells, so that files with unknown headers can be joined.
+
+    Columns without a cell hold nothing known, with confidence 0."""
+    checkpoint_root(spark)
+    files = inbox(spark, base_dir)
+    learned = learn_fields(contacts(spark, base_dir), CONTACT_FIELDS)
+    found = recognise(ingest_files(files).cells, learned, ["file_id", "col_pos"])
+    return header_columns(files).join(found, ["file_id", "col_pos"], "left").fillna(0.0, ["confidence"])
 
 
 def join_csv_files(spark: SparkSession, folder: str) -> DataFrame:
