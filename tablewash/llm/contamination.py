@@ -5,7 +5,8 @@ item's word shingles that a document holds, not for resemblance. Each item is re
 by its smallest shingle hashes. Items are partitioned by size, and a partition takes so
 many hashes that a document which holds ``CONTAINMENT`` of an item must hold one of them:
 the search loses nothing. A document is a candidate for the items whose hashes occur among
-its shingles; candidates are then verified by comparing the shingles themselves.
+its shingles; candidates are then verified by comparing the shingles themselves. The one
+shingle of an item shorter than that is all its words.
 
 Documents are never shuffled for the search: the item hashes are a small table that Spark
 broadcasts when its written size allows it, and joins by shuffle otherwise.
@@ -20,19 +21,28 @@ from tablewash.llm.tables import kept, read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
+#: Scripts written without spaces: each character counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+
+
+def _word_list(text_col: str) -> Column:
+    """Runs of letters and digits in lower case, or single characters of ``UNSPACED``; a text without any is one empty word."""
+    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), UNSPACED, " $1 ")
+    return F.split(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def _words(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, words): runs of letters and digits in lower case."""
-    plain = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+", " "))
-    return df.select(F.col(id_col).alias("id"), F.split(plain, " ").alias("words"))
+    return df.select(F.col(id_col).alias("id"), _word_list(text_col).alias("words"))
+
 
+def _shingles(words: Column, make, sizes: list[int]) -> Column:
+    """One value of ``make`` for each run of as many words as one of ``sizes`` says."""
 
-def _shingles(words: Column, make) -> Column:
-    """One value of ``make`` for each run of ``SHINGLE_WORDS`` words; none for shorter texts."""
-    starts = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
-    each = F.transform(starts, lambda i: make(*[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
-    return F.when(F.size(words) >= SHINGLE_WORDS, each)
+    def runs(size: int) -> Column:
+        starts = F.sequence(F.lit(0), F.size(words) - size)
+        return F.when(F.size(words) >= size, F.transform(starts, lambda i: make(*[F.get(words, i + k) for k in range(size)])))
+
+    return runs(sizes[0]) if len(sizes) == 1 else F.flatten(F.array_compact(F.array(*map(runs, sizes))))
 
 
 def _joined(*words: Column) -> Column:
@@ -52,27 +62,34 @@ def signatures(items: DataFrame) -> DataFrame:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id, item, shared, shingles, containment) for each document that holds an item.
 
-    ``shared`` counts the item's distinct shingles found in the document. Items and documents of
-    under five words, null and empty texts never match; rows that share an id count as one text;
-    rows without an id are left out."""
+    ``shared`` counts the item's distinct shingles found in the document, ``shingles`` all of them.
+    Items of under five words match where all their words stand in a row. Null and empty texts never
+    match; rows that share an id count as one text; rows without an id are left out."""
     words = _words(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     items = _words(benchmark.where(F.col(item_col).isNotNull()), item_col, item_text_col)
-    items = items.select(F.col("id").alias("item"), F.explode(_shingles(F.col("words"), _joined)).alias("shingle")).distinct()
+    items = items.where(F.get("words", F.lit(0)) != "").withColumn("size", F.least(F.size("words"), F.lit(SHINGLE_WORDS)))
+    sizes = sorted(r["size"] for r in items.select("size").distinct().collect()) or [SHINGLE_WORDS]
+    of_item = F.when(F.col("size") < SHINGLE_WORDS, F.array(F.concat_ws(" ", "words"))).otherwise(_shingles(F.col("words"), _joined, [SHINGLE_WORDS]))
+    items = items.select(F.col("id").alias("item"), F.explode(of_item).alias("shingle")).distinct()
     items = kept(items.withColumn("shingles", F.count("*").over(Window.partitionBy("item"))), "item-shingles")
+    # Places past the end of a short shingle are null, which leaves the hash as it is.
     hashed = items.select("item", "shingles", F.xxhash64(*[F.get(F.split("shingle", " "), F.lit(k)) for k in range(SHINGLE_WORDS)]).alias("hash"))
     probes = kept(signatures(hashed), "item-signatures")
-    found = words.select("id", F.explode(_shingles(F.col("words"), F.xxhash64)).alias("hash")).join(probes, "hash")
+    found = words.select("id", F.explode(_shingles(F.col("words"), F.xxhash64, sizes)).alias("hash")).join(probes, "hash")
     candidates = kept(found.select("id", "item").distinct(), "contamination-candidates")
     texts = words.join(candidates.select("id").distinct(), "id", "left_semi")
-    held = texts.select("id", F.explode(_shingles(F.col("words"), _joined)).alias("shingle")).join(items, "shingle").join(candidates, ["id", "item"])
+    held = texts.select("id", F.explode(_shingles(F.col("words"), _joined, sizes)).alias("shingle")).join(items, "shingle").join(candidates, ["id", "item"])
     shared = held.distinct().groupBy("id", "item", "shingles").agg(F.count("*").alias("shared"))
     verified = shared.withColumn("containment", F.col("shared") / F.col("shingles")).where(F.col("containment") >= CONTAINMENT)
     return verified.select(F.col("id").alias(id_col), F.col("item").alias("item_id"), "shared", "shingles", "containment")
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those that hold a benchmark item; columns unchanged."""
-    hit = kept(find_contamination(docs, benchmark, id_col, text_col).select(id_col).distinct(), "contaminated")
+    """``docs`` without those that hold a benchmark item; columns unchanged.
+
+    Items of under five words remove nothing: a clean text may hold "yes" or "in the morning"."""
+    long_items = benchmark.where(F.size(_word_list("text")) >= SHINGLE_WORDS)
+    hit = kept(find_contamination(docs, long_items, id_col, text_col).select(id_col).distinct(), "contaminated")
     return docs.join(hit, id_col, "left_anti").select(docs.columns)
 
 

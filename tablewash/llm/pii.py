@@ -6,6 +6,7 @@ are its lexical pattern. Patterns and instances form a graph that is scored in t
 pattern is as good as the instances it introduces, an unknown instance as good as the
 patterns that introduce it. Strings with digits that good patterns introduce are
 reported as kind ``context``: customer numbers, foreign phone formats, mistyped cards.
+Scores only rise, so the turns end when no pattern and no instance passes anew.
 
 The texts are read once; the graph holds only short strings. All steps are Spark
 expressions, joins and aggregations.
@@ -35,7 +36,6 @@ GROUP = rf"(?:\((?=[A-Za-z0-9-]++\)[\x20./]?[A-Za-z-]*[0-9])|(?<![A-Za-z0-9-])){
 GROUP_SIZES = (6, 42)
 
 CONTEXT = 60
-ROUNDS = 3
 LEAST_SUPPORT = 5.0
 LEAST_PRECISION = 0.6
 LEAST_CONFIDENCE = 0.8
@@ -79,8 +79,8 @@ def _discovered(found: DataFrame) -> DataFrame | None:
         mentions.where(F.col("pattern") != "").groupBy("pattern", "hit").agg(F.max(F.col("seed").cast("double")).alias("seed")),
         "identifier-graph",
     )
-    scored, instances = edges.withColumn("confidence", F.col("seed")), None
-    for _ in range(ROUNDS):
+    scored, passed = edges.withColumn("confidence", F.col("seed")), None
+    while True:
         patterns = scored.groupBy("pattern").agg(F.sum("confidence").alias("support"), F.count("*").alias("instances"))
         patterns = patterns.withColumn("precision", F.col("support") / (F.col("instances") + 1))
         patterns = kept(patterns.where((F.col("support") >= LEAST_SUPPORT) & (F.col("precision") >= LEAST_PRECISION)), "identifier-patterns")
@@ -90,8 +90,11 @@ def _discovered(found: DataFrame) -> DataFrame | None:
         instances = kept(unseen, "identifier-instances")
         if instances.isEmpty():
             return None
+        sure = instances.where(F.col("confidence") >= LEAST_CONFIDENCE).select("hit")
+        before, passed = passed, (patterns.count(), sure.count())
+        if passed == before:
+            break
         scored = edges.join(instances, "hit", "left").withColumn("confidence", F.greatest("seed", F.coalesce("confidence", F.lit(0.0))))
-    sure = instances.where(F.col("confidence") >= LEAST_CONFIDENCE).select("hit")
     return mentions.where(~F.col("seed")).join(sure, "hit").select("row_no", "start", "end", "hit")
 
 

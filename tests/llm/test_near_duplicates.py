@@ -85,13 +85,49 @@ def test_leaks_are_found_and_others_left_alone(spark):
     docs = spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = contamination.find_contamination(docs, benchmark)
-    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [(i, i, 1.0) for i in range(4)]
+    assert sorted((r["doc_id"], r["item_id"], r["containment"]) for r in found.collect()) == [(i, i, 1.0) for i in range(5)]
     clean = contamination.without_contamination(docs, benchmark)
     assert clean.columns == docs.columns and sorted(r["doc_id"] or -1 for r in clean.collect()) == [-1, 4, 20, 21, 22]
     assert contamination.find_contamination(docs.limit(0), benchmark).collect() == []
     assert contamination.find_contamination(docs, benchmark.limit(0)).collect() == []
 
 
+def test_short_items_match_whole(spark):
+    texts = ["Answer: yes, in the morning.", "in the late morning", "我们今天去北京大学", "今天", "yes", "", None, "…"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = ["in the morning", "Yes!", "今天去北京大学", "", None, "...", "absent"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_contamination(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(0, 0), (0, 1), (2, 2), (4, 1)]
+    assert sorted(r["doc_id"] for r in contamination.without_contamination(docs, benchmark).collect()) == [0, 1, 3, 4, 5, 6, 7]
+
+
+def test_contamination_matches_brute_force(spark):
+    rng = np.random.default_rng(8)
+    words = [f"w{i}" for i in range(12)]
+    items = {i: [str(w) for w in rng.choice(words, n)] for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 14, 30, 60])}
+    docs = {}
+    for i in range(200):  # each document holds one item with up to two words changed
+        item = list(items[i % 10])
+        for at in rng.integers(0, len(item), i % 3):
+            item[at] = "other"
+        docs[i] = [*map(str, rng.choice(words, 20)), *item, *map(str, rng.choice(words, 20))]
+
+    def shingles(text, n):
+        return {tuple(text[k : k + n]) for k in range(len(text) - n + 1)}
+
+    want = set()
+    for d, text in docs.items():
+        for i, item in items.items():
+            n = min(5, len(item))
+            whole = shingles(item, n)
+            if len(whole & shingles(text, n)) >= 0.8 * len(whole):
+                want.add((d, i))
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in rows.items()], f"{name} long, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    assert {(r["doc_id"], r["item_id"]) for r in contamination.find_contamination(*tables).collect()} == want
+    assert len(want) > 100
+
+
 def test_top_products_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATES", 40)
     monkeypatch.setattr(topk, "QUERIES", 7)
