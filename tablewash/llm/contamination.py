@@ -21,14 +21,16 @@ from tablewash.llm.tables import kept, read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Scripts written without spaces: each character counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Scripts written without spaces, where each character counts as a word: Thai and Lao, Burmese, Khmer, Kana, Han.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 
 
 def _word_list(text_col: str) -> Column:
     """Runs of letters and digits in lower case, or single characters of ``UNSPACED``; a text without any is one empty word."""
-    spaced = F.regexp_replace(F.lower(F.coalesce(F.col(text_col), F.lit(""))), UNSPACED, " $1 ")
-    return F.split(F.trim(F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " ")), " ")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    # Texts in plain ASCII, one byte a character, hold none of these scripts.
+    spaced = F.when(F.octet_length(text) > F.length(text), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    return F.split(F.trim(F.regexp_replace(F.lower(spaced), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
 def _words(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
