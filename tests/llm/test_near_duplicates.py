@@ -143,3 +143,10 @@ def test_top_products_match_brute_force(spark, monkeypatch):
     assert got == {q: sorted((-int(whole[q] @ whole[i]), i) for i in range(300) if i != q)[:6] for q in range(0, 300, 10)}
     assert topk.top_products(df.limit(0), F.lit(True)).collect() == []
     assert topk.top_products(df.where("vec_id < 3"), F.col("id") == 0, k=6).count() == 2
+
+
+def test_top_products_never_gather_vectors_in_the_driver(spark):
+    df = spark.range(300).selectExpr("id vec_id", "array(sin(id), cos(id)) embedding")
+    found = topk.top_products(df, F.col("id") % 10 == 0)
+    assert found.count() == 600
+    assert "Broadcast" not in found._jdf.queryExecution().toString()
