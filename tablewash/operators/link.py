@@ -1,11 +1,9 @@
 """Connected components of rows linked through shared key values.
 
-Rows and key values form a bipartite graph (a row is linked to each of its
-keys). Every row starts labelled with its own id; each round, a key takes the
-smallest label of its rows and a row the smallest label of its keys, then
-labels jump along their own pointers (label of the label). Rounds repeat until
-no label changes; each round's labels are checkpointed to cut the lineage.
-The smallest id of a component is its label at the end.
+The smallest row of a key stands for the key: every other row that holds the key is linked to
+it. So only numbers go through the rounds of the component search, not the keys' texts; keys of
+one row link nothing, and rows without others are left out. The smallest id of a component is
+its label at the end.
 
 A hot key (one value shared by a large share of rows) only meets aggregations
 (``min``, merged map-side) and joins that AQE can split when skewed: it can because the
@@ -17,30 +15,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.llm.components import connected_components
 from tablewash.workspace import checkpoint_root
 
 
 def link_components(nodes: DataFrame, memberships: DataFrame, node: str = "row_id", key: str = "key") -> DataFrame:
     """``nodes`` (node ids) and ``memberships`` (node, key) -> (node, component)."""
     checkpoint_root(nodes.sparkSession)
-    edges = memberships.select(F.col(node).alias("_n"), F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    edges = edges.checkpoint()
-    labels = nodes.select(F.col(node).alias("_n"), F.col(node).alias("_l")).checkpoint()
-    total = labels.agg(F.sum(F.col("_l").cast("decimal(38,0)"))).first()[0]
-    while True:
-        key_min = edges.join(labels, "_n").groupBy("_k").agg(F.min("_l").alias("_kl")).checkpoint()
-        via_keys = edges.join(key_min, "_k").groupBy("_n").agg(F.min("_kl").alias("_nl"))
-        stepped = labels.join(via_keys, "_n", "left").select("_n", F.least("_l", F.coalesce("_nl", "_l")).alias("_l"))
-        # pointer jump: a label is a node of the same component; take that node's label
-        jumped = stepped.alias("a").join(stepped.alias("b"), F.col("a._l") == F.col("b._n"), "left").select(
-            F.col("a._n").alias("_n"), F.least(F.col("a._l"), F.coalesce(F.col("b._l"), F.col("a._l"))).alias("_l")
-        )
-        labels = jumped.checkpoint()
-        new_total = labels.agg(F.sum(F.col("_l").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    return labels.select(F.col("_n").alias(node), F.col("_l").alias("component"))
+    named = memberships.select(F.col(node).alias("_n"), F.col(key).alias("_k")).where(F.col("_k").isNotNull())
+    hubs = named.groupBy("_k").agg(F.min("_n").alias("_h"), F.max("_n").alias("_last")).where("_h <> _last").select("_k", "_h").checkpoint()
+    links = named.join(hubs, "_k").select(F.col("_n").alias("a"), F.col("_h").alias("b"))
+    roots = connected_components(links)
+    firsts = roots.groupBy("root").agg(F.min("node").alias("component")).checkpoint()
+    found = roots.join(firsts, "root").select(F.col("node").alias(node), "component")
+    return nodes.select(node).join(found, node, "left").select(node, F.coalesce("component", node).alias("component"))
 
 
 def component_sizes(components: DataFrame, node: str = "row_id") -> DataFrame:

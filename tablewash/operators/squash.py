@@ -1,6 +1,8 @@
 """Squash: merge rows that share key values into one row, with a strategy per column.
 
-Plan (two aggregations, no per-group Python):
+Rows of one group meet in one task, which merges them in a single aggregation: each row
+is shuffled once. Groups of more than ``LARGE`` rows are spread over many tasks instead, in
+two aggregations (no per-group Python):
 
 1. Every row is unpivoted into ``(group, column, value)`` entries and those are
    aggregated to ``(group, column, value) -> count, first order, last order``.
@@ -27,6 +29,8 @@ from tablewash.operators.columns import rename_columns
 from tablewash.operators.order import with_position
 from tablewash.workspace import checkpoint_root
 
+#: Rows of a group that one task merges at most.
+LARGE = 10_000
 #: Order keys whose rows are concatenated by one task at most.
 ORDER_RANGE = 100_000
 
@@ -109,7 +113,46 @@ def squash(
     if all(strategies[c].kind in ("first", "last") for c in cols):
         return _first_last(base, keys, group, {c: strategies[c].kind for c in cols}, order_by, count_col)
 
-    return merge_values(count_values(base, keys, strategies, order_by), keys, strategies, order_by, count_col)
+    large = _large_groups(base, keys)
+    if large is None:
+        return _merged_at_once(base, keys, strategies, order_by, count_col)
+    marked = base.join(F.broadcast(large), keys, "left")
+    spread = F.col("_large").isNotNull() & F.col("_apart").isNull()
+    small = _merged_at_once(marked.where(~spread), keys, strategies, order_by, count_col)
+    counted = count_values(marked.where(spread), keys, strategies, order_by)
+    return small.unionByName(merge_values(counted, keys, strategies, order_by, count_col))
+
+
+def _large_groups(base: DataFrame, keys) -> DataFrame | None:
+    """The keys of groups with more than ``LARGE`` rows, marked by ``_large``; None if there are none."""
+    checkpoint_root(base.sparkSession)
+    sizes = base.where(F.col("_apart").isNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_large"))
+    large = sizes.where(F.col("_large") > LARGE).checkpoint()
+    return None if large.isEmpty() else large
+
+
+def _merged_at_once(base: DataFrame, keys, strategies: dict, order_by: str, count_col: str) -> DataFrame:
+    """``squash`` for groups whose rows fit one task."""
+    group = [*keys, "_apart"]
+    cols = [c for c, s in strategies.items() if s.kind != "remove"]
+    texts = base.select(*group, F.col(order_by).alias("_o"), *[F.col(c).cast("string").alias(f"_v{i}") for i, c in enumerate(cols)])
+    aggs, values = [F.count(F.lit(1)).alias("_n"), F.min("_o").alias("_first")], []
+    for i, c in enumerate(cols):
+        s, v = strategies[c], F.col(f"_v{i}")
+        placed = F.struct(F.col("_o").alias("o"), v.alias("v"))
+        if s.kind == "majority":
+            merged = F.mode(F.when(_present(v), v), True)
+        elif s.kind in ("first", "last"):
+            merged = (F.min if s.kind == "first" else F.max)(placed)["v"]
+        else:
+            items = F.transform(F.array_sort(F.collect_list(F.when(_present(v), placed))), lambda x: x["v"])
+            items = F.array_distinct(items) if s.deduplicate else items
+            merged = F.when(F.size(items) > 0, F.array_join(items, s.delimiter))
+        # A row that stays alone keeps its null or ''.
+        aggs += [merged.alias(f"_merged{i}"), F.bool_or(v == "").alias(f"_blank{i}")]
+        values.append(F.coalesce(f"_merged{i}", F.when((F.col("_n") > 1) | F.col(f"_blank{i}"), "")).alias(c))
+    merged_groups = texts.repartition(*group).groupBy(*group).agg(*aggs)
+    return merged_groups.select(F.col("_first").alias(order_by), *keys, F.col("_n").alias(count_col), *values)
 
 
 def count_values(base: DataFrame, keys, strategies: dict, order_by: str = "row_id") -> DataFrame:

@@ -70,19 +70,20 @@ def merge_people(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = rows.select("row", words.alias("n"), F.lower(strip_ws("email")).alias("e"), phone_digits("phone").alias("d")).where("n <> ''")
     keys = F.array(*[F.when(F.col(c) != "", F.to_json(F.array(F.lit(c), "n", c))) for c in ("e", "d")])
     linked = link_components(rows.select("row"), staged.select("row", F.explode(keys).alias("key")), "row", "key")
-    linked.withColumnRenamed("component", "person").write.parquet(f"{folder}/persons")
+    # Written with the rows' own columns, so that later steps needn't join them again.
+    rows.join(linked.withColumnRenamed("component", "person"), "row").write.parquet(f"{folder}/persons")
     persons = spark.read.parquet(f"{folder}/persons")
 
     def filled(value):
         return F.when(strip_ws(value) != "", value)
 
     clean = {"name": strip_ws("name"), "phone": normalize_phone("phone", "dashes")["value"], "city": strip_ws("city"), "email": F.lower(strip_ws("email"))}
-    cleaned = rows.join(persons, "row").select("row", "person", *[v.alias(c) for c, v in clean.items()])
+    cleaned = persons.select("row", "person", *[v.alias(c) for c, v in clean.items()])
     cleaned = cleaned.select("row", "person", *[filled(F.col(c)).alias(c) for c in columns])
     merged = squash(cleaned, ["person"], dict.fromkeys(columns, "majority"), order_by="row")
     merged.write.parquet(f"{folder}/merged")
     merged = spark.read.parquet(f"{folder}/merged")
-    rows.join(persons, "row").join(merged.where("n_rows > 1").select("person"), "person").write.parquet(f"{folder}/originals")
+    persons.join(merged.where("n_rows > 1").select("person"), "person").write.parquet(f"{folder}/originals")
     partner = F.col("person") >= AFTER_CONTACTS
     return merged.select(
         F.when(partner, "partner").otherwise("contact").alias("first_source"), F.when(partner, F.col("person") - AFTER_CONTACTS).otherwise(F.col("person")).alias("first_id"),

@@ -114,3 +114,22 @@ def test_squash_independent_of_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_of_small_groups_are_shuffled_once(spark, monkeypatch):
+    from tablewash.operators import squash as op
+
+    values = ["x", "", None, "y", "x", "y", "z"]
+    rows = [(i, f"k{i % 5}" if i % 11 else None, values[i % 7], values[i * i % 7], values[i // 5 % 7]) for i in range(90)] + [(90, "a", None, "", "v"), (91, "b", "", None, "")]
+    df = spark.createDataFrame(rows, "row_id long, k string, a string, b string, c string")
+    strategies = {"a": "majority", "b": "last", "c": op.Strategy("concatenate", "; ", deduplicate=True)}
+    once = op.squash(df, ["k"], strategies)
+    assert _plan(once).count("Exchange") == 1
+    monkeypatch.setattr(op, "LARGE", 16)
+    spread = op.squash(df, ["k"], strategies)
+    assert _plan(spread).count("Exchange") > 1
+    assert sorted(once.collect()) == sorted(spread.collect())

@@ -108,3 +108,16 @@ def test_merged_people(spark, sf):
         want.add((*rows[first][:2], len(group), name, phone, city, email))
     got = people.merge_people(spark, base).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want) < len(rows)
+
+
+def test_links_hold_numbers_only_and_leave_out_lone_rows(spark, monkeypatch):
+    from tablewash.operators import link
+
+    seen, search = [], link.connected_components
+    monkeypatch.setattr(link, "connected_components", lambda links: seen.append(links) or search(links))
+    keys = [(1, "a"), (4, "a"), (4, "b"), (7, "b"), (7, "c"), (2, "d"), (3, None), (5, "e"), (6, "e")]
+    nodes, held = spark.range(1, 9).toDF("row_id"), spark.createDataFrame(keys, "row_id long, key string")
+    got = dict(link.link_components(nodes, held).collect())
+    assert got == {1: 1, 4: 1, 7: 1, 2: 2, 3: 3, 5: 5, 6: 5, 8: 8}
+    assert {t for _, t in seen[0].dtypes} == {"bigint"}
+    assert {r.a for r in seen[0].collect()} | {r.b for r in seen[0].collect()} == {1, 4, 5, 6, 7}
