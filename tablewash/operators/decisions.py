@@ -7,7 +7,7 @@ group and every later one, by group number, are skipped). A group without a
 decision is accepted; of several decisions for one key the latest counts.
 
 Plan: the small per-group table (sizes, numbers, decisions) is joined to the
-rows once; untouched, skipped and merged rows are three filters of that one
+rows once and the result is written, as all outputs are made from it; untouched, skipped and merged rows are three filters of that one
 annotated table, and merged rows come from one ``squash`` aggregation. An
 unknown action merges, as accept does.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import strip_ws
 from tablewash.operators.squash import duplicate_groups, squash
-from tablewash.workspace import checkpoint_root
+from tablewash.workspace import checkpoint_root, work_dir
 
 DECISIONS = ("accept", "edit", "add", "skip", "remove", "stop")
 
@@ -64,9 +64,17 @@ def decided_groups(df: DataFrame, decisions: DataFrame, key: str, order_by: str
     return g.withColumn("effective", effective).checkpoint()
 
 
-def decision_originals(df: DataFrame, groups: DataFrame, key: str, effective: str) -> DataFrame:
+def with_fates(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """The rows, written with ``group_num`` and ``effective`` of their group; both are null outside groups."""
+    path = work_dir(df.sparkSession, "decided-rows")
+    df.join(groups.select(key, "group_num", "effective"), key, "left").select(*df.columns, "group_num", "effective").write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def decision_originals(fated: DataFrame, effective: str) -> DataFrame:
     """The unchanged rows of all groups with this fate, each with its group's number."""
-    return df.join(groups.where(F.col("effective") == effective).select(key, "group_num"), key).select("group_num", *df.columns)
+    rows = fated.where(F.col("effective") == effective).drop("effective")
+    return rows.select("group_num", *[c for c in rows.columns if c != "group_num"])
 
 
 def decision_report(result: DataFrame, groups: DataFrame, key: str, order_by: str = "row_id") -> DataFrame:
@@ -88,14 +96,17 @@ def squash_with_decisions(
     extra_columns=(),
     order_by: str = "row_id",
     groups: DataFrame | None = None,
+    fated: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows with ``origin`` ('untouched', 'skipped', 'merged', 'added') and ``seq``."""
+    """Rows with ``origin`` ('untouched', 'skipped', 'merged', 'added') and ``seq``.
+
+    ``groups`` and ``fated`` are the results of ``decided_groups`` and ``with_fates``, if at hand."""
     value_columns = list(value_columns)
     extra = list(extra_columns)
     out_cols = [key] + value_columns + extra
     info = decided_groups(df, decisions, key, order_by) if groups is None else groups
-    info = info.select(key, "effective", "action", "overrides", "new_rows")
-    annotated = df.join(info.select(key, "effective"), key, "left")
+    annotated = with_fates(df.select(order_by, key, *value_columns), info, key) if fated is None else fated
+    info = info.select(key, "action", "overrides", "new_rows")
 
     passthrough = annotated.where(F.col("effective").isNull() | (F.col("effective") == "skip")).select(
         F.col(order_by),
@@ -105,7 +116,7 @@ def squash_with_decisions(
         *[F.lit("").alias(c) for c in extra],
     )
     to_merge = annotated.where(F.col("effective") == "merge")
-    merged = squash(to_merge.drop("effective"), [key], {c: "majority" for c in value_columns}, order_by)
+    merged = squash(to_merge, [key], {c: "majority" for c in value_columns}, order_by)
     merged = merged.join(info, key)
     base = {c: F.col(c) for c in [key] + value_columns}
     base.update({c: F.lit("") for c in extra})

@@ -178,7 +178,7 @@ def _decided_merge(spark: SparkSession, base_dir: str):
 
     Originals of merged and of removed groups and the report are written beside the
     session's steps. The result is saved as a step unless no group was merged or removed."""
-    from tablewash.operators.decisions import decided_groups, decision_originals, decision_report, squash_with_decisions
+    from tablewash.operators.decisions import decided_groups, decision_originals, decision_report, squash_with_decisions, with_fates
     from tablewash.plans.steps import start
     from tablewash.sources.tables import read_table
 
@@ -186,12 +186,12 @@ def _decided_merge(spark: SparkSession, base_dir: str):
     df = store.current()
     decisions = read_table(spark, base_dir, "merge_decisions")
     groups = decided_groups(df, decisions, "email")
-    rows = df.select("row_id", "email", *DECISION_COLUMNS)
-    out = squash_with_decisions(rows, decisions, "email", DECISION_COLUMNS, extra_columns=["region"], groups=groups)
+    fated = with_fates(df, groups, "email")
+    out = squash_with_decisions(df, decisions, "email", DECISION_COLUMNS, extra_columns=["region"], groups=groups, fated=fated)
     out = out.select("row_id", "origin", F.col("seq").cast("int").alias("seq"), "email", *DECISION_COLUMNS, "region")
     counts = {r["effective"]: r["count"] for r in groups.groupBy("effective").count().collect()}
     merged, removed = counts.get("merge", 0), counts.get("remove", 0)
-    sides = {f"{name}_originals": decision_originals(df, groups, "email", fate) for name, fate in (("merged", "merge"), ("removed", "remove"))}
+    sides = {f"{name}_originals": decision_originals(fated, fate) for name, fate in (("merged", "merge"), ("removed", "remove"))}
     if merged or removed:
         out = store.save(out, "Squash Decisions", {"key": "email", "strategy": "majority"}, {"groups_merged": merged, "groups_removed": removed})
     return out, store.write_sides(sides | {"decision_report": decision_report(out, groups, "email")})

@@ -23,3 +23,12 @@ def test_merge_step_originals(spark, sf_tiny):
     result = steps.squash_contacts_step(spark, sf_tiny).where("n_rows > 1").select("email", "n_rows")
     originals = steps.squash_contacts_originals(spark, sf_tiny)
     assert sorted(result.collect()) == sorted(originals.groupBy("email").agg(F.count("*").alias("n_rows")).collect())
+
+
+def test_decided_merge_joins_the_rows_to_their_groups_once(spark, sf_tiny, monkeypatch):
+    from tablewash.operators import decisions
+
+    calls, join = [], decisions.with_fates
+    monkeypatch.setattr(decisions, "with_fates", lambda *args: calls.append(args) or join(*args))
+    assert merge.squash_decisions_report(spark, sf_tiny).count() > 0
+    assert len(calls) == 1
