@@ -32,3 +32,20 @@ def test_decided_merge_joins_the_rows_to_their_groups_once(spark, sf_tiny, monke
     monkeypatch.setattr(decisions, "with_fates", lambda *args: calls.append(args) or join(*args))
     assert merge.squash_decisions_report(spark, sf_tiny).count() > 0
     assert len(calls) == 1
+
+
+def _decided(spark):
+    from tablewash.operators import decisions
+
+    rows = spark.createDataFrame([(i, f"k{i // 2}", v) for i, v in enumerate("abbbcd")], "row_id long, email string, name string")
+    pairs = "array<struct<field:string,new_value:string>>"
+    given = spark.createDataFrame([(1, "k1", "remove", 1, None, None)], f"decision_id long, email string, action string, decided_at long, overrides {pairs}, new_rows array<{pairs}>")
+    groups = decisions.decided_groups(rows, given, "email")
+    return decisions, rows, given, groups
+
+
+def test_originals_need_no_further_join(spark):
+    decisions, rows, _, groups = _decided(spark)
+    originals = decisions.decision_originals(decisions.with_fates(rows, groups, "email"), "remove")
+    assert sorted(map(tuple, originals.collect())) == [(2, 2, "k1", "b"), (2, 3, "k1", "b")]
+    assert "Join" not in originals._jdf.queryExecution().executedPlan().toString()
