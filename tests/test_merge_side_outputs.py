@@ -49,3 +49,11 @@ def test_originals_need_no_further_join(spark):
     originals = decisions.decision_originals(decisions.with_fates(rows, groups, "email"), "remove")
     assert sorted(map(tuple, originals.collect())) == [(2, 2, "k1", "b"), (2, 3, "k1", "b")]
     assert "Join" not in originals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_merged_rows_are_joined_to_their_decisions(spark):
+    decisions, rows, given, groups = _decided(spark)
+    merged = decisions.squash_with_decisions(rows, given, "email", ["name"], groups=groups)
+    assert sorted((r.row_id, r.origin, r.name) for r in merged.collect()) == [(0, "merged", "a"), (4, "merged", "c")]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
