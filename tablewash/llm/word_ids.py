@@ -21,7 +21,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Bytes of text laid out at once.
-BLOCK = 1 << 23
+BLOCK = 1 << 21
 #: Words, and parts of words, that a worker remembers at most: about 200 bytes each.
 REMEMBERED = 800_000
 

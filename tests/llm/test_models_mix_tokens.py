@@ -108,3 +108,19 @@ def test_token_table_holds_what_the_tokenizer_gives(spark):
         assert tuple(r) == (doc, start, len(ids), zlib.crc32(ids))
         start += len(ids)
     assert tokens.tokenized(df.limit(0), tokens.default_tokenizer()).collect() == []
+
+
+def test_words_are_laid_out_in_little_memory():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tablewash.llm.tokens import default_tokenizer
+    from tablewash.llm.word_ids import WordIds
+
+    encoder, texts = WordIds(default_tokenizer()), pa.array(["a b c d " * 12_500] * 120)
+    tracemalloc.start()
+    assert {len(ids) for ids in encoder.encode(texts)} == {50_001}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20, peak
