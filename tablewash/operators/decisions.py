@@ -64,10 +64,17 @@ def decided_groups(df: DataFrame, decisions: DataFrame, key: str, order_by: str
     return g.withColumn("effective", effective).checkpoint()
 
 
-def with_fates(df: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """The rows, written with ``group_num`` and ``effective`` of their group; both are null outside groups."""
+def with_fates(df: DataFrame, groups: DataFrame, key: str, staying=None) -> DataFrame:
+    """The rows, written with ``group_num`` and ``effective`` of their group; both are null outside groups.
+
+    Only merged and removed rows are wanted whole later. Of the others just the columns ``staying`` are
+    written, if given; the rest are null."""
     path = work_dir(df.sparkSession, "decided-rows")
-    df.join(groups.select(key, "group_num", "effective"), key, "left").select(*df.columns, "group_num", "effective").write.parquet(path)
+    # Hashing the short table of groups spares sorting the rows, which would spill.
+    joined = df.join(groups.select(key, "group_num", "effective").hint("shuffle_hash"), key, "left")
+    whole = F.col("effective").isin("merge", "remove")
+    columns = [F.col(c) if staying is None or c in staying else F.when(whole, F.col(c)).alias(c) for c in df.columns]
+    joined.select(*columns, "group_num", "effective").write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

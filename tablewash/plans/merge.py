@@ -186,7 +186,7 @@ def _decided_merge(spark: SparkSession, base_dir: str):
     df = store.current()
     decisions = read_table(spark, base_dir, "merge_decisions")
     groups = decided_groups(df, decisions, "email")
-    fated = with_fates(df, groups, "email")
+    fated = with_fates(df, groups, "email", ["row_id", "email", *DECISION_COLUMNS])
     out = squash_with_decisions(df, decisions, "email", DECISION_COLUMNS, extra_columns=["region"], groups=groups, fated=fated)
     out = out.select("row_id", "origin", F.col("seq").cast("int").alias("seq"), "email", *DECISION_COLUMNS, "region")
     counts = {r["effective"]: r["count"] for r in groups.groupBy("effective").count().collect()}

@@ -57,3 +57,10 @@ def test_only_merged_rows_are_joined_to_their_decisions(spark):
     assert sorted((r.row_id, r.origin, r.name) for r in merged.collect()) == [(0, "merged", "a"), (4, "merged", "c")]
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join ") == 1
+
+
+def test_rows_that_stay_are_written_without_columns_that_only_originals_need(spark):
+    decisions, rows, _, groups = _decided(spark)
+    rows = rows.union(spark.createDataFrame([(9, None, "z")], rows.schema))
+    fated = decisions.with_fates(rows, groups.where("email <> 'k2'"), "email", ["row_id", "email"])
+    assert {r["row_id"]: r["name"] for r in fated.collect()} == {0: "a", 1: "b", 2: "b", 3: "b", 4: None, 5: None, 9: None}
