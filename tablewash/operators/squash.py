@@ -266,7 +266,9 @@ def group_sizes(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame:
 
 def duplicate_groups(df: DataFrame, keys, order_by: str = "row_id") -> DataFrame:
     """Groups with more than one row, numbered 1.. in order of first appearance."""
-    groups = group_sizes(df, keys, order_by).where(F.col("n_rows") > 1)
+    checkpoint_root(df.sparkSession)
+    # Numbering reads the groups several times; the rows are counted once.
+    groups = group_sizes(df, keys, order_by).where(F.col("n_rows") > 1).checkpoint()
     return with_position(groups, "first_row_id", "group_num")
 
 

@@ -64,3 +64,13 @@ def test_rows_that_stay_are_written_without_columns_that_only_originals_need(spa
     rows = rows.union(spark.createDataFrame([(9, None, "z")], rows.schema))
     fated = decisions.with_fates(rows, groups.where("email <> 'k2'"), "email", ["row_id", "email"])
     assert {r["row_id"]: r["name"] for r in fated.collect()} == {0: "a", 1: "b", 2: "b", 3: "b", 4: None, 5: None, 9: None}
+
+
+def test_groups_are_counted_once_to_be_numbered(spark):
+    from tablewash.operators.squash import duplicate_groups
+
+    rows = spark.createDataFrame([(i, f"k{i // 2}") for i in range(6)] + [(7, "k9"), (8, None)], "row_id long, email string")
+    groups = duplicate_groups(rows, ["email"])
+    assert sorted(map(tuple, groups.select("group_num", "email", "n_rows").collect())) == [(1, "k0", 2), (2, "k1", 2), (3, "k2", 2)]
+    # What is left to do only adds up the sizes of the ranges of numbers.
+    assert groups._jdf.queryExecution().optimizedPlan().toString().count("Aggregate ") == 1
