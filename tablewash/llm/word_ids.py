@@ -1,15 +1,16 @@
 """Token ids of many texts at once.
 
 Tokenizers never join what stands before a space with the word behind it, so a text's ids are those
-of its words in turn. Arrow finds the distinct words of a block of texts; only words that the
-worker hasn't met are tokenised, and numpy lays out the ids. Two kinds of tokenizers are known
-here: those that drop white space, and byte-level ones, for which a space belongs to its word.
-Others get whole texts.
+of its words in turn. Arrow finds the distinct words of a block of texts; one search splits them all
+into the parts that are tokenised by themselves, only parts that the worker hasn't met are tokenised,
+and numpy lays out the ids. Two kinds of tokenizers are known here: those that drop white space, and
+byte-level ones, for which a space belongs to its word. Others get whole texts.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import unicodedata
 from array import array
 from collections.abc import Iterator
@@ -22,11 +23,11 @@ from tokenizers import Tokenizer
 
 #: Bytes of text laid out at once.
 BLOCK = 1 << 21
-#: Words, and parts of words, that a worker remembers at most: about 200 bytes each.
-REMEMBERED = 800_000
+#: Parts of words that a worker remembers at most: about 200 bytes each.
+REMEMBERED = 500_000
 
-#: Where byte-level tokenizers split a text, as their library defines it.
-BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Where byte-level tokenizers split a text, as their library defines it; a zero character ends the text.
+BYTE_LEVEL = r" ?[\p{L}]+|\0|'s|'t|'re|'ve|'m|'ll|'d| ?[\p{N}]+| ?[^\s\p{L}\p{N}\0]+|\s+(?![^\s\0])|\s+"
 #: A space that opens a word, and texts (for Arrow) in which some space doesn't.
 _OPENING = regex.compile(r" (?=\S)")
 _OTHER_SPACES = r" ([\s\x0B\x1C-\x1F\x{85}\pZ]|$)"
@@ -44,13 +45,18 @@ def _byte_letters() -> dict[int, str]:
 class _Parts(dict):
     """Ids of parts of words; those not met before are tokenised when they are asked for."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.model, self.letters = tokenizer.model, _byte_letters()
+    def __init__(self, tokenizer: Tokenizer, mark: str) -> None:
+        self.model, self.letters, self.mark = tokenizer.model, _byte_letters(), mark
+        self[mark] = b""
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        written = (part if part.isascii() else part.encode().decode("latin-1")).translate(self.letters)
+            self[self.mark] = b""
+        if part.isascii() and part.isprintable():
+            written = part.replace(" ", self.letters[32])
+        else:
+            written = part.encode().decode("latin-1").translate(self.letters)
         found = self[part] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
         return found
 
@@ -61,28 +67,47 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(definition)
         parts = json.loads(definition)
         #: Words with added tokens, or with characters that only Python takes for white space, aren't split here.
-        self.odd = regex.compile("|".join([r"[\x1C-\x1F]", *(regex.escape(t["content"]) for t in parts.get("added_tokens") or [])]))
+        self.odd = [*"\x1c\x1d\x1e\x1f", *(t["content"] for t in parts.get("added_tokens") or [])]
         splitter = parts.get("pre_tokenizer") or {}
         steps = splitter.get("pretokenizers") or [{}]
         changes = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
         regular = not parts.get("truncation") and not parts.get("padding") and not parts["model"].get("dropout") and not any(" " in t["content"] for t in parts.get("added_tokens") or [])
-        #: Splits a word into the parts that are tokenised by themselves; None if only the tokenizer can tell.
+        #: Splits words, each with a mark behind it, into the parts that are tokenised by themselves; None if only the tokenizer can tell.
         self.parts = None
         self.spaced = regular and splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space") and not parts.get("normalizer")
         if self.spaced:
             self.parts = regex.compile(BYTE_LEVEL)
         elif regular and changes == ["NFC", "Replace", "Lowercase"] and steps[0].get("behavior") == "Removed" and steps[0].get("invert") and [s["type"] for s in steps[1:]] == ["ByteLevel"]:
-            self.parts = regex.compile(steps[0]["pattern"]["Regex"])
-        self.known_words: dict[str, bytes] = {}
-        self.known_parts = _Parts(self.tokenizer)
-
-    def _ids(self, text: str, maybe_odd: bool = True) -> bytes:
-        if maybe_odd and self.odd.search(text):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            self.parts = regex.compile(rf"\n|{steps[0]['pattern']['Regex']}")
+        #: The same for ASCII words, which need no tables of letters.
+        self.plain = self.parts and re.compile(self.parts.pattern.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9"))
+        self.mark = "\0" if self.spaced else "\n"
+        self.known_parts = _Parts(self.tokenizer, self.mark)
+
+    def _marked(self, words: pa.Array, before: str) -> str:
+        """All words in one text, each between ``before`` and a mark."""
+        if not len(words):
+            return ""
+        together = pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words)
+        return before + pc.binary_join(together, self.mark + before)[0].as_py() + self.mark
+
+    def _ids(self, words: pa.Array, before: str) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of the words in turn, number of ids of each word), where ``before`` stands before each word."""
+        text, odd = self._marked(words, before), {}
+        if text.count(self.mark) > len(words) or any(o in text for o in self.odd):
+            listed = [before + w for w in words.to_pylist()]
+            odd = {i: array("I", self.tokenizer.encode(w, add_special_tokens=False).ids).tobytes() for i, w in enumerate(listed) if any(o in w for o in (self.mark, *self.odd))}
+            text = self.mark.join(["" if i in odd else w for i, w in enumerate(listed)] + [""])
         if not self.spaced:
-            # Lower case is taken letter by letter, whatever stands beside it.
-            text = text.lower() if text.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", text)))
-        return b"".join(map(self.known_parts.__getitem__, self.parts.findall(text)))
+            # Lower case is taken letter by letter, whatever stands beside it; only sigma has a form for the end of words.
+            text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        parts = (self.plain if text.isascii() else self.parts).findall(text)
+        found = list(map(self.known_parts.__getitem__, parts))
+        marks = [i for i, part in enumerate(parts) if part == self.mark]
+        for i, ids in odd.items():
+            found[marks[i]] = ids
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)[marks]
+        return np.frombuffer(b"".join(found), "<u4"), np.diff(ends, prepend=0)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text. For byte-level tokenizers all but the first had a space before them."""
@@ -104,23 +129,17 @@ class WordIds:
         counts = np.concatenate([[0], np.cumsum(words.value_lengths().to_numpy())])
         flat = words.flatten()
         coded = flat.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        which = coded.indices.to_numpy()
-        found = list(map(self.known_words.get, distinct))
-        if len(self.known_words) > REMEMBERED:
-            self.known_words.clear()
-        before, new = " " * self.spaced, [i for i, ids in enumerate(found) if ids is None]
-        maybe_odd = bool(self.odd.search("\n".join([distinct[i] for i in new])))
-        for i in new:
-            found[i] = self.known_words[distinct[i]] = self._ids(before + distinct[i], maybe_odd)
+        distinct, which = coded.dictionary, coded.indices.to_numpy()
+        plain = pc.string_is_ascii(distinct)
+        flags = plain.to_numpy(zero_copy_only=False)
+        place = np.where(flags, np.cumsum(flags), flags.sum() + np.cumsum(~flags)) - 1
+        which, before = place[which], " " * self.spaced
+        found = [self._ids(distinct.filter(plain), before), self._ids(distinct.filter(pc.invert(plain)), before)]
         if self.spaced:
             # First words stand without a space.
-            which = which.copy()
-            firsts = flat.take(pa.array(counts[:-1])).to_pylist()
-            which[counts[:-1]] = len(found) + np.arange(len(firsts))
-            found += map(self._ids, firsts)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        ids = np.frombuffer(b"".join(found), "<u4")
+            which[counts[:-1]] = len(distinct) + np.arange(len(texts))
+            found.append(self._ids(flat.take(pa.array(counts[:-1])), ""))
+        ids, sizes = map(np.concatenate, zip(*found, strict=True))
         size = sizes[which]
         ends = np.concatenate([[0], np.cumsum(size)])
         source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], size) + np.arange(ends[-1])

@@ -124,3 +124,36 @@ def test_words_are_laid_out_in_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100 << 20, peak
+
+
+def test_each_word_is_remembered_once():
+    import itertools
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from tablewash.llm.tokens import default_tokenizer
+    from tablewash.llm.word_ids import WordIds
+
+    # Made-up words, each of them new.
+    encoder, texts = WordIds(default_tokenizer()), pa.array([" ".join(map("".join, itertools.product("aeioukrstn", repeat=5)))])
+    tracemalloc.start()
+    assert sum(len(ids) for ids in encoder.encode(texts)) >= 100_000
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 18 << 20, held
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
+def test_unusual_characters_give_the_ids_of_the_tokenizer(name):
+    import os
+    from pathlib import Path
+
+    import pyarrow as pa
+
+    from tablewash.llm.word_ids import WordIds
+
+    definition = (Path(os.environ["TOKENIZER_DIR"]) / f"{name}.json").read_text(encoding="utf-8")
+    texts = ["a\0b c", "x\n y\0 \0", "\0", "½ Ⅷ² a1½", "ΟΔΟΣ Σ aΣ, é", "a\x1cb <|endoftext|>c\0", "it's ß's I'LL\n\n z  ", "a\x7f \x01b"]
+    plain = Tokenizer.from_str(definition)
+    assert [ids.tolist() for ids in WordIds(definition).encode(pa.array(texts))] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
