@@ -16,24 +16,18 @@ LAYOUTS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8),
 ESCAPE = 15
 
 
-_COUNTS, _WIDTHS = np.array(LAYOUTS).T
-#: The first selectors hold many tiny values and are tried only where 15 values are tiny.
-_TINY = 3
-
-
-def _select(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The selector that takes the most values from each place in ``at`` on."""
-
-    def first(which: slice, places: np.ndarray) -> np.ndarray:
-        widest = np.maximum.accumulate(bits.take(places[:, None] + np.arange(_COUNTS[which][0])), axis=1)
-        fits = widest.take(_COUNTS[which] - 1, axis=1) <= _WIDTHS[which]
-        return np.where(fits.any(1), fits.argmax(1) + which.start, ESCAPE)
-
-    chosen = first(slice(_TINY, len(LAYOUTS)), at)
-    tiny = np.flatnonzero(chosen == _TINY)
-    if len(tiny):
-        better = first(slice(0, _TINY), at[tiny])
-        chosen[tiny] = np.where(better == ESCAPE, _TINY, better)
+def _select(bits: np.ndarray) -> np.ndarray:
+    """The selector that takes the most values from each place on; ``bits`` ends with as many places to spare."""
+    n = len(bits) - LAYOUTS[0][0]
+    chosen = np.full(n, ESCAPE, np.uint8)
+    widest, reach = bits, 1
+    for s in reversed(range(len(LAYOUTS))):
+        count, width = LAYOUTS[s]
+        # The widest of ``count`` values is that of two runs which overlap or meet.
+        while reach < count:
+            step = min(reach, count - reach)
+            widest, reach = np.maximum(widest[:-step], widest[step:]), reach + step
+        chosen = np.minimum(chosen, (widest[:n] > width) * np.uint8(ESCAPE) | np.uint8(s))
     return chosen
 
 
@@ -48,23 +42,24 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros((blocks, row), np.uint64)
     padded[:, :BLOCK] = np.append(values.astype(np.uint64), np.zeros(blocks * BLOCK - n, np.uint64)).reshape(blocks, BLOCK)
     padded = padded.ravel()
-    bits = np.frexp(padded.astype(np.float64))[1].astype(np.uint8)
-    counts = np.array([c for c, _ in LAYOUTS] + [0, 1])
+    # A number's width is the exponent of its floating-point form.
+    bits = np.maximum((padded.astype(np.float64).view(np.int64) >> 52) - 1022, 0).astype(np.uint8)
+    selectors = np.append(_select(bits), np.full(LAYOUTS[0][0], ESCAPE, np.uint8))
+    steps = np.array([c for c, _ in LAYOUTS] + [0, 1], np.uint8)[selectors]
     # All blocks step from word to word together.
-    starts, selectors, owners = [], [], []
+    starts, owners = [], []
     block = np.arange(blocks)
     at, ends = block * row, block * row + np.minimum(BLOCK, n - block * BLOCK)
     while len(at):
-        chosen = _select(bits, at)
         starts.append(at)
-        selectors.append(chosen)
         owners.append(block)
-        at = at + counts[chosen]
-        going = at < ends[block]
+        at = at + steps.take(at)
+        going = at < ends.take(block)
         at, block = at[going], block[going]
-    start, selector, owner = map(np.concatenate, (starts, selectors, owners))
+    start, owner = map(np.concatenate, (starts, owners))
     order = np.argsort(start, kind="stable")
-    start, selector, owner = start[order], selector[order], owner[order]
+    start, owner = start[order], owner[order]
+    selector = selectors[start]
     escaped = selector == ESCAPE
     place = np.arange(len(start)) + np.cumsum(escaped) - escaped
     words = np.zeros(len(start) + int(escaped.sum()), np.uint64)

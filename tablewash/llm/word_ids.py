@@ -23,8 +23,10 @@ from tokenizers import Tokenizer
 
 #: Bytes of text laid out at once.
 BLOCK = 1 << 21
-#: Parts of words that a worker remembers at most: about 200 bytes each.
+#: Once a worker remembers so many parts of words, at under 200 bytes each, it starts anew with the next block.
 REMEMBERED = 500_000
+#: Letters that the tokenizer's model takes in one call, unless a single part is longer.
+TOGETHER = 2000
 
 #: Where byte-level tokenizers split a text, as their library defines it; a zero character ends the text.
 BYTE_LEVEL = r" ?[\p{L}]+|\0|'s|'t|'re|'ve|'m|'ll|'d| ?[\p{N}]+| ?[^\s\p{L}\p{N}\0]+|\s+(?![^\s\0])|\s+"
@@ -42,23 +44,56 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def _gathered(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Runs of ``ids`` one after the other, each given by its start and size."""
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class _Parts(dict):
-    """Ids of parts of words; those not met before are tokenised when they are asked for."""
+    """Numbers of parts of words. The ids of part ``n`` are ``ids[starts[n]:ends[n]]`` once ``tokenize`` has run; the mark is part 0, without ids."""
 
-    def __init__(self, tokenizer: Tokenizer, mark: str) -> None:
+    def __init__(self, tokenizer: Tokenizer, model: dict, mark: str) -> None:
         self.model, self.letters, self.mark = tokenizer.model, _byte_letters(), mark
-        self[mark] = b""
-
-    def __missing__(self, part: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-            self[self.mark] = b""
-        if part.isascii() and part.isprintable():
-            written = part.replace(" ", self.letters[32])
-        else:
-            written = part.encode().decode("latin-1").translate(self.letters)
-        found = self[part] = array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
-        return found
+        # A letter that joins no other keeps parts apart, so that the model can take many in one call.
+        alone = self.letters[0]
+        whole = model.get("type") != "BPE" or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix") or model.get("ignore_merges")
+        self.between = model["vocab"].get(alone) if mark == "\0" and not whole and sum(alone in token for token in model["vocab"]) == 1 else None
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self[self.mark] = 0
+        self.new, self.ids, self.starts, self.ends = [], array("I"), array("I", [0]), array("I", [0])
+
+    def __missing__(self, part: str) -> int:
+        self.new.append(part)
+        number = self[part] = len(self)
+        return number
+
+    def add(self, found: np.ndarray, sizes: np.ndarray, gap: int = 0) -> None:
+        """Keep the ids of the next parts, which lie in ``found`` with ``gap`` ids behind each."""
+        ends = len(self.ids) + np.cumsum(sizes + gap) - gap
+        self.ids.frombytes(found.astype(np.uint32).tobytes())
+        self.starts.frombytes((ends - sizes).astype(np.uint32).tobytes())
+        self.ends.frombytes(ends.astype(np.uint32).tobytes())
+
+    def tokenize(self) -> None:
+        """Find the ids of the parts that were asked for and not met before."""
+        calls = np.cumsum(np.fromiter(map(len, self.new), np.int64, len(self.new))) // TOGETHER
+        firsts = np.flatnonzero(np.diff(calls, prepend=-1)).tolist()
+        for first, end in zip(firsts, [*firsts[1:], len(self.new)], strict=False):
+            parts = self.new[first:end]
+            if self.between is None:
+                found = [[t.id for t in self.model.tokenize(self.written(p))] for p in parts]
+                self.add(np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found]))
+            else:
+                found = np.array([t.id for t in self.model.tokenize(self.written("\0".join(parts) + "\0"))], np.uint32)
+                self.add(found, np.diff(np.flatnonzero(found == self.between), prepend=-1) - 1, 1)
+        self.new = []
+
+    def written(self, text: str) -> str:
+        return text.encode().decode("latin-1").translate(self.letters)
 
 
 class WordIds:
@@ -82,7 +117,7 @@ class WordIds:
         #: The same for ASCII words, which need no tables of letters.
         self.plain = self.parts and re.compile(self.parts.pattern.replace(r"\p{L}", "A-Za-z").replace(r"\p{N}", "0-9"))
         self.mark = "\0" if self.spaced else "\n"
-        self.known_parts = _Parts(self.tokenizer, self.mark)
+        self.known_parts = _Parts(self.tokenizer, parts["model"], self.mark)
 
     def _marked(self, words: pa.Array, before: str) -> str:
         """All words in one text, each between ``before`` and a mark."""
@@ -96,18 +131,27 @@ class WordIds:
         text, odd = self._marked(words, before), {}
         if text.count(self.mark) > len(words) or any(o in text for o in self.odd):
             listed = [before + w for w in words.to_pylist()]
-            odd = {i: array("I", self.tokenizer.encode(w, add_special_tokens=False).ids).tobytes() for i, w in enumerate(listed) if any(o in w for o in (self.mark, *self.odd))}
+            odd = {i: np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint32) for i, w in enumerate(listed) if any(o in w for o in (self.mark, *self.odd))}
             text = self.mark.join(["" if i in odd else w for i, w in enumerate(listed)] + [""])
         if not self.spaced:
             # Lower case is taken letter by letter, whatever stands beside it; only sigma has a form for the end of words.
             text = text.lower() if text.isascii() else unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        parts = (self.plain if text.isascii() else self.parts).findall(text)
-        found = list(map(self.known_parts.__getitem__, parts))
-        marks = [i for i, part in enumerate(parts) if part == self.mark]
-        for i, ids in odd.items():
-            found[marks[i]] = ids
-        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) // 4)[marks]
-        return np.frombuffer(b"".join(found), "<u4"), np.diff(ends, prepend=0)
+        parts, known = (self.plain if text.isascii() else self.parts).findall(text), self.known_parts
+        if len(known) >= REMEMBERED:
+            known.forget()
+        numbers = np.fromiter(map(known.__getitem__, parts), np.int64, len(parts))
+        known.tokenize()
+        marks = np.flatnonzero(numbers == 0)
+        ids, starts, ends = (np.frombuffer(a, np.uint32) for a in (known.ids, known.starts, known.ends))
+        starts = starts[numbers].astype(np.int64)
+        sizes = ends[numbers] - starts
+        if odd:
+            # Their ids take the places of their marks.
+            places = marks[list(odd)]
+            sizes[places] = [len(found) for found in odd.values()]
+            starts[places] = len(ids) + np.cumsum(sizes[places]) - sizes[places]
+            ids = np.concatenate([ids, *odd.values()])
+        return _gathered(ids, starts, sizes), np.diff(np.cumsum(sizes)[marks], prepend=0)
 
     def _words(self, texts: pa.Array) -> pa.ListArray:
         """The words of each text. For byte-level tokenizers all but the first had a space before them."""
@@ -142,8 +186,7 @@ class WordIds:
         ids, sizes = map(np.concatenate, zip(*found, strict=True))
         size = sizes[which]
         ends = np.concatenate([[0], np.cumsum(size)])
-        source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends[:-1], size) + np.arange(ends[-1])
-        return ids[source], np.diff(ends[counts])
+        return _gathered(ids, (np.cumsum(sizes) - sizes)[which], size), np.diff(ends[counts])
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn. Long texts are taken in blocks that end before a word."""

@@ -144,6 +144,30 @@ def test_each_word_is_remembered_once():
     assert held < 18 << 20, held
 
 
+def test_new_words_are_tokenised_together():
+    import itertools
+
+    import pyarrow as pa
+
+    from tablewash.llm.tokens import default_tokenizer
+    from tablewash.llm.word_ids import WordIds
+
+    class Counted:
+        def __init__(self, model):
+            self.model, self.calls = model, 0
+
+        def tokenize(self, text):
+            self.calls += 1
+            return self.model.tokenize(text)
+
+    # Made-up words, each of them new, some with signs and letters of several bytes.
+    text = " ".join(a + b + c + d for a, b, c, d in itertools.product("aeiouéß", "krstn", ["an", "ol", "'s", "1"], ["", ".", "ö", "😀"]))
+    encoder = WordIds(default_tokenizer())
+    counted = encoder.known_parts.model = Counted(encoder.known_parts.model)
+    assert next(encoder.encode(pa.array([text]))).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert 0 < counted.calls < 20
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 def test_unusual_characters_give_the_ids_of_the_tokenizer(name):
     import os
